@@ -113,6 +113,12 @@ class PolygonIndex:
         self.vertex_copies = int(stats["vertices"] or 0)
         self.broadcastable = self.vertex_copies <= broadcast_max_vertices
 
+    @staticmethod
+    def _test_partitions(points: DataFrame) -> int:
+        spark = points.sparkSession
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        return max(shuffle, spark.sparkContext.defaultParallelism)
+
     def _cell_side(self) -> DataFrame:
         side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "rings",
                                  "min_lon", "max_lon", "min_lat", "max_lat")
@@ -131,9 +137,15 @@ class PolygonIndex:
         if not self.levels:
             return points.sparkSession.createDataFrame(
                 [], "px double, py double, layer string, feature_key string")
+        # Deduplicate first (map-side combined, so a coordinate shared by a
+        # third of all rows shrinks to one row before it is shuffled), then
+        # spread the distinct points evenly: the containment test is the
+        # expensive part, and adaptive coalescing of the small distinct set
+        # would otherwise put it all in one task.
         pts = (points.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
                .where(valid_point("px", "py"))
-               .distinct())
+               .distinct()
+               .repartition(self._test_partitions(points)))
         levels = F.array(*[F.lit(v) for v in self.levels])
         cell = F.lit(self.base_cell_deg) * F.pow(F.lit(2.0), F.col("level"))
         pts = (pts.withColumn("level", F.explode(levels))
