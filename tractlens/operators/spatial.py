@@ -37,29 +37,42 @@ MAX_LEVEL = 10
 BROADCAST_MAX_VERTICES = 4_000_000
 
 
-def _ring_terms(ring: str, idx: str, px: str, py: str) -> tuple[str, str]:
-    """SQL for (odd crossing count, point on ring) of one ring variable."""
-    n = f"size({ring})"
-    ax, ay = f"{ring}[{idx}][0]", f"{ring}[{idx}][1]"
-    bx, by = f"{ring}[({idx} + 1) % {n}][0]", f"{ring}[({idx} + 1) % {n}][1]"
+def _ring_terms(xs: str, ys: str, idx: str, px: str, py: str) -> tuple[str, str]:
+    """SQL for (odd crossing count, point on ring) of one ring.
+
+    ``xs`` and ``ys`` are flat arrays of the ring's longitudes and latitudes.
+    Edge ``i`` runs from vertex ``i`` to vertex ``i + 1`` (wrapping, so an
+    unclosed ring is closed implicitly).  The crossing rule is half-open in
+    latitude, so a ray through a vertex counts once; the on-ring test uses
+    the same cross product, exact for axis-parallel edges.
+    """
+    n = f"size({xs})"
+    nxt = f"if({idx} = {n} - 1, 0, {idx} + 1)"
+    ax, ay = f"{xs}[{idx}]", f"{ys}[{idx}]"
+    bx, by = f"{xs}[{nxt}]", f"{ys}[{nxt}]"
     cross = f"(({px} - {ax}) * ({by} - {ay}) - ({bx} - {ax}) * ({py} - {ay}))"
     crossing = (f"((({ay} > {py}) != ({by} > {py})) AND "
                 f"(signum({by} - {ay}) * {cross} < 0))")
-    on_segment = (f"({cross} = 0 AND {px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
-                  f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
+    on_segment = (f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
+                  f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}) AND {cross} = 0)")
     seq = f"sequence(0, {n} - 1)"
-    odd = f"(size(filter({seq}, {idx} -> {crossing})) % 2 = 1)"
+    odd = f"aggregate({seq}, false, (acc, {idx}) -> acc != {crossing})"
     on_ring = f"exists({seq}, {idx} -> {on_segment})"
     return odd, on_ring
 
 
-def contains_sql(rings: str = "rings", px: str = "px", py: str = "py") -> str:
-    """SQL boolean: the polygon part ``rings`` contains point (px, py)."""
-    outer_odd, outer_on = _ring_terms(f"{rings}[0]", "i", px, py)
-    hole_odd, hole_on = _ring_terms("h", "j", px, py)
-    holes = f"slice({rings}, 2, greatest(size({rings}) - 1, 0))"
-    return (f"(size({rings}) > 0 AND ({outer_on} OR {outer_odd}) AND "
-            f"NOT exists({holes}, h -> {hole_odd} AND NOT {hole_on}))")
+def contains_sql(px: str = "px", py: str = "py") -> str:
+    """SQL boolean: the indexed part contains point (px, py).
+
+    Needs the index columns ``ox, oy`` (outer ring) and ``hx, hy`` (holes).
+    Inside-or-on the outer ring and not strictly inside any hole; the cheap
+    parity test runs first and the on-ring test only when it decides.
+    """
+    outer_odd, outer_on = _ring_terms("ox", "oy", "i", px, py)
+    hole_odd, hole_on = _ring_terms("hx[k]", "hy[k]", "j", px, py)
+    holes = (f"exists(sequence(0, size(hx) - 1), k -> {hole_odd} AND NOT {hole_on})")
+    return (f"(size(ox) > 0 AND ({outer_odd} OR {outer_on}) AND "
+            f"(size(hx) = 0 OR NOT {holes}))")
 
 
 def layer_parts(layer: DataFrame) -> DataFrame:
@@ -87,7 +100,15 @@ def grid_index(parts: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
     x1 = F.floor(F.col("max_lon") / F.col("cell"))
     y0 = F.floor(F.col("min_lat") / F.col("cell"))
     y1 = F.floor(F.col("max_lat") / F.col("cell"))
-    return (with_level
+    rings = F.col("rings")
+    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
+    flat = {
+        "ox": F.transform(rings[0], lambda v: v[0]),
+        "oy": F.transform(rings[0], lambda v: v[1]),
+        "hx": F.transform(holes, lambda r: F.transform(r, lambda v: v[0])),
+        "hy": F.transform(holes, lambda r: F.transform(r, lambda v: v[1])),
+    }
+    return (with_level.withColumns(flat)
             .withColumn("cx", F.explode(F.sequence(x0, x1)))
             .withColumn("cy", F.explode(F.sequence(y0, y1)))
             .drop("cell"))
@@ -120,8 +141,8 @@ class PolygonIndex:
         return max(shuffle, spark.sparkContext.defaultParallelism)
 
     def _cell_side(self) -> DataFrame:
-        side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "rings",
-                                 "min_lon", "max_lon", "min_lat", "max_lat")
+        side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "ox", "oy",
+                                 "hx", "hy", "min_lon", "max_lon", "min_lat", "max_lat")
         return F.broadcast(side) if self.broadcastable else side
 
     def locate(self, points: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -155,7 +176,7 @@ class PolygonIndex:
         inside = joined.where(
             F.col("px").between(F.col("min_lon"), F.col("max_lon"))
             & F.col("py").between(F.col("min_lat"), F.col("max_lat"))
-            & F.expr(contains_sql("rings", "px", "py")))
+            & F.expr(contains_sql("px", "py")))
         out = inside.select("px", "py", "layer", "feature_key")
         return out.distinct() if distinct else out
 

@@ -18,7 +18,7 @@ from tractlens.plans.workspace import Workspace
 from tractlens.sources.stages import new_run_id, read_stage, write_stage
 
 
-def build_comparison(spark: SparkSession, data_dir: str, write: bool = False,
+def build_comparison(spark: SparkSession, data_dir: str, write: bool = True,
                      run_id: str | None = None) -> DataFrame:
     """The central comparison table (location x geocoder x result).
 
@@ -34,7 +34,7 @@ def build_comparison(spark: SparkSession, data_dir: str, write: bool = False,
     return out
 
 
-def build_screened_comparison(spark: SparkSession, data_dir: str, write: bool = False,
+def build_screened_comparison(spark: SparkSession, data_dir: str, write: bool = True,
                               run_id: str | None = None) -> DataFrame:
     """Comparison without QC failures, with zip/unrated DeGAUSS matches as misses.
 

@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 from tractlens.functions.labels import location_class as class_expr
 from tractlens.functions.labels import report_region, territory_flag as territory_expr
 from tractlens.plans.workspace import Workspace
+from tractlens.sources.stages import new_run_id, read_stage, write_stage
 from tractlens.sources.tables import read_table
 
 
-def prepare_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_locations(spark: SparkSession, data_dir: str, write: bool = True,
+                      run_id: str | None = None) -> DataFrame:
     """Locations with a known latitude, under the declared schema.
 
     ``id`` is the location id as decimal text; ``point_ok`` says whether both
     coordinates are present and inside the lon/lat domain.  Rows with a NULL
-    latitude are left out (see ``unlocatable_locations``).
+    latitude are left out; with ``write`` they go to the quarantine table
+    ``unlocatable_locations`` and the prepared table is written too.
     """
-    return Workspace(spark, data_dir).prepared
+    prepared = Workspace(spark, data_dir).prepared
+    if write:
+        run_id = run_id or new_run_id()
+        write_stage(unlocatable_locations(spark, data_dir), "unlocatable_locations", run_id)
+        write_stage(prepared, "prepared_locations", run_id)
+        return read_stage(spark, "prepared_locations", run_id)
+    return prepared
 
 
 def unlocatable_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +73,20 @@ def territory_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return locs.select("location_id", territory_expr("state_abbr").alias("state_territory"))
 
 
-def classify_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_locations(spark: SparkSession, data_dir: str, write: bool = True,
+                       run_id: str | None = None) -> DataFrame:
     """Location class table: territory status, RUCA code and flag, tribal status.
 
     RUCA codes belong to 2010 tracts, so the point is looked up in the 2010
-    layer here; 2020 tracts are never used for classes.
+    layer here; 2020 tracts are never used for classes.  With ``write`` the
+    table is written as the ``loc_class`` stage table and read back.
     """
-    return Workspace(spark, data_dir).classes
+    classes = Workspace(spark, data_dir).classes
+    if write:
+        run_id = run_id or new_run_id()
+        write_stage(classes, "loc_class", run_id)
+        return read_stage(spark, "loc_class", run_id)
+    return classes
 
 
 def location_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def best_tier_from(cmp: DataFrame) -> DataFrame:
         *COMPARISON_COLUMNS, "rank", "tier")
 
 
-def build_best_tier(spark: SparkSession, data_dir: str, write: bool = False,
+def build_best_tier(spark: SparkSession, data_dir: str, write: bool = True,
                     run_id: str | None = None) -> DataFrame:
     """Per location, the singleton candidates of its best tier (ties kept)."""
     out = best_tier_from(Workspace(spark, data_dir).comparison())
@@ -89,7 +89,7 @@ def best_centroid_from(ws: Workspace, best: DataFrame) -> DataFrame:
         (F.col("tract_geoid_true") == F.col("tract_geoid")).alias("gc_tract_correct"))
 
 
-def build_best_centroid(spark: SparkSession, data_dir: str, write: bool = False,
+def build_best_centroid(spark: SparkSession, data_dir: str, write: bool = True,
                         run_id: str | None = None) -> DataFrame:
     """Centroid, spread and new tract of each location's tier 1-4 best candidates."""
     ws = Workspace(spark, data_dir)
@@ -311,7 +311,7 @@ def strategy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs(ws, ws.comparison(screened=True))
 
 
-def compare_strategies(spark: SparkSession, data_dir: str, write: bool = False,
+def compare_strategies(spark: SparkSession, data_dir: str, write: bool = True,
                        run_id: str | None = None) -> DataFrame:
     """Cost and outcome of all six strategies from one checkpointed comparison."""
     ws = Workspace(spark, data_dir)

@@ -210,6 +210,18 @@ class Workspace:
             frames.append(normalize_provider(rows, g))
         return stack(frames)
 
+    def _keyed_rows(self, geocoder: str) -> DataFrame:
+        """Per candidate key: the smallest and largest full row seen.
+
+        One hash aggregation with map-side combining: identical repeated rows
+        collapse before the shuffle, and a key whose smallest and largest
+        rows differ was repeated with different content.
+        """
+        rows = self.provider_rows(geocoder)
+        content = F.struct(*[F.col(c) for c in rows.columns])
+        return rows.groupBy("location_id", "result_id").agg(
+            F.min(content).alias("__lo"), F.max(content).alias("__hi"))
+
     @cached_property
     def clean_candidates(self) -> DataFrame:
         """Distinct candidate rows whose key is not repeated with other content.
@@ -217,16 +229,21 @@ class Workspace:
         Identical repeated rows count once; a ``(location, geocoder,
         result_id)`` key still repeated after that is quarantined (left out).
         """
-        rows = self.normalized(distinct_rows=True)
-        w = Window.partitionBy("geocoder", "location_id", "result_id")
-        return (rows.withColumn("__n", F.count(F.lit(1)).over(w))
-                .where(F.col("__n") == 1).drop("__n"))
+        frames = []
+        for g in GEOCODERS:
+            keyed = self._keyed_rows(g)
+            unique = keyed.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select("__lo.*")
+            frames.append(normalize_provider(unique, g))
+        return stack(frames)
 
     def quarantined_candidates(self) -> DataFrame:
-        rows = self.normalized(distinct_rows=True)
-        w = Window.partitionBy("geocoder", "location_id", "result_id")
-        return (rows.withColumn("__n", F.count(F.lit(1)).over(w))
-                .where(F.col("__n") > 1).drop("__n"))
+        """Keys repeated with different content, with both extreme rows."""
+        frames = []
+        for g in GEOCODERS:
+            keyed = self._keyed_rows(g)
+            frames.append(keyed.where(~F.col("__lo").eqNullSafe(F.col("__hi")))
+                          .select(F.lit(g).alias("geocoder"), "location_id", "result_id"))
+        return stack(frames)
 
     def with_tract(self, rows: DataFrame, lon: str, lat: str,
                    name: str = "tract_geoid") -> DataFrame:

@@ -63,9 +63,20 @@ def boundary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_parts(read_layers(spark, data_dir, list(LAYERS)))
 
 
-def load_boundary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query: the layer summary (one row per part) without the ring arrays."""
-    return boundary_layers(spark, data_dir).drop("rings")
+def load_boundary_layers(spark: SparkSession, data_dir: str, write: bool = True,
+                         run_id: str | None = None) -> DataFrame:
+    """Query: the layer summary (one row per part) without the ring arrays.
+
+    With ``write`` the full layer table, rings included, is written as the
+    ``boundary_layers`` stage table that later point lookups can read.
+    """
+    layers = boundary_layers(spark, data_dir)
+    if write:
+        from tractlens.sources.stages import new_run_id, read_stage, write_stage
+        run_id = run_id or new_run_id()
+        write_stage(layers, "boundary_layers", run_id)
+        layers = read_stage(spark, "boundary_layers", run_id)
+    return layers.drop("rings")
 
 
 def states_without_tracts(spark: SparkSession, data_dir: str) -> DataFrame:

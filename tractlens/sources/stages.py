@@ -78,7 +78,7 @@ def write_stage(df: DataFrame, table: str, run_id: str,
     """
     spark = df.sparkSession
     base = (root or stage_dir(spark)).rstrip("/")
-    done = _committed_path(spark, base, table, run_id)
+    done = committed_path(spark, base, table, run_id)
     if done is not None:
         return done
     path = f"{base}/{table}/version={run_id}"
@@ -93,7 +93,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _committed_path(spark: SparkSession, base: str, table: str, run_id: str) -> str | None:
+def committed_path(spark: SparkSession, base: str, table: str, run_id: str) -> str | None:
     fs, hpath = _fs(spark, f"{base}/{table}")
     if not fs.exists(hpath):
         return None
@@ -109,7 +109,7 @@ def _committed_path(spark: SparkSession, base: str, table: str, run_id: str) ->
 def stage_done(spark: SparkSession, table: str, run_id: str,
                root: str | None = None) -> bool:
     base = (root or stage_dir(spark)).rstrip("/")
-    return _committed_path(spark, base, table, run_id) is not None
+    return committed_path(spark, base, table, run_id) is not None
 
 
 def read_stage(spark: SparkSession, table: str, run_id: str | None = None,
@@ -121,7 +121,7 @@ def read_stage(spark: SparkSession, table: str, run_id: str | None = None,
         if not versions:
             raise FileNotFoundError(f"no committed version of stage {table}")
         run_id = versions[-1].split(".attempt-")[0]
-    path = _committed_path(spark, base, table, run_id)
+    path = committed_path(spark, base, table, run_id)
     if path is None:
         raise FileNotFoundError(f"stage {table} has no committed version {run_id}")
     return spark.read.parquet(path)
