@@ -131,3 +131,23 @@ def locations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return (states.join(per_state, "stusps", "left")
             .select("stusps", "name", F.coalesce("n_locations", F.lit(0)).cast("long")
                     .alias("n_locations")))
+
+
+# Reference SQL (DuckDB, input tables as views).
+TERRITORY_FLAG_SQL = """
+SELECT location_id,
+       CASE WHEN coalesce(state_abbr IN ('AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA',
+            'HI','ID','IL','IN','IA','KS','KY','LA','ME','MD','MA','MI','MN','MS','MO','MT',
+            'NE','NV','NH','NJ','NM','NY','NC','ND','OH','OK','OR','PA','RI','SC','SD','TN',
+            'TX','UT','VT','VA','WA','WV','WI','WY','DC'), false)
+            THEN 'state or DC' ELSE 'territory' END AS state_territory
+FROM reference_locs
+"""
+
+PREPARE_LOCATIONS_SQL = """
+SELECT CAST(location_id AS VARCHAR) AS id, location_source_value, address_1, city, state,
+       zip, state_abbr, latitude AS lat_input, longitude AS long_input,
+       (longitude IS NOT NULL AND latitude BETWEEN -90 AND 90
+        AND longitude BETWEEN -180 AND 180) AS point_ok
+FROM reference_locs WHERE latitude IS NOT NULL
+"""

@@ -50,3 +50,9 @@ def load_crosswalk_csv(spark: SparkSession, path: str, key_column: str,
     """Read a crosswalk exported from the spreadsheet as all-text CSV."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return clean_crosswalk(raw, key_column, code_column)
+
+
+# Reference SQL (DuckDB, input tables as views).
+LOAD_RUCA_CROSSWALK_SQL = """
+SELECT DISTINCT geoid10, ruca FROM ruca_codes WHERE regexp_full_match(geoid10, '[0-9]{11}')
+"""

@@ -85,3 +85,28 @@ def states_without_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     prefixes = (read_table(spark, data_dir, "tracts_2020")
                 .select(F.substring("geoid", 1, 2).alias("statefp")).distinct())
     return states.join(prefixes, "statefp", "left_anti")
+
+
+# Reference SQL (DuckDB, input tables as views).
+STATES_WITHOUT_TRACTS_SQL = """
+SELECT DISTINCT statefp, stusps FROM state_bounds s
+WHERE NOT EXISTS (SELECT 1 FROM tracts_2020 t WHERE substr(t.geoid, 1, 2) = s.statefp)
+"""
+
+LOAD_BOUNDARY_LAYERS_SQL = """
+WITH l AS (
+  SELECT 'tract2020' AS layer, geoid AS feature_key, part_id, rings FROM tracts_2020
+  UNION ALL SELECT 'tract2010', geoid10, part_id, rings FROM tracts_2010
+  UNION ALL SELECT 'state', stusps, part_id, rings FROM state_bounds
+  UNION ALL SELECT 'tribal', CAST(area_id AS VARCHAR), part_id, rings FROM tribal_areas
+)
+SELECT layer, feature_key, part_id,
+       CAST(len(rings) AS INTEGER) AS n_rings,
+       CAST(len(flatten(rings)) AS INTEGER) AS n_vertices,
+       list_min([v[1] FOR v IN rings[1]]) AS min_lon,
+       list_min([v[2] FOR v IN rings[1]]) AS min_lat,
+       list_max([v[1] FOR v IN rings[1]]) AS max_lon,
+       list_max([v[2] FOR v IN rings[1]]) AS max_lat,
+       list_bool_and([len(r) > 0 AND r[1] = r[len(r)] FOR r IN rings]) AS ring_closed
+FROM l
+"""

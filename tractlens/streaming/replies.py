@@ -164,3 +164,24 @@ def stream_responses_to_candidates(spark: SparkSession, data_dir: str) -> DataFr
 def streaming_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query: reply outcomes per geocoder and hour, via the stream."""
     return stream_request_outcomes(spark, data_dir)
+
+
+# Reference SQL (DuckDB, input tables as views): the final outcome counts.
+STREAMING_REQUEST_OUTCOMES_SQL = """
+WITH log AS (SELECT DISTINCT * FROM geocode_responses),
+r AS (
+  SELECT *, status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+            AS usable
+  FROM log
+)
+SELECT geocoder, time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour_start,
+       count(*) AS replies,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status = 429) AS rate_limited,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_error,
+       count(*) FILTER (WHERE status IS NULL) AS timeout,
+       count(*) FILTER (WHERE usable) AS usable,
+       count(*) FILTER (WHERE CASE WHEN usable THEN json_array_length(body) > 0 END)
+         AS with_results
+FROM r GROUP BY ALL
+"""
