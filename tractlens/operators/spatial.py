@@ -27,6 +27,7 @@ Edges are straight in lon/lat.  Rings must not cross the 180th meridian.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,9 +120,12 @@ class PolygonIndex:
 
     def __init__(self, layer: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
                  max_level: int = MAX_LEVEL,
-                 broadcast_max_vertices: int = BROADCAST_MAX_VERTICES):
+                 broadcast_max_vertices: int = BROADCAST_MAX_VERTICES,
+                 persist: bool = False):
         self.base_cell_deg = base_cell_deg
         self.cells = grid_index(layer_parts(layer), base_cell_deg, max_level)
+        if persist:
+            self.cells = self.cells.persist(StorageLevel.MEMORY_AND_DISK)
         # One small action over the fixed-size layer: which levels exist and
         # how many vertex copies the index holds.  This is the size check that
         # decides between a broadcast and a shuffled cell join.

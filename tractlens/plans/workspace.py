@@ -44,6 +44,9 @@ COMPARISON_COLUMNS = [
 ]
 
 
+_SHARED_INDEXES: dict[tuple, PolygonIndex] = {}
+
+
 def normalize_provider(df: DataFrame, geocoder: str) -> DataFrame:
     """One provider's candidate rows in the common long shape."""
     null_d, null_s, null_l = (F.lit(None).cast("double"), F.lit(None).cast("string"),
@@ -86,9 +89,19 @@ class Workspace:
         return read_layer(self.spark, self.data_dir, name)
 
     def index(self, *layers: str) -> PolygonIndex:
+        """The grid index of some layers, built once per session and folder.
+
+        Boundary layers are fixed-size inputs, so their index is kept
+        (persisted, recomputable from the layer files) and shared by every
+        workspace of the same session instead of being rebuilt per query.
+        """
         key = tuple(sorted(layers))
         if key not in self._indexes:
-            self._indexes[key] = PolygonIndex(read_layers(self.spark, self.data_dir, key))
+            shared = (self.spark.sparkContext.applicationId, self.data_dir, key)
+            if shared not in _SHARED_INDEXES:
+                _SHARED_INDEXES[shared] = PolygonIndex(
+                    read_layers(self.spark, self.data_dir, key), persist=True)
+            self._indexes[key] = _SHARED_INDEXES[shared]
         return self._indexes[key]
 
     @cached_property
