@@ -1,10 +1,12 @@
 """Distribution statistics as aggregate expressions.
 
-Quantiles are exact and linearly interpolated between order statistics
-(position ``1 + (n - 1) p``), which is Spark's ``percentile``.  An exact
-quantile keeps a value-to-count map per group; for inputs too large for that
-use ``approx_quantiles`` (``percentile_approx``), whose answer is always an
-input value with a bounded rank error.
+The quantile helpers here are plain aggregate expressions over Spark's exact
+``percentile`` (linear interpolation at position ``1 + (n - 1) p``); they
+keep a value-to-count map per group in one task, so they suit small, bounded
+groups.  Reports over large groups use ``operators.quantiles``, which finds
+the same values without gathering a group.  ``approx_quantiles`` wraps
+``percentile_approx``, whose answer is an input value with a bounded rank
+error.
 """
 
 from __future__ import annotations

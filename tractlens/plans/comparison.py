@@ -26,7 +26,7 @@ def build_comparison(spark: SparkSession, data_dir: str, write: bool = True,
     the tract join (see ``duplicate_candidate_keys``).  With ``write`` the
     table is written as a stage table and read back.
     """
-    out = Workspace(spark, data_dir).comparison()
+    out = Workspace(spark, data_dir).comparison(materialize=not write)
     if write:
         run_id = run_id or new_run_id()
         write_stage(out, "comparison", run_id)
@@ -42,7 +42,7 @@ def build_screened_comparison(spark: SparkSession, data_dir: str, write: bool =
     their gaps; a location left with no DeGAUSS row gets a placeholder and
     result counts count what remains.
     """
-    out = Workspace(spark, data_dir).comparison(screened=True)
+    out = Workspace(spark, data_dir).comparison(screened=True, materialize=not write)
     if write:
         run_id = run_id or new_run_id()
         write_stage(out, "screened_comparison", run_id)

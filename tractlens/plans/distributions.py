@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.functions.labels import multiplicity
+from tractlens.operators.quantiles import aggregate_with_quantiles, grouped_quantiles
 from tractlens.plans.workspace import Workspace
 
 DENSITY_POINTS = 512
@@ -34,10 +35,10 @@ def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
         rows = rows.where(v > 0).withColumn(value, F.log10(v))
     if limits is not None:
         rows = rows.where(F.col(value).between(*limits))
-    qs = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), qs.alias("__q"))
-    quart = quart.select(*keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                         F.col("__q")[2].alias("q3"))
+    quart = aggregate_with_quantiles(
+        rows, keys, [F.count(F.lit(1)).alias("n")],
+        {"q1": (value, 0.25), "median": (value, 0.5), "q3": (value, 0.75)},
+        [*keys, "n", "q1", "median", "q3"])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - 1.5 * F.col("iqr"), "__hi": F.col("q3") + 1.5 * F.col("iqr")})
     fences = quart.select(*[F.col(k).alias(f"__f_{k}") for k in keys], "__lo", "__hi")
@@ -82,9 +83,11 @@ def kernel_density(values: DataFrame, value: str, n_points: int = DENSITY_POINTS
     """
     spark = values.sparkSession
     v = F.col(value)
-    qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
-    s = _scalars(values.where(v.isNotNull()), F.count(v).alias("n"), F.stddev_samp(v).alias("sd"),
-                 qs.alias("q"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+    present = values.where(v.isNotNull())
+    s = _scalars(present, F.count(v).alias("n"), F.stddev_samp(v).alias("sd"),
+                 F.min(v).alias("lo"), F.max(v).alias("hi"))
+    q = grouped_quantiles(present, [], value, [0.25, 0.75], ["q1", "q3"]).first()
+    s["q"] = [q["q1"], q["q3"]] if q is not None else None
     grid = spark.range(1, n_points + 1).select(F.col("id").cast("int").alias("grid_index"))
     n = s.get("n") or 0
     if n == 0:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import new_run_id, reuse, stage_dir
+from tractlens.sources.stages import new_run_id, stage_dir
 
 CATEGORICAL = ["geocoder", "degauss_precision", "loc_class", "rating_band", "score_band",
                "count_band"]
@@ -73,9 +73,9 @@ def training_rows(cmp: DataFrame) -> DataFrame:
 
 def fit_calibration(cmp: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training ids; return the model and the held-out rows."""
-    # The pipeline makes several passes (indexers, encoder, L-BFGS); cut the
-    # lineage once so the comparison is not rebuilt for every pass.
-    rows = reuse(training_rows(cmp))
+    # The pipeline makes several passes (indexers, encoder, L-BFGS) over the
+    # (materialized) comparison.
+    rows = training_rows(cmp)
     model = calibration_pipeline().fit(rows.where(~is_test()))
     return model, rows.where(is_test())
 

@@ -49,7 +49,7 @@ def rebuild(spark: SparkSession, data_dir: str, run_id: str | None = None,
           .drop("kind"))
     stage("candidate_census", lambda: tracts().where(F.col("kind") == "candidate")
           .drop("kind"))
-    cmp = stage("comparison", lambda: ws.comparison())
+    cmp = stage("comparison", lambda: ws.comparison(materialize=False))
     best = stage("best_tier", lambda: best_tier_from(cmp))
     stage("best_centroid", lambda: best_centroid_from(ws, best))
     return run_id, tables

@@ -14,12 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractlens.functions.labels import address_key, report_region
-from tractlens.operators.stats import approx_quantiles, median, pct, six_numbers, strict
+from tractlens.functions.labels import report_region
+from tractlens.operators.quantiles import aggregate_with_quantiles
+from tractlens.operators.stats import approx_quantiles, pct, strict
 from tractlens.plans.comparison import confidence_bands, per_location
 from tractlens.plans.workspace import Workspace
 from tractlens.sources.tables import GEOCODERS
 
+
+def quartiles(value: str) -> dict[str, tuple[str, float]]:
+    """Exact q1, median and q3 of one column, for ``aggregate_with_quantiles``."""
+    return {"q1": (value, 0.25), "median": (value, 0.5), "q3": (value, 0.75)}
+
+
 CLASS_COLUMNS = {"territory": "territory", "tribal": "tribal",
                  "urban nontribal": "urban_nontribal",
                  "nonurban nontribal": "nonurban_nontribal"}
@@ -44,13 +51,17 @@ def match_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = (cmp.where(F.col("geocoder") == "degauss")
                .select("id", "degauss_precision", "degauss_score").distinct())
     score = F.col("degauss_score")
-    out = (triples.withColumn("precision", F.coalesce("degauss_precision", F.lit("Missing")))
-           .groupBy("precision").agg(
-               F.count(F.lit(1)).alias("n"),
-               strict(F.min(score), score).alias("min_score"),
-               strict(F.avg(score), score).alias("mean_score"),
-               strict(median(score), score).alias("median_score"),
-               strict(F.max(score), score).alias("max_score")))
+    labelled = triples.withColumn("precision", F.coalesce("degauss_precision", F.lit("Missing")))
+    out = aggregate_with_quantiles(
+        labelled, ["precision"],
+        [F.count(F.lit(1)).alias("n"),
+         F.count(score).alias("__scored"),
+         strict(F.min(score), score).alias("min_score"),
+         strict(F.avg(score), score).alias("mean_score"),
+         strict(F.max(score), score).alias("max_score")],
+        {"__median": ("degauss_score", 0.5)})
+    out = out.withColumn("median_score",
+                         F.when(F.col("__scored") == F.col("n"), F.col("__median")))
     # The grouped result has one row per precision value: a handful of rows.
     total = F.sum("n").over(Window.partitionBy())
     return out.withColumn("pct", pct(F.col("n"), total)).select(
@@ -62,21 +73,29 @@ def match_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cmp = Workspace(spark, data_dir).comparison()
     rating = F.col("postgis_rating")
     rows = cmp.where(F.col("geocoder") == "postgis")
-    return rows.agg(*six_numbers(rating),
-                    F.count(F.lit(1)).alias("n_rows"),
-                    F.count_if(rating.isNull()).alias("n_missing"),
-                    pct(F.count_if(rating.isNull()), F.count(F.lit(1))).alias("pct_missing"),
-                    F.count_if(rating > 100).alias("n_over_100"))
+    return aggregate_with_quantiles(
+        rows, [],
+        [F.min(rating).alias("min"), F.avg(rating).alias("mean"), F.max(rating).alias("max"),
+         F.count(F.lit(1)).alias("n_rows"),
+         F.count_if(rating.isNull()).alias("n_missing"),
+         pct(F.count_if(rating.isNull()), F.count(F.lit(1))).alias("pct_missing"),
+         F.count_if(rating > 100).alias("n_over_100")],
+        quartiles("postgis_rating"),
+        ["min", "q1", "mean", "median", "q3", "max", "n_rows", "n_missing", "pct_missing",
+         "n_over_100"])
 
 
 def spatial_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location mean error, summarised by geocoder and multiplicity."""
     summary = per_location(Workspace(spark, data_dir).comparison())
     err = F.col("mean_error_m")
-    return summary.groupBy("geocoder", "multiplicity").agg(
-        F.count(F.lit(1)).alias("n_locations"),
-        F.count_if(err.isNull()).alias("n_missing"),
-        *six_numbers(err))
+    return aggregate_with_quantiles(
+        summary, ["geocoder", "multiplicity"],
+        [F.count(F.lit(1)).alias("n_locations"), F.count_if(err.isNull()).alias("n_missing"),
+         F.min(err).alias("min"), F.avg(err).alias("mean"), F.max(err).alias("max")],
+        quartiles("mean_error_m"),
+        ["geocoder", "multiplicity", "n_locations", "n_missing", "min", "q1", "mean", "median",
+         "q3", "max"])
 
 
 def tract_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +123,17 @@ def _scorecard(rows: DataFrame, group: str) -> DataFrame:
     n = F.count(F.lit(1))
     verdict = F.col("gc_tract_correct")
     range_street = F.col("degauss_precision").isin("range", "street")
-    return rows.groupBy("geocoder", group).agg(
-        n.alias("n"),
-        pct(F.count("lat_gc"), n).alias("match_rate"),
-        F.when(F.first("geocoder") == "degauss", pct(F.count_if(range_street), n))
-        .alias("pct_range_street"),
-        F.avg("postgis_rating").alias("mean_rating"),
-        median("gc_diff_m").alias("median_error_m"),
-        pct(F.count_if(verdict), F.count(verdict)).alias("pct_concordant"))
+    return aggregate_with_quantiles(
+        rows, ["geocoder", group],
+        [n.alias("n"),
+         pct(F.count("lat_gc"), n).alias("match_rate"),
+         F.when(F.col("geocoder") == "degauss", pct(F.count_if(range_street), n))
+         .alias("pct_range_street"),
+         F.avg("postgis_rating").alias("mean_rating"),
+         pct(F.count_if(verdict), F.count(verdict)).alias("pct_concordant")],
+        {"median_error_m": ("gc_diff_m", 0.5)},
+        ["geocoder", group, "n", "match_rate", "pct_range_street", "mean_rating",
+         "median_error_m", "pct_concordant"])
 
 
 def _singletons(ws: Workspace) -> DataFrame:
@@ -137,12 +159,15 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = per_location(cmp)
     err = F.col("mean_error_m")
     pts = F.col("n_points")
-    return per_id.groupBy("geocoder", "loc_class").agg(
-        F.count_if(pts == 1).alias("single"),
-        F.count_if(pts > 1).alias("multiple"),
-        F.count_if(pts == 0).alias("none"),
-        F.min(err).alias("min_error_m"), F.avg(err).alias("mean_error_m"),
-        median(err).alias("median_error_m"), F.max(err).alias("max_error_m"))
+    return aggregate_with_quantiles(
+        per_id, ["geocoder", "loc_class"],
+        [F.count_if(pts == 1).alias("single"), F.count_if(pts > 1).alias("multiple"),
+         F.count_if(pts == 0).alias("none"),
+         F.min(err).alias("min_error_m"), F.avg(err).alias("mean_error_m"),
+         F.max(err).alias("max_error_m")],
+        {"median_error_m": ("mean_error_m", 0.5)},
+        ["geocoder", "loc_class", "single", "multiple", "none", "min_error_m", "mean_error_m",
+         "median_error_m", "max_error_m"])
 
 
 def multiplicity_error(spark: SparkSession, data_dir: str,
@@ -152,12 +177,15 @@ def multiplicity_error(spark: SparkSession, data_dir: str,
     rows = cmp.where((F.col("geocoder") == provider) & F.col("gc_diff_m").isNotNull())
     rows = rows.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("id")))
     err = F.col("gc_diff_m")
-    return (rows.withColumn("multiplicity", F.when(F.col("__n") == 1, F.lit("Single"))
-                            .otherwise(F.lit("Multiple")))
-            .groupBy("multiplicity").agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.min(err).alias("min_error_m"), F.avg(err).alias("mean_error_m"),
-                median(err).alias("median_error_m"), F.max(err).alias("max_error_m")))
+    rows = rows.withColumn("multiplicity", F.when(F.col("__n") == 1, F.lit("Single"))
+                           .otherwise(F.lit("Multiple")))
+    return aggregate_with_quantiles(
+        rows, ["multiplicity"],
+        [F.count(F.lit(1)).alias("n_rows"), F.min(err).alias("min_error_m"),
+         F.avg(err).alias("mean_error_m"), F.max(err).alias("max_error_m")],
+        {"median_error_m": ("gc_diff_m", 0.5)},
+        ["multiplicity", "n_rows", "min_error_m", "mean_error_m", "median_error_m",
+         "max_error_m"])
 
 
 def confidence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +193,12 @@ def confidence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = confidence_bands(Workspace(spark, data_dir).comparison(screened=True))
     once = bands.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("band", "id")))
     err = F.col("gc_diff_m")
-    per_band = (once.where(F.col("__n") == 1).groupBy("band").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(err).alias("min_error_m"), F.avg(err).alias("mean_error_m"),
-        median(err).alias("median_error_m"), F.max(err).alias("max_error_m")))
+    per_band = aggregate_with_quantiles(
+        once.where(F.col("__n") == 1), ["band"],
+        [F.count(F.lit(1)).alias("n"), F.min(err).alias("min_error_m"),
+         F.avg(err).alias("mean_error_m"), F.max(err).alias("max_error_m")],
+        {"median_error_m": ("gc_diff_m", 0.5)},
+        ["band", "n", "min_error_m", "mean_error_m", "median_error_m", "max_error_m"])
     # One row per band: a small, bounded table.
     rank = F.rank().over(Window.orderBy("median_error_m")).cast("int")
     return per_band.withColumn("rank_by_median", rank)
@@ -217,11 +247,14 @@ def state_geocoder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     states = ws.prepared.select("id", "state_abbr")
     rows = summary.join(states, "id", "left")
     n = F.count(F.lit(1))
-    return rows.groupBy("state_abbr", "geocoder").agg(
-        n.alias("n_locations"),
-        pct(F.count_if(F.col("n_points") >= 1), n).alias("pct_matched"),
-        median("mean_error_m").alias("median_error_m"),
-        (F.lit(100.0) * F.avg("share_correct")).alias("pct_concordant"))
+    return aggregate_with_quantiles(
+        rows, ["state_abbr", "geocoder"],
+        [n.alias("n_locations"),
+         pct(F.count_if(F.col("n_points") >= 1), n).alias("pct_matched"),
+         (F.lit(100.0) * F.avg("share_correct")).alias("pct_concordant")],
+        {"median_error_m": ("mean_error_m", 0.5)},
+        ["state_abbr", "geocoder", "n_locations", "pct_matched", "median_error_m",
+         "pct_concordant"])
 
 
 def state_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,11 +287,11 @@ def tract_error_hotspots(spark: SparkSession, data_dir: str,
     rows = cmp.where((F.col("input_qc_fail") == F.lit(False))
                      & F.col("tract_geoid_true").isNotNull())
     verdict = F.col("gc_tract_correct")
-    out = rows.groupBy("tract_geoid_true", "geocoder").agg(
-        F.count_distinct("id").alias("n_locations"),
-        F.count(verdict).alias("n_verdicts"),
-        F.count_if(~verdict).alias("n_wrong"),
-        median("gc_diff_m").alias("median_error_m"))
+    out = aggregate_with_quantiles(
+        rows, ["tract_geoid_true", "geocoder"],
+        [F.count_distinct("id").alias("n_locations"), F.count(verdict).alias("n_verdicts"),
+         F.count_if(~verdict).alias("n_wrong")],
+        {"median_error_m": ("gc_diff_m", 0.5)})
     return (out.where(F.col("n_locations") >= min_locations)
             .withColumn("pct_wrong", pct(F.col("n_wrong"), F.col("n_verdicts")))
             .select("tract_geoid_true", "geocoder", "n_locations", "n_verdicts", "n_wrong",

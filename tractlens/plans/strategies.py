@@ -10,8 +10,9 @@ one tract per location:
 * C1 -- one geocoder alone (PostGIS by default);
 * C2 -- the centroid of one geocoder's candidates when they lie close together.
 
-Every strategy reads the same screened comparison.  ``compare_strategies``
-checkpoints it once and derives all six pick tables from that copy.
+Every strategy reads the same screened comparison, which the workspace
+checkpoints once; ``compare_strategies`` derives all six pick tables from
+that copy.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tractlens.functions.labels import UNRESOLVED_TIER, best_tier_label, tier as tier_expr
 from tractlens.operators.groups import centroid_spread, consensus_clusters
-from tractlens.operators.stats import median, pct
+from tractlens.operators.quantiles import aggregate_with_quantiles
+from tractlens.operators.stats import pct
 from tractlens.plans.workspace import COMPARISON_COLUMNS, Workspace
-from tractlens.sources.stages import new_run_id, read_stage, reuse, write_stage
+from tractlens.sources.stages import new_run_id, read_stage, write_stage
 
 RULE_SETS = ("best", "A", "A2", "B")
 STRATEGIES = ("A", "A2", "B", "B2", "C1", "C2")
@@ -101,22 +103,25 @@ def build_best_centroid(spark: SparkSession, data_dir: str, write: bool = True,
     return out
 
 
-def _tier_measures(rows: DataFrame) -> list:
+def _tier_measures(rows: DataFrame, keys: list[str]) -> DataFrame:
     n = F.count(F.lit(1))
-    return [n.alias("n"), median("gc_diff_m").alias("median_error_m"),
-            pct(F.count_if(F.col("gc_tract_correct")), n).alias("pct_concordant")]
+    return aggregate_with_quantiles(
+        rows, keys,
+        [n.alias("n"), pct(F.count_if(F.col("gc_tract_correct")), n).alias("pct_concordant")],
+        {"median_error_m": ("gc_diff_m", 0.5)},
+        [*keys, "n", "median_error_m", "pct_concordant"])
 
 
 def tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per best tier: rows, median error, share in the true tract (NULL counts)."""
     best = best_tier_from(Workspace(spark, data_dir).comparison())
-    return best.groupBy("tier", "rank").agg(*_tier_measures(best))
+    return _tier_measures(best, ["tier", "rank"])
 
 
 def best_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier measures over the whole best-tier table, tied rows included."""
     best = best_tier_from(Workspace(spark, data_dir).comparison())
-    return best.agg(*_tier_measures(best))
+    return _tier_measures(best, [])
 
 
 def candidate_centroid_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +320,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, write: bool = True,
                        run_id: str | None = None) -> DataFrame:
     """Cost and outcome of all six strategies from one checkpointed comparison."""
     ws = Workspace(spark, data_dir)
-    screened = reuse(ws.comparison(screened=True))
+    screened = ws.comparison(screened=True)
     out = costs(ws, screened).join(outcomes(ws, screened), "strategy").select(
         "strategy", "calls_per_100", "n_locations", "pct_identified", "pct_misclassified",
         "pct_unverifiable", "pct_missing")

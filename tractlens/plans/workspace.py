@@ -29,6 +29,7 @@ from tractlens.functions.labels import location_class, territory_flag
 from tractlens.operators.spatial import PolygonIndex
 from tractlens.sources.crosswalk import clean_crosswalk, ruca_definitions
 from tractlens.sources.layers import read_layer, read_layers
+from tractlens.sources.stages import reuse
 from tractlens.sources.tables import CANDIDATE_TABLES, GEOCODERS, read_table
 
 TRUE_POINT_LAYERS = ("tract2020", "tract2010", "state", "tribal")
@@ -268,11 +269,18 @@ class Workspace:
         return rows.join(first, cond, "left").drop("__px", "__py")
 
     # ---- comparison -------------------------------------------------------
-    def comparison(self, screened: bool = False) -> DataFrame:
-        """The comparison table; ``screened`` drops QC failures and zip matches."""
-        cache_name = "_screened" if screened else "_comparison"
+    def comparison(self, screened: bool = False, materialize: bool = True) -> DataFrame:
+        """The comparison table; ``screened`` drops QC failures and zip matches.
+
+        Reports aggregate the comparison in several branches (counts, exact
+        quantiles, joins back), so by default it is materialized once per
+        workspace -- checkpointed to the session's checkpoint folder, which
+        also cuts the lineage of the spatial joins behind it.
+        """
+        cache_name = ("_screened" if screened else "_comparison") + ("_m" if materialize else "")
         if not hasattr(self, cache_name):
-            setattr(self, cache_name, self._build_comparison(screened))
+            built = self._build_comparison(screened)
+            setattr(self, cache_name, reuse(built) if materialize else built)
         return getattr(self, cache_name)
 
     def _build_comparison(self, screened: bool) -> DataFrame:
