@@ -42,7 +42,7 @@ def unlocatable_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (location, containing 2020 tract); unmatched points keep one NULL row."""
     ws = Workspace(spark, data_dir)
-    return ws.located_locs.select(
+    return ws.located(("tract2020",)).select(
         "location_id", F.explode_outer("tract2020_keys").alias("tract_geoid"))
 
 
@@ -61,7 +61,7 @@ def tribal_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations whose true point lies in any tribal area (areas act as a union)."""
     ws = Workspace(spark, data_dir)
     n = F.size("tribal_keys")
-    return ws.located_locs.select(
+    return ws.located(("tribal",)).select(
         "location_id",
         F.when(n > 0, F.lit("tribal")).otherwise(F.lit("nontribal")).alias("tribal"),
         n.cast("int").alias("n_areas"))
@@ -100,7 +100,7 @@ def region_of_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report region of each location from its true 2020 tract's state prefix."""
     ws = Workspace(spark, data_dir)
     tract = F.when(F.size("tract2020_keys") > 0, F.col("tract2020_keys")[0])
-    return (ws.located_locs.select("location_id", tract.alias("tract_geoid"))
+    return (ws.located(("tract2020",)).select("location_id", tract.alias("tract_geoid"))
             .withColumn("region", report_region("tract_geoid")))
 
 
@@ -108,7 +108,7 @@ def region_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box of the true points of each map region."""
     ws = Workspace(spark, data_dir)
     tract = F.when(F.size("tract2020_keys") > 0, F.col("tract2020_keys")[0])
-    pts = (ws.located_locs
+    pts = (ws.located(("tract2020",))
            .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .select(report_region(tract).alias("region"), "latitude", "longitude"))
     return pts.groupBy("region").agg(

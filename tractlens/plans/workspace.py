@@ -81,6 +81,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self._indexes: dict[tuple, PolygonIndex] = {}
+        self._located: dict[tuple, DataFrame] = {}
 
     # ---- inputs -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -124,24 +125,34 @@ class Workspace:
                         (lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90)
                          & lon.between(-180, 180)).alias("point_ok")))
 
-    @cached_property
-    def true_point_keys(self) -> DataFrame:
-        """Per distinct true point: sorted containing keys of every layer."""
-        index = self.index(*TRUE_POINT_LAYERS)
+    def true_point_keys(self, layers=TRUE_POINT_LAYERS) -> DataFrame:
+        """Per distinct true point: sorted containing keys of each layer."""
+        index = self.index(*layers)
         located = index.locate(self.locs, "longitude", "latitude", distinct=False)
         aggs = [F.array_sort(F.collect_set(F.when(F.col("layer") == name, F.col("feature_key"))))
-                .alias(f"{name}_keys") for name in TRUE_POINT_LAYERS]
+                .alias(f"{name}_keys") for name in layers]
         return located.groupBy("px", "py").agg(*aggs)
 
-    @cached_property
+    def located(self, layers=TRUE_POINT_LAYERS) -> DataFrame:
+        """Every location with the sorted keys of each given layer containing it.
+
+        Only the layers a query needs are looked up; the result is cached per
+        layer set within the workspace.
+        """
+        key = tuple(layers)
+        if key not in self._located:
+            keys = self.true_point_keys(key)
+            cond = (F.col("longitude") == F.col("px")) & (F.col("latitude") == F.col("py"))
+            joined = self.locs.join(keys, cond, "left").drop("px", "py")
+            empty = F.array().cast("array<string>")
+            self._located[key] = joined.withColumns(
+                {f"{n}_keys": F.coalesce(F.col(f"{n}_keys"), empty) for n in key})
+        return self._located[key]
+
+    @property
     def located_locs(self) -> DataFrame:
-        """Every location with the sorted keys of each layer containing it."""
-        keys = self.true_point_keys
-        cond = (F.col("longitude") == F.col("px")) & (F.col("latitude") == F.col("py"))
-        joined = self.locs.join(keys, cond, "left").drop("px", "py")
-        empty = F.array().cast("array<string>")
-        return joined.withColumns({f"{n}_keys": F.coalesce(F.col(f"{n}_keys"), empty)
-                                   for n in TRUE_POINT_LAYERS})
+        """Every location with the keys of all four layers."""
+        return self.located(TRUE_POINT_LAYERS)
 
     @cached_property
     def state_check(self) -> DataFrame:
@@ -152,7 +163,7 @@ class Workspace:
         qc_fail = (F.when(F.coalesce(matches, F.lit(False)), F.lit(False))
                    .when(~in_any, F.lit(True))
                    .when(F.col("state_abbr").isNotNull(), F.lit(True)))
-        return (self.located_locs.where(F.col("latitude").isNotNull())
+        return (self.located(("state",)).where(F.col("latitude").isNotNull())
                 .select("location_id", "state_abbr",
                         F.when(in_any, states[0]).alias("state_spatial"),
                         qc_fail.alias("qc_fail"), "state_keys"))
@@ -167,7 +178,7 @@ class Workspace:
     def classes(self) -> DataFrame:
         """Per location: territory status, RUCA code and flag, tribal status."""
         tract10 = F.when(F.size("tract2010_keys") > 0, F.col("tract2010_keys")[0])
-        base = self.located_locs.select(
+        base = self.located(("tract2010", "tribal")).select(
             "location_id",
             territory_flag("state_abbr").alias("state_territory"),
             tract10.alias("geoid10"),
