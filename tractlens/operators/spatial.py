@@ -5,8 +5,10 @@ nested-loop join.  This operator turns it into an equi-join on grid cells:
 
 1. Every polygon part gets its bounding box and a grid *level*: the cell size
    ``base_cell_deg * 2**level`` is the smallest that covers the box with at
-   most three cells per axis, so a part is copied into at most 16 cells
-   whatever its size, and small tracts and large states share one index.
+   most ``cells_per_axis`` cells per axis, so a part is copied into a bounded
+   number of cells whatever its size, and small tracts and large states share
+   one index.  Cells no edge touches are either dropped (outside) or kept as
+   *interior* without the rings: points there are inside without a test.
 2. Points are reduced to distinct coordinates first, so a coordinate held by
    millions of rows (a shelter, a default point) is tested once; this also
    removes the hot keys before any shuffle.
@@ -36,6 +38,12 @@ from tractlens.functions.geo import valid_point
 BASE_CELL_DEG = 0.25
 MAX_LEVEL = 10
 BROADCAST_MAX_VERTICES = 4_000_000
+CELLS_PER_AXIS = 3
+
+
+def _indices(n: str) -> str:
+    """SQL for the array 0..n-1, empty when n is 0 (sequence(0, -1) would count down)."""
+    return f"slice(sequence(0, {n}), 1, {n})"
 
 
 def _ring_terms(xs: str, ys: str, idx: str, px: str, py: str) -> tuple[str, str]:
@@ -56,7 +64,7 @@ def _ring_terms(xs: str, ys: str, idx: str, px: str, py: str) -> tuple[str, str]
                 f"(signum({by} - {ay}) * {cross} < 0))")
     on_segment = (f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
                   f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}) AND {cross} = 0)")
-    seq = f"sequence(0, {n} - 1)"
+    seq = _indices(n)
     odd = f"aggregate({seq}, false, (acc, {idx}) -> acc != {crossing})"
     on_ring = f"exists({seq}, {idx} -> {on_segment})"
     return odd, on_ring
@@ -71,9 +79,8 @@ def contains_sql(px: str = "px", py: str = "py") -> str:
     """
     outer_odd, outer_on = _ring_terms("ox", "oy", "i", px, py)
     hole_odd, hole_on = _ring_terms("hx[k]", "hy[k]", "j", px, py)
-    holes = (f"exists(sequence(0, size(hx) - 1), k -> {hole_odd} AND NOT {hole_on})")
-    return (f"(size(ox) > 0 AND ({outer_odd} OR {outer_on}) AND "
-            f"(size(hx) = 0 OR NOT {holes}))")
+    holes = f"exists({_indices('size(hx)')}, k -> {hole_odd} AND NOT {hole_on})"
+    return f"(size(ox) > 0 AND ({outer_odd} OR {outer_on}) AND NOT {holes})"
 
 
 def layer_parts(layer: DataFrame) -> DataFrame:
@@ -89,11 +96,36 @@ def layer_parts(layer: DataFrame) -> DataFrame:
                           "min_lat": F.array_min(ys), "max_lat": F.array_max(ys)}))
 
 
+def _touches_sql(x0: str, y0: str, x1: str, y1: str) -> str:
+    """SQL: some edge's bounding box meets the closed rectangle [x0,x1]x[y0,y1].
+
+    Exact for axis-parallel edges and conservative for slanted ones (a cell
+    marked as touched is merely tested point by point).
+    """
+    def ring(xs: str, ys: str, idx: str) -> str:
+        n = f"size({xs})"
+        nxt = f"if({idx} = {n} - 1, 0, {idx} + 1)"
+        ax, ay, bx, by = f"{xs}[{idx}]", f"{ys}[{idx}]", f"{xs}[{nxt}]", f"{ys}[{nxt}]"
+        return (f"exists({_indices(n)}, {idx} -> least({ax}, {bx}) <= {x1} AND "
+                f"greatest({ax}, {bx}) >= {x0} AND least({ay}, {by}) <= {y1} AND "
+                f"greatest({ay}, {by}) >= {y0})")
+    holes = f"exists({_indices('size(hx)')}, k -> {ring('hx[k]', 'hy[k]', 'j')})"
+    return f"({ring('ox', 'oy', 'i')} OR {holes})"
+
+
 def grid_index(parts: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
-               max_level: int = MAX_LEVEL) -> DataFrame:
-    """Explode each part into the grid cells its bounding box touches."""
+               max_level: int = MAX_LEVEL, cells_per_axis: int = CELLS_PER_AXIS) -> DataFrame:
+    """Explode each part into the grid cells its bounding box touches.
+
+    Each part gets the finest level at which its box spans at most
+    ``cells_per_axis`` cells per axis.  A cell that no edge of the part
+    touches lies wholly inside or wholly outside it: outside cells are
+    dropped, inside cells are kept as ``interior`` without their rings, so
+    points falling there need no exact test.
+    """
     span = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    raw_level = F.ceil(F.log2(F.greatest(span, F.lit(1e-12)) / F.lit(2 * base_cell_deg)))
+    target = F.lit(float(cells_per_axis - 1) * base_cell_deg)
+    raw_level = F.ceil(F.log2(F.greatest(span, F.lit(1e-12)) / target))
     level = F.least(F.greatest(raw_level, F.lit(0)), F.lit(max_level)).cast("int")
     cell = F.lit(base_cell_deg) * F.pow(F.lit(2.0), F.col("level"))
     with_level = parts.withColumn("level", level).withColumn("cell", cell)
@@ -109,10 +141,27 @@ def grid_index(parts: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
         "hx": F.transform(holes, lambda r: F.transform(r, lambda v: v[0])),
         "hy": F.transform(holes, lambda r: F.transform(r, lambda v: v[1])),
     }
-    return (with_level.withColumns(flat)
-            .withColumn("cx", F.explode(F.sequence(x0, x1)))
-            .withColumn("cy", F.explode(F.sequence(y0, y1)))
-            .drop("cell"))
+    cells = (with_level.withColumns(flat)
+             .withColumn("cx", F.explode(F.sequence(x0, x1)))
+             .withColumn("cy", F.explode(F.sequence(y0, y1)))
+             .withColumns({"__x0": F.col("cx") * F.col("cell"),
+                           "__x1": (F.col("cx") + 1) * F.col("cell"),
+                           "__y0": F.col("cy") * F.col("cell"),
+                           "__y1": (F.col("cy") + 1) * F.col("cell")}))
+    touched = F.expr(_touches_sql("__x0", "__y0", "__x1", "__y1"))
+    centre_in = F.expr(contains_sql("((__x0 + __x1) / 2)", "((__y0 + __y1) / 2)"))
+    cells = cells.withColumn("__touched", touched)
+    cells = (cells.where(F.col("__touched") | centre_in)
+             .withColumn("interior", ~F.col("__touched")))
+    empty1 = F.array().cast("array<double>")
+    empty2 = F.array().cast("array<array<double>>")
+    inner = F.col("interior")
+    return (cells.withColumns({
+        "ox": F.when(inner, empty1).otherwise(F.col("ox")),
+        "oy": F.when(inner, empty1).otherwise(F.col("oy")),
+        "hx": F.when(inner, empty2).otherwise(F.col("hx")),
+        "hy": F.when(inner, empty2).otherwise(F.col("hy"))})
+        .drop("cell", "__x0", "__x1", "__y0", "__y1", "__touched", "rings"))
 
 
 class PolygonIndex:
@@ -131,8 +180,9 @@ class PolygonIndex:
         # decides between a broadcast and a shuffled cell join.
         stats = (self.cells
                  .agg(F.collect_set("level").alias("levels"),
-                      F.sum(F.aggregate("rings", F.lit(0).cast("long"),
-                                        lambda acc, r: acc + F.size(r))).alias("vertices"))
+                      F.sum(F.size("ox") + F.aggregate("hx", F.lit(0),
+                                                       lambda acc, r: acc + F.size(r)))
+                      .cast("long").alias("vertices"))
                  .first())
         self.levels = sorted(stats["levels"] or [])
         self.vertex_copies = int(stats["vertices"] or 0)
@@ -145,8 +195,9 @@ class PolygonIndex:
         return max(shuffle, spark.sparkContext.defaultParallelism)
 
     def _cell_side(self) -> DataFrame:
-        side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "ox", "oy",
-                                 "hx", "hy", "min_lon", "max_lon", "min_lat", "max_lat")
+        side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "interior",
+                                 "ox", "oy", "hx", "hy", "min_lon", "max_lon", "min_lat",
+                                 "max_lat")
         return F.broadcast(side) if self.broadcastable else side
 
     def locate(self, points: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -178,9 +229,10 @@ class PolygonIndex:
                .withColumn("cy", F.floor(F.col("py") / cell)))
         joined = pts.join(self._cell_side(), on=["level", "cx", "cy"], how="inner")
         inside = joined.where(
-            F.col("px").between(F.col("min_lon"), F.col("max_lon"))
-            & F.col("py").between(F.col("min_lat"), F.col("max_lat"))
-            & F.expr(contains_sql("px", "py")))
+            F.col("interior")
+            | (F.col("px").between(F.col("min_lon"), F.col("max_lon"))
+               & F.col("py").between(F.col("min_lat"), F.col("max_lat"))
+               & F.expr(contains_sql("px", "py"))))
         out = inside.select("px", "py", "layer", "feature_key")
         return out.distinct() if distinct else out
 
