@@ -230,3 +230,37 @@ def test_duplicate_keys_and_misses(spark, world):
     missed = candidates.missed_locations(spark, world)
     assert missed.where((F.col("geocoder") == "postgis") & (F.col("location_id") == 8)).count() == 1
     assert missed.where((F.col("geocoder") == "postgis") & (F.col("location_id") == 1)).count() == 0
+
+
+def test_locations_per_tract_zero_filled(spark, world):
+    out = {r["tract_geoid"]: (r["n_locations"], r["n_checked"])
+           for r in locations.locations_per_tract(spark, world).collect()}
+    assert out == {"08001000100": (2, 2), "08001000200": (1, 1), "08001000300": (1, 1),
+                   "56001000100": (3, 1), "66001000100": (2, 2)}
+
+
+def test_geocoder_disagreement_matches_brute_force(spark, sf001):
+    import math
+    got = {r["id"]: r for r in reports.geocoder_disagreement(spark, sf001).collect()}
+    rows = (Workspace(spark, sf001).comparison()
+            .where((F.col("input_qc_fail") == F.lit(False)) & (F.col("result_count") == 1)
+                   & F.col("lat_gc").isNotNull() & F.col("long_gc").isNotNull())
+            .select("id", "geocoder", "lat_gc", "long_gc", "tract_geoid").collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["id"], []).append(r)
+
+    def dist(a, b):
+        p1, p2 = math.radians(a["lat_gc"]), math.radians(b["lat_gc"])
+        h = (math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2)
+             * math.sin(math.radians(b["long_gc"] - a["long_gc"]) / 2) ** 2)
+        return 2 * 6371010 * math.asin(math.sqrt(min(1.0, h)))
+
+    expected = {i: g for i, g in groups.items() if len({r["geocoder"] for r in g}) >= 2}
+    assert set(got) == set(expected)
+    for i, g in expected.items():
+        spread = max(dist(a, b) for a in g for b in g)
+        tracts = {r["tract_geoid"] for r in g if r["tract_geoid"] is not None}
+        assert got[i]["spread_m"] == pytest.approx(spread, rel=1e-9, abs=1e-6)
+        assert got[i]["n_tracts"] == len(tracts)
+        assert got[i]["tracts_agree"] == (len(tracts) == 1)

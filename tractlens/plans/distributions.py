@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.labels import multiplicity
 from tractlens.operators.quantiles import aggregate_with_quantiles, grouped_quantiles
 from tractlens.plans.workspace import Workspace
+from tractlens.sources.stages import broadcast_if_small
 
 DENSITY_POINTS = 512
 # Gaussian terms beyond this many bandwidths are below 1e-21 of the peak and
@@ -27,8 +28,9 @@ def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
               limits: tuple[float, float] | None = None) -> DataFrame:
     """Quartiles, whiskers (last value within 1.5 IQR) and outlier counts.
 
-    The per-group quartiles are a small table (one row per group), joined
-    back by key with a broadcast so the value rows are not shuffled again.
+    The per-group quartiles are a table of one row per group, joined back
+    by key -- broadcast when a count proves it small, so the value rows are
+    not shuffled again.
     """
     v = F.col(value)
     if log10:
@@ -44,7 +46,7 @@ def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
     fences = quart.select(*[F.col(k).alias(f"__f_{k}") for k in keys], "__lo", "__hi")
     # Null-safe key match: a NULL group key is a group of its own.
     cond = [F.col(k).eqNullSafe(F.col(f"__f_{k}")) for k in keys]
-    tagged = rows.join(F.broadcast(fences), cond, "inner")
+    tagged = rows.join(broadcast_if_small(fences), cond, "inner")
     x = F.col(value)
     whiskers = tagged.groupBy(*keys).agg(
         F.min(F.when(x >= F.col("__lo"), x)).alias("lower_whisker"),

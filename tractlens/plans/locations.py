@@ -151,3 +151,28 @@ SELECT CAST(location_id AS VARCHAR) AS id, location_source_value, address_1, cit
         AND longitude BETWEEN -180 AND 180) AS point_ok
 FROM reference_locs WHERE latitude IS NOT NULL
 """
+
+
+def locations_per_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations per 2020 tract, zero-filled: where truth data is thin.
+
+    One row per distinct tract of the layer.  ``n_locations`` counts
+    locations whose true point the tract contains (a point on a shared edge
+    counts in both tracts); ``n_checked`` those that also pass the state
+    check.  Counting happens on the location side; the fixed-size tract list
+    is joined last.
+    """
+    ws = Workspace(spark, data_dir)
+    located = ws.located(("tract2020",)).select(
+        "location_id", F.explode("tract2020_keys").alias("geoid"))
+    checked = ws.state_check.select("location_id", "qc_fail")
+    per_tract = (located.join(checked, "location_id", "left")
+                 .groupBy("geoid").agg(
+                     F.count_distinct("location_id").alias("n_locations"),
+                     F.count_distinct(F.when(F.col("qc_fail") == F.lit(False),
+                                             F.col("location_id"))).alias("n_checked")))
+    tracts = ws.table("tracts_2020").select("geoid").distinct()
+    return (tracts.join(per_tract, "geoid", "left")
+            .select(F.col("geoid").alias("tract_geoid"),
+                    F.coalesce("n_locations", F.lit(0)).cast("long").alias("n_locations"),
+                    F.coalesce("n_checked", F.lit(0)).cast("long").alias("n_checked")))

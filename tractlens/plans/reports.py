@@ -403,3 +403,27 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str,
                        .alias("__z"))
             .select("geocoder", F.explode("__z").alias("__p"), "n")
             .select("geocoder", F.col("__p.q").alias("q"), "n", F.col("__p.value").alias("value")))
+
+
+def geocoder_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the geocoders' single answers are, per location.
+
+    Input: QC-passing comparison rows with result_count 1 and a point.  One
+    row per location answered by at least two geocoders: ``n_geocoders``,
+    ``spread_m`` (largest great-circle distance between their points),
+    ``n_tracts`` (distinct candidate tracts, NULL tracts not counted) and
+    ``tracts_agree`` (exactly one such tract), with the true tract for
+    checking.  Needs no truth to compute, so it can flag doubtful locations
+    in production data.
+    """
+    from tractlens.operators.groups import centroid_spread
+    cmp = Workspace(spark, data_dir).comparison()
+    rows = cmp.where((F.col("input_qc_fail") == F.lit(False)) & (F.col("result_count") == 1)
+                     & F.col("lat_gc").isNotNull() & F.col("long_gc").isNotNull())
+    groups = centroid_spread(rows, ["id"], "long_gc", "lat_gc", [
+        F.count_distinct("geocoder").alias("n_geocoders"),
+        F.count_distinct("tract_geoid").alias("n_tracts"),
+        F.first("tract_geoid_true").alias("tract_geoid_true")])
+    return (groups.where(F.col("n_geocoders") >= 2)
+            .select("id", "n_geocoders", "spread_m", "n_tracts",
+                    (F.col("n_tracts") == 1).alias("tracts_agree"), "tract_geoid_true"))

@@ -29,7 +29,7 @@ from tractlens.functions.labels import location_class, territory_flag
 from tractlens.operators.spatial import PolygonIndex
 from tractlens.sources.crosswalk import clean_crosswalk, ruca_definitions
 from tractlens.sources.layers import read_layer, read_layers
-from tractlens.sources.stages import reuse
+from tractlens.sources.stages import broadcast_if_small, reuse
 from tractlens.sources.tables import CANDIDATE_TABLES, GEOCODERS, read_table
 
 TRUE_POINT_LAYERS = ("tract2020", "tract2010", "state", "tribal")
@@ -174,6 +174,10 @@ class Workspace:
         return (clean_crosswalk(self.table("ruca_codes"))
                 .groupBy("geoid10").agg(F.min("ruca").alias("ruca")))
 
+    @cached_property
+    def crosswalk_side(self) -> DataFrame:
+        return broadcast_if_small(self.crosswalk)
+
     @cached_property
     def classes(self) -> DataFrame:
         """Per location: territory status, RUCA code and flag, tribal status."""
@@ -184,9 +188,9 @@ class Workspace:
             tract10.alias("geoid10"),
             F.when(F.size("tribal_keys") > 0, F.lit("tribal"))
             .otherwise(F.lit("nontribal")).alias("tribal"))
-        # The crosswalk and the code table are bounded by the number of 2010
-        # tracts (about 74,000 nationwide) and 11 codes; both broadcast.
-        with_code = base.join(F.broadcast(self.crosswalk), "geoid10", "left")
+        # The crosswalk has one row per 2010 tract (about 74,000 nationwide):
+        # broadcast after a size check.  The code table has 11 rows.
+        with_code = base.join(self.crosswalk_side, "geoid10", "left")
         with_def = with_code.join(F.broadcast(ruca_definitions(self.spark)), "ruca", "left")
         return with_def.select("location_id", "state_territory", "ruca", "ruca_urban",
                                "ruca_desc", "tribal")
@@ -217,7 +221,7 @@ class Workspace:
                         tract10.alias("geoid10"),
                         F.when(F.size("tract2020_keys") > 0, F.col("tract2020_keys")[0])
                         .alias("tract_geoid_true")))
-        with_code = base.join(F.broadcast(self.crosswalk), "geoid10", "left")
+        with_code = base.join(self.crosswalk_side, "geoid10", "left")
         with_def = with_code.join(F.broadcast(ruca_definitions(self.spark)), "ruca", "left")
         return with_def.select(
             "id", "location_source_value", "lat_input", "long_input", "input_qc_fail",

@@ -144,3 +144,17 @@ def reuse(df: DataFrame) -> DataFrame:
 
 def with_run_id(df: DataFrame, run_id: str) -> DataFrame:
     return df.withColumn("run_id", F.lit(run_id))
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when a count proves it small; else leave it to a shuffle join.
+
+    The count runs on the (small) side itself, once, before the join is
+    planned; above the bound the join falls back to a sort-merge or
+    shuffled hash join chosen by the planner.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
