@@ -44,13 +44,14 @@ def tiers(cmp: DataFrame, rules=RULE_SETS) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def assign_tiers(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
-    """Tier of each comparison row under a rule set ('best', 'A', 'A2', 'B').
+def assign_tiers(spark: SparkSession, data_dir: str, rules: str = "best") -> DataFrame:
+    """Tier of each comparison row under one rule set ('best', 'A', 'A2', 'B').
 
-    Without ``rules`` all four rule sets are returned, labelled.
+    One row per comparison row, labelled with the rule set; ``tiers`` stacks
+    several rule sets when a report needs them side by side.
     """
     cmp = Workspace(spark, data_dir).comparison()
-    return tiers(cmp, RULE_SETS if rules is None else (rules,))
+    return tiers(cmp, (rules,))
 
 
 # ---- best geocode -------------------------------------------------------------
