@@ -264,3 +264,42 @@ def test_geocoder_disagreement_matches_brute_force(spark, sf001):
         assert got[i]["spread_m"] == pytest.approx(spread, rel=1e-9, abs=1e-6)
         assert got[i]["n_tracts"] == len(tracts)
         assert got[i]["tracts_agree"] == (len(tracts) == 1)
+
+
+def test_consensus_clusters_match_union_find(spark, sf001):
+    import math
+    got = strategies.candidate_consensus_clusters(spark, sf001, d_m=100.0).collect()
+    rows = (Workspace(spark, sf001).comparison(screened=True)
+            .where(F.col("lat_gc").isNotNull() & F.col("long_gc").isNotNull())
+            .select("id", "geocoder", "result_id", "lat_gc", "long_gc").collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["id"], []).append(r)
+
+    def dist(a, b):
+        p1, p2 = math.radians(a["lat_gc"]), math.radians(b["lat_gc"])
+        h = (math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2)
+             * math.sin(math.radians(b["long_gc"] - a["long_gc"]) / 2) ** 2)
+        return 2 * 6371010 * math.asin(math.sqrt(min(1.0, h)))
+
+    expected = {}
+    for i, pts in groups.items():
+        parent = list(range(len(pts)))
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+        for a in range(len(pts)):
+            for b in range(a + 1, len(pts)):
+                if dist(pts[a], pts[b]) <= 100.0:
+                    parent[find(a)] = find(b)
+        comps = {}
+        for a in range(len(pts)):
+            comps.setdefault(find(a), []).append(pts[a])
+        ordered = sorted(comps.values(), key=lambda c: (-len(c), min((p["geocoder"], p["result_id"])
+                                                                    for p in c)))
+        for no, comp in enumerate(ordered, start=1):
+            expected[(i, no)] = (len(comp), len({p["geocoder"] for p in comp}))
+    assert {(r["id"], r["cluster_no"]): (r["n_pts"], r["n_geocoders"]) for r in got} == expected

@@ -48,15 +48,22 @@ def centroid_spread(rows: DataFrame, keys: list[str], lon: str, lat: str,
 def cluster_labels_sql(points: str, d_m: float) -> str:
     """Connected-component label of every point under links of length <= d_m.
 
-    Min-label propagation over the group's (small) point array: after n
-    rounds every point carries the smallest index of its component.
+    The link matrix is computed once (n^2 distances); min-label propagation
+    over it then runs n rounds of cheap lookups, after which every point
+    carries the smallest index of its component.  Groups are one location's
+    candidates, so n is small.
     """
     n = f"size({points})"
     link = great_circle_sql(f"{points}[i].lon", f"{points}[i].lat",
                             f"{points}[j].lon", f"{points}[j].lat")
-    step = (f"transform(sequence(0, {n} - 1), i -> array_min(filter(transform(sequence(0, {n} - 1), "
-            f"j -> if({link} <= {d_m!r}, lab[j], null)), v -> v is not null)))")
-    return f"aggregate(sequence(1, {n}), sequence(0, {n} - 1), (lab, k) -> {step})"
+    adjacency = (f"transform(sequence(0, {n} - 1), i -> transform(sequence(0, {n} - 1), "
+                 f"j -> {link} <= {d_m!r}))")
+    step = ("transform(sequence(0, size(s.adj) - 1), i -> array_min(filter("
+            "transform(sequence(0, size(s.adj) - 1), j -> if(s.adj[i][j], s.lab[j], null)), "
+            "v -> v is not null)))")
+    rounds = (f"aggregate(sequence(1, {n}), named_struct('adj', {adjacency}, "
+              f"'lab', sequence(0, {n} - 1)), (s, k) -> named_struct('adj', s.adj, 'lab', {step}))")
+    return f"{rounds}.lab"
 
 
 def consensus_clusters(rows: DataFrame, key: str, lon: str, lat: str, d_m: float,

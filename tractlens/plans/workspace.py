@@ -46,6 +46,7 @@ COMPARISON_COLUMNS = [
 
 
 _SHARED_INDEXES: dict[tuple, PolygonIndex] = {}
+_SHARED_COMPARISONS: dict[tuple, DataFrame] = {}
 
 
 def normalize_provider(df: DataFrame, geocoder: str) -> DataFrame:
@@ -294,10 +295,27 @@ class Workspace:
         """
         cache_name = ("_screened" if screened else "_comparison") + ("_m" if materialize else "")
         if not hasattr(self, cache_name):
-            built = self._build_comparison(screened)
-            setattr(self, cache_name, reuse(built) if materialize else built)
+            if materialize:
+                key = (self.spark.sparkContext.applicationId, self.data_dir, screened,
+                       self._input_fingerprint())
+                if key not in _SHARED_COMPARISONS:
+                    _SHARED_COMPARISONS[key] = reuse(self._build_comparison(screened))
+                setattr(self, cache_name, _SHARED_COMPARISONS[key])
+            else:
+                setattr(self, cache_name, self._build_comparison(screened))
         return getattr(self, cache_name)
 
+    def _input_fingerprint(self) -> tuple:
+        """The files Spark lists for every input of the comparison.
+
+        A materialized comparison is shared by later workspaces of the same
+        session only while these file lists are unchanged (Parquet files are
+        immutable; new data arrives as new files).
+        """
+        names = ["reference_locs", *CANDIDATE_TABLES.values(), "tracts_2020", "tracts_2010",
+                 "state_bounds", "tribal_areas", "ruca_codes"]
+        return tuple((n, tuple(sorted(self.table(n).inputFiles()))) for n in names)
+
     def _build_comparison(self, screened: bool) -> DataFrame:
         locs = self.location_profile
         cands = self.clean_candidates
