@@ -427,3 +427,105 @@ def geocoder_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return (groups.where(F.col("n_geocoders") >= 2)
             .select("id", "n_geocoders", "spread_m", "n_tracts",
                     (F.col("n_tracts") == 1).alias("tracts_agree"), "tract_geoid_true"))
+
+
+# Reference SQL (DuckDB) for reports, stated over the comparison table
+# (view ``comparison``) and the screened comparison (view ``screened``);
+# ``quantile_cont`` interpolates as the reports do.
+PER_LOCATION_SQL = """
+SELECT geocoder, id, count(*) AS n_rows, count(lat_gc) AS n_points,
+       CASE WHEN count(*) = 1 THEN 'Single' ELSE 'Multiple' END AS multiplicity,
+       bool_and(failure) AS all_failed, avg(gc_diff_m) AS mean_error_m,
+       avg(CAST(gc_tract_correct AS DOUBLE)) AS share_correct,
+       any_value(input_qc_fail) AS input_qc_fail, any_value(loc_class) AS loc_class
+FROM {table} GROUP BY geocoder, id
+"""
+
+MATCH_RATE_FROM_COMPARISON_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="comparison")})
+SELECT geocoder, count(*) AS n_locations,
+       count(*) FILTER (WHERE n_points = 1) AS single,
+       count(*) FILTER (WHERE n_points > 1) AS multiple,
+       count(*) FILTER (WHERE all_failed) AS none,
+       100.0 * count(*) FILTER (WHERE n_points = 1) / count(*) AS pct_single,
+       100.0 * count(*) FILTER (WHERE n_points > 1) / count(*) AS pct_multiple,
+       100.0 * count(*) FILTER (WHERE all_failed) / count(*) AS pct_none
+FROM p GROUP BY geocoder
+"""
+
+MATCH_TYPE_FROM_COMPARISON_SQL = """
+WITH t AS (SELECT DISTINCT id, degauss_precision, degauss_score FROM comparison
+           WHERE geocoder = 'degauss'),
+g AS (
+  SELECT coalesce(degauss_precision, 'Missing') AS precision, count(*) AS n,
+         count(degauss_score) AS scored, min(degauss_score) AS mn, avg(degauss_score) AS av,
+         quantile_cont(degauss_score, 0.5) AS md, max(degauss_score) AS mx
+  FROM t GROUP BY 1)
+SELECT precision, n, 100.0 * n / sum(n) OVER () AS pct,
+       CASE WHEN scored = n THEN mn END AS min_score,
+       CASE WHEN scored = n THEN av END AS mean_score,
+       CASE WHEN scored = n THEN md END AS median_score,
+       CASE WHEN scored = n THEN mx END AS max_score
+FROM g
+"""
+
+MATCH_SCORE_FROM_COMPARISON_SQL = """
+SELECT min(postgis_rating) AS min, quantile_cont(postgis_rating, 0.25) AS q1,
+       avg(postgis_rating) AS mean, quantile_cont(postgis_rating, 0.5) AS median,
+       quantile_cont(postgis_rating, 0.75) AS q3, max(postgis_rating) AS max,
+       count(*) AS n_rows, count(*) FILTER (WHERE postgis_rating IS NULL) AS n_missing,
+       100.0 * count(*) FILTER (WHERE postgis_rating IS NULL) / count(*) AS pct_missing,
+       count(*) FILTER (WHERE postgis_rating > 100) AS n_over_100
+FROM comparison WHERE geocoder = 'postgis'
+"""
+
+SPATIAL_ACCURACY_FROM_COMPARISON_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="comparison")})
+SELECT geocoder, multiplicity, count(*) AS n_locations,
+       count(*) FILTER (WHERE mean_error_m IS NULL) AS n_missing,
+       min(mean_error_m) AS min, quantile_cont(mean_error_m, 0.25) AS q1,
+       avg(mean_error_m) AS mean, quantile_cont(mean_error_m, 0.5) AS median,
+       quantile_cont(mean_error_m, 0.75) AS q3, max(mean_error_m) AS max
+FROM p GROUP BY geocoder, multiplicity
+"""
+
+CLASS_SCORECARD_FROM_COMPARISON_SQL = """
+SELECT geocoder, loc_class, count(*) AS n, 100.0 * count(lat_gc) / count(*) AS match_rate,
+       CASE WHEN geocoder = 'degauss' THEN 100.0 * count(*) FILTER
+            (WHERE degauss_precision IN ('range', 'street')) / count(*) END AS pct_range_street,
+       avg(postgis_rating) AS mean_rating, quantile_cont(gc_diff_m, 0.5) AS median_error_m,
+       100.0 * count(*) FILTER (WHERE gc_tract_correct) / nullif(count(gc_tract_correct), 0)
+         AS pct_concordant
+FROM comparison WHERE input_qc_fail = false AND result_count = 1
+GROUP BY geocoder, loc_class
+"""
+
+ERROR_SUMMARY_FROM_SCREENED_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="screened")})
+SELECT geocoder, loc_class, count(*) FILTER (WHERE n_points = 1) AS single,
+       count(*) FILTER (WHERE n_points > 1) AS multiple,
+       count(*) FILTER (WHERE n_points = 0) AS none,
+       min(mean_error_m) AS min_error_m, avg(mean_error_m) AS mean_error_m,
+       quantile_cont(mean_error_m, 0.5) AS median_error_m, max(mean_error_m) AS max_error_m
+FROM p GROUP BY geocoder, loc_class
+"""
+
+MULTIPLICITY_ERROR_FROM_SCREENED_SQL = """
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY id) AS k FROM screened
+           WHERE geocoder = 'nominatim' AND gc_diff_m IS NOT NULL)
+SELECT CASE WHEN k = 1 THEN 'Single' ELSE 'Multiple' END AS multiplicity, count(*) AS n_rows,
+       min(gc_diff_m) AS min_error_m, avg(gc_diff_m) AS mean_error_m,
+       quantile_cont(gc_diff_m, 0.5) AS median_error_m, max(gc_diff_m) AS max_error_m
+FROM r GROUP BY 1
+"""
+
+TRACT_HOTSPOTS_FROM_COMPARISON_SQL = """
+SELECT tract_geoid_true, geocoder, count(DISTINCT id) AS n_locations,
+       count(gc_tract_correct) AS n_verdicts,
+       count(*) FILTER (WHERE NOT gc_tract_correct) AS n_wrong,
+       100.0 * count(*) FILTER (WHERE NOT gc_tract_correct) / nullif(count(gc_tract_correct), 0)
+         AS pct_wrong,
+       quantile_cont(gc_diff_m, 0.5) AS median_error_m
+FROM comparison WHERE input_qc_fail = false AND tract_geoid_true IS NOT NULL
+GROUP BY tract_geoid_true, geocoder HAVING count(DISTINCT id) >= 10
+"""

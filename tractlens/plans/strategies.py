@@ -354,3 +354,24 @@ def candidate_consensus_clusters(spark: SparkSession, data_dir: str,
     return located.join(truth, "id", "left").select(
         "id", "cluster_no", "n_pts", "n_geocoders", "lat", "lon", "tract_geoid",
         "tract_geoid_true")
+
+
+# Reference SQL (DuckDB) stated over the comparison table (view
+# ``comparison``): the best-tier table's per-tier measures.
+TIER_PERFORMANCE_FROM_COMPARISON_SQL = """
+WITH s AS (
+  SELECT *, CASE
+      WHEN gc_tract_correct IS NULL THEN 999
+      WHEN geocoder = 'postgis' AND postgis_rating = 0 THEN 1
+      WHEN geocoder = 'degauss' AND degauss_precision = 'range' THEN 2
+      WHEN geocoder = 'postgis' AND postgis_rating <= 20 THEN 3
+      WHEN geocoder = 'nominatim' THEN 4
+      WHEN geocoder = 'degauss' AND degauss_precision = 'street' THEN 5
+      ELSE 999 END AS tier
+  FROM comparison WHERE input_qc_fail = false AND result_count = 1
+), b AS (SELECT *, min(tier) OVER (PARTITION BY id) AS best FROM s)
+SELECT tier, count(*) AS n, quantile_cont(gc_diff_m, 0.5) AS median_error_m,
+       100.0 * count(*) FILTER (WHERE gc_tract_correct AND tier <> 999) / count(*)
+         AS pct_concordant
+FROM b WHERE tier = best GROUP BY tier
+"""
