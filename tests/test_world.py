@@ -303,3 +303,22 @@ def test_consensus_clusters_match_union_find(spark, sf001):
         for no, comp in enumerate(ordered, start=1):
             expected[(i, no)] = (len(comp), len({p["geocoder"] for p in comp}))
     assert {(r["id"], r["cluster_no"]): (r["n_pts"], r["n_geocoders"]) for r in got} == expected
+
+
+def test_rebuild_resumes_after_a_stop(spark, world):
+    from tractlens.plans import rebuild
+    from tractlens.sources.stages import stage_done, write_stage
+    from tractlens.plans.workspace import Workspace as W
+    run_id = "resume-check"
+    # A stop after the first stage: only the class table was committed.
+    write_stage(W(spark, world).classes, "loc_class", run_id)
+    assert stage_done(spark, "loc_class", run_id)
+    assert not stage_done(spark, "comparison", run_id)
+    counts = {r["table_name"]: r["row_count"]
+              for r in rebuild.rebuild_analytic_datasets(spark, world, run_id=run_id).collect()}
+    assert counts["loc_class"] == len(LOCATIONS)
+    assert counts["comparison"] == 33
+    assert all(stage_done(spark, t, run_id) for t in rebuild.STAGE_TABLES)
+    again = {r["table_name"]: r["row_count"]
+             for r in rebuild.rebuild_analytic_datasets(spark, world, run_id=run_id).collect()}
+    assert again == counts
