@@ -309,7 +309,8 @@ def test_rebuild_resumes_after_a_stop(spark, world):
     from tractlens.plans import rebuild
     from tractlens.sources.stages import stage_done, write_stage
     from tractlens.plans.workspace import Workspace as W
-    run_id = "resume-check"
+    import uuid
+    run_id = f"resume-check-{uuid.uuid4().hex[:8]}"
     # A stop after the first stage: only the class table was committed.
     write_stage(W(spark, world).classes, "loc_class", run_id)
     assert stage_done(spark, "loc_class", run_id)
