@@ -260,71 +260,83 @@ def all_picks(ws: Workspace, screened: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def outcomes(ws: Workspace, screened: DataFrame) -> DataFrame:
+def outcomes(ws: Workspace, screened: DataFrame, n_ids: int | None = None) -> DataFrame:
     """Identified / misclassified / unverifiable / missing counts per strategy.
 
     Picks are reduced per (strategy, id) to three flags; ids without a pick
-    are the missing ones, so no join against the id list is needed.
+    are the missing ones, so no join against the id list is needed.  The
+    result also carries ``tier1`` (picks at tier 1) for the cost model.
     """
-    n_ids = screened.select("id").distinct().agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    if n_ids is None:
+        n_ids = screened.select("id").distinct().count()
     picks = all_picks(ws, screened)
     has_tract = F.col("tract_geoid").isNotNull()
     truth = F.col("tract_geoid_true")
     per_id = picks.groupBy("strategy", "id").agg(
         F.bool_or(F.coalesce(F.col("tract_geoid") == truth, F.lit(False))).alias("hit"),
         F.bool_or(has_tract & truth.isNotNull() & (F.col("tract_geoid") != truth)).alias("miss"),
-        F.bool_or(has_tract & truth.isNull()).alias("unver"))
+        F.bool_or(has_tract & truth.isNull()).alias("unver"),
+        F.bool_or(F.coalesce(F.col("tier") == 1, F.lit(False))).alias("tier1"))
     counts = per_id.groupBy("strategy").agg(
         F.count_if(F.col("hit")).alias("identified"),
         F.count_if(~F.col("hit") & F.col("miss")).alias("misclassified"),
-        F.count_if(~F.col("hit") & ~F.col("miss") & F.col("unver")).alias("unverifiable"))
+        F.count_if(~F.col("hit") & ~F.col("miss") & F.col("unver")).alias("unverifiable"),
+        F.count_if(F.col("tier1")).alias("tier1"))
     names = ws.spark.createDataFrame([(s,) for s in STRATEGIES], "strategy string")
     out = names.join(counts, "strategy", "left").withColumns({
         c: F.coalesce(F.col(c), F.lit(0)).cast("long")
-        for c in ("identified", "misclassified", "unverifiable")})
+        for c in ("identified", "misclassified", "unverifiable", "tier1")})
     out = out.withColumn("n_locations", F.lit(n_ids).cast("long")).withColumn(
         "missing", F.col("n_locations") - F.col("identified") - F.col("misclassified")
         - F.col("unverifiable"))
     return out.select(
         "strategy", "n_locations", "identified", "misclassified", "unverifiable", "missing",
         *[pct(F.col(c), F.col("n_locations")).alias(f"pct_{c}")
-          for c in ("identified", "misclassified", "unverifiable", "missing")])
+          for c in ("identified", "misclassified", "unverifiable", "missing")], "tier1")
 
 
-def strategy_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each strategy, the share of locations in each outcome bucket."""
-    ws = Workspace(spark, data_dir)
-    return outcomes(ws, ws.comparison(screened=True))
-
-
-def costs(ws: Workspace, screened: DataFrame) -> DataFrame:
-    """Geocoder calls per 100 locations for each strategy.
+def calls_per_100(strategy=None, tier1=None, n_locations=None) -> F.Column:
+    """Geocoder calls per 100 locations.
 
     A2 charges one call when the pick is tier 1 and two otherwise, an id
     without a pick two; B and B2 always call three geocoders, C1 and C2 one;
-    A has no cost model.
+    A has no cost model (NULL).  Defaults are the columns of ``outcomes``.
     """
-    n_ids = screened.select("id").distinct().agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    tier1 = (best_available(screened, "A2").where(F.col("tier") == 1)
-             .agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    a2 = 100.0 * (2.0 * n_ids - tier1) / n_ids if n_ids else None
-    rows = [("A", None), ("A2", a2), ("B", 300.0), ("B2", 300.0), ("C1", 100.0), ("C2", 100.0)]
-    return ws.spark.createDataFrame(rows, "strategy string, calls_per_100 double")
+    strategy = F.col("strategy") if strategy is None else strategy
+    tier1 = F.col("tier1") if tier1 is None else tier1
+    n_locations = F.col("n_locations") if n_locations is None else n_locations
+    a2 = F.try_divide(F.lit(100.0) * (F.lit(2.0) * n_locations - tier1), n_locations.cast("double"))
+    return (F.when(strategy == "A2", a2)
+            .when(strategy.isin("B", "B2"), F.lit(300.0))
+            .when(strategy.isin("C1", "C2"), F.lit(100.0))
+            .otherwise(F.lit(None).cast("double")))
+
+
+def strategy_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each strategy, the share of locations in each outcome bucket."""
+    ws = Workspace(spark, data_dir)
+    return outcomes(ws, ws.comparison(screened=True)).drop("tier1")
 
 
 def strategy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoder calls each strategy spends per 100 locations."""
     ws = Workspace(spark, data_dir)
-    return costs(ws, ws.comparison(screened=True))
+    screened = ws.comparison(screened=True)
+    n_ids = screened.select("id").distinct().count()
+    tier1 = best_available(screened, "A2").where(F.col("tier") == 1).count()
+    names = spark.createDataFrame([(s,) for s in STRATEGIES], "strategy string")
+    return names.select("strategy", calls_per_100(
+        F.col("strategy"), F.lit(tier1), F.lit(n_ids)).alias("calls_per_100"))
 
 
 def compare_strategies(spark: SparkSession, data_dir: str, write: bool = True,
                        run_id: str | None = None) -> DataFrame:
-    """Cost and outcome of all six strategies from one checkpointed comparison."""
+    """Cost and outcome of all six strategies from one materialized comparison."""
     ws = Workspace(spark, data_dir)
     screened = ws.comparison(screened=True)
-    out = costs(ws, screened).join(outcomes(ws, screened), "strategy").select(
-        "strategy", "calls_per_100", "n_locations", "pct_identified", "pct_misclassified",
-        "pct_unverifiable", "pct_missing")
+    out = outcomes(ws, screened).select(
+        "strategy", calls_per_100().alias("calls_per_100"), "n_locations", "pct_identified",
+        "pct_misclassified", "pct_unverifiable", "pct_missing")
     if write:
         run_id = run_id or new_run_id()
         write_stage(out, "strategy_comparison", run_id)
