@@ -30,6 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.sources.stages import broadcast_if_small, reuse
+
 ACCURACY = 10_000
 
 
@@ -63,14 +65,19 @@ def grouped_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[
                     F.col(value).cast("double").alias("__v")))
     lows = [max(0.0, p - e) for p in probs]
     highs = [min(1.0, p + e) for p in probs]
-    stats = data.groupBy(*dk).agg(
+    # One row per group, materialized once: it is read by the size check,
+    # the bracket join and the final assembly, and must not cost a second
+    # pass over the rows.
+    stats = reuse(data.groupBy(*dk).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", F.array(*[F.lit(x) for x in lows + highs]), accuracy)
-        .alias("__ap"))
+        .alias("__ap")))
     gk = sk + ["__i"]
-    # One row per group: the row side joins it once (no copy per probability).
+    # One row per group: the row side joins it once (no copy per probability),
+    # by broadcast when a count proves the group table small, so even a group
+    # holding a third of the rows is never shuffled for this join.
     per_group = stats.select(*[F.col(d).alias(s) for d, s in zip(dk, sk)], "__n", "__ap")
-    tagged = data.join(per_group, _match(dk, sk), "inner")
+    tagged = data.join(broadcast_if_small(per_group), _match(dk, sk), "inner")
     lo = [F.col("__ap")[i] for i in range(m)]
     below = tagged.groupBy(*sk).agg(
         *[F.count_if(F.col("__v") < lo[i]).alias(f"__below{i}") for i in range(m)])
