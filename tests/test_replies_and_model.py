@@ -79,3 +79,19 @@ def test_held_out_split_is_by_id(spark, sf001):
     share = rows.select("id", model.is_test().alias("t")).distinct() \
         .agg(F.avg(F.col("t").cast("double"))).first()[0]
     assert 0.15 < share < 0.25
+
+
+def test_retry_gain_by_class_adds_up(spark, sf001):
+    from tractlens.plans import candidates
+    out = retry.retry_gain_by_class(spark, sf001).collect()
+    missed = candidates.missed_locations(spark, sf001).groupBy("geocoder").count().collect()
+    per_geocoder = {r["geocoder"]: r["count"] for r in missed}
+    for g, n in per_geocoder.items():
+        assert sum(r["n_missed"] for r in out if r["geocoder"] == g) == n
+    ingested = retry.ingest_geocoder_responses(spark, sf001, write=False) \
+        .select("geocoder", "location_id").distinct()
+    miss_keys = candidates.missed_locations(spark, sf001).select(
+        "geocoder", F.col("location_id").cast("string").alias("location_id"))
+    expected = miss_keys.join(ingested, ["geocoder", "location_id"]).count()
+    assert sum(r["n_recovered"] for r in out) == expected
+    assert all(0 <= r["n_recovered"] <= r["n_missed"] for r in out)
