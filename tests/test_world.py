@@ -323,3 +323,17 @@ def test_rebuild_resumes_after_a_stop(spark, world):
     again = {r["table_name"]: r["row_count"]
              for r in rebuild.rebuild_analytic_datasets(spark, world, run_id=run_id).collect()}
     assert again == counts
+
+
+def test_results_ignore_partitioning(spark, world):
+    from tractlens.plans.workspace import Workspace as W
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("2", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            cmp = W(spark, world).comparison(materialize=False)
+            results.append(sorted(map(tuple, cmp.collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
