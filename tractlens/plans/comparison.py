@@ -24,11 +24,14 @@ def build_comparison(spark: SparkSession, data_dir: str, write: bool = True,
 
     Candidate keys repeated with different content are quarantined before
     the tract join (see ``duplicate_candidate_keys``).  With ``write`` the
-    table is written as a stage table and read back.
+    quarantined keys and the table are written as stage tables, and the
+    table is read back.
     """
-    out = Workspace(spark, data_dir).comparison()
+    ws = Workspace(spark, data_dir)
+    out = ws.comparison()
     if write:
         run_id = run_id or new_run_id()
+        write_stage(ws.quarantined_candidates(), "candidate_key_quarantine", run_id)
         write_stage(out, "comparison", run_id)
         return read_stage(spark, "comparison", run_id)
     return out
