@@ -85,11 +85,11 @@ def test_confidence_bands_have_no_stray_spaces(spark):
 
 
 def test_address_key_ignores_case_and_spacing_only(spark):
-    from tractlens.plans.reports import shared_address_key
+    from tractlens.functions.labels import address_key
     # Made-up addresses for the test.
     df = spark.createDataFrame([("  12  Calle  Señorial,\tPonce ",), ("12 CALLE SEñORIAL, PONCE",)],
                                "location_source_value string")
-    out = [r[0] for r in df.select(shared_address_key()).collect()]
+    out = [r[0] for r in df.select(address_key()).collect()]
     assert out == ["12 CALLE SEñORIAL, PONCE", "12 CALLE SEñORIAL, PONCE"]
 
 

@@ -52,9 +52,17 @@ def report_region(tract_geoid="tract_geoid") -> Column:
             .otherwise(F.lit("Continental US")))
 
 
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
 def address_key(text="location_source_value") -> Column:
-    """Upper-cased address with white-space runs collapsed and ends trimmed."""
-    return F.trim(F.regexp_replace(F.upper(_col(text)), r"\s+", " "))
+    """Address key: ASCII letters upper-cased, white-space runs collapsed, ends trimmed.
+
+    Letters outside ASCII are kept as they are, so only case and spacing
+    differences collapse.
+    """
+    upper = F.translate(_col(text), ASCII_LOWER, ASCII_LOWER.upper())
+    return F.trim(F.regexp_replace(upper, r"\s+", " "))
 
 
 # Tier rule sets.  Lower tiers are trusted more; the first matching rule wins.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractlens.functions.labels import report_region
+from tractlens.functions.labels import address_key, report_region
 from tractlens.operators.quantiles import aggregate_with_quantiles
 from tractlens.operators.stats import approx_quantiles, pct, strict
 from tractlens.plans.comparison import confidence_bands, per_location
@@ -335,17 +335,6 @@ def provider_tract_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("pct_agree", pct(F.col("n_agree"), F.col("n_locations")))
 
 
-def ascii_upper(c) -> F.Column:
-    lower = "abcdefghijklmnopqrstuvwxyz"
-    return F.translate(c, lower, lower.upper())
-
-
-def shared_address_key(text="location_source_value"):
-    """Address key: ASCII letters upper-cased, white space collapsed, trimmed."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.trim(F.regexp_replace(ascii_upper(col), r"\s+", " "))
-
-
 def shared_address_profile(spark: SparkSession, data_dir: str,
                            min_locations: int = 20) -> DataFrame:
     """Addresses shared by many locations (shelters) and how they geocode.
@@ -355,7 +344,7 @@ def shared_address_profile(spark: SparkSession, data_dir: str,
     """
     ws = Workspace(spark, data_dir)
     locs = ws.locs.select(F.col("location_id").cast("string").alias("id"),
-                          shared_address_key("location_source_value").alias("address_key"),
+                          address_key("location_source_value").alias("address_key"),
                           "latitude", "longitude")
     point = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
                    F.struct("latitude", "longitude"))
@@ -383,7 +372,7 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str,
     locs = Workspace(spark, data_dir).locs
     return locs.groupBy("state_abbr").agg(
         F.count(F.lit(1)).alias("n_locations"),
-        F.approx_count_distinct(shared_address_key("location_source_value"), rsd)
+        F.approx_count_distinct(address_key("location_source_value"), rsd)
         .alias("approx_distinct"))
 
 

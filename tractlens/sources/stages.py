@@ -142,10 +142,6 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def with_run_id(df: DataFrame, run_id: str) -> DataFrame:
-    return df.withColumn("run_id", F.lit(run_id))
-
-
 BROADCAST_MAX_ROWS = 2_000_000
 
 
