@@ -170,9 +170,9 @@ class PolygonIndex:
     def __init__(self, layer: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
                  max_level: int = MAX_LEVEL,
                  broadcast_max_vertices: int = BROADCAST_MAX_VERTICES,
-                 persist: bool = False):
+                 persist: bool = False, cells_per_axis: int = CELLS_PER_AXIS):
         self.base_cell_deg = base_cell_deg
-        self.cells = grid_index(layer_parts(layer), base_cell_deg, max_level)
+        self.cells = grid_index(layer_parts(layer), base_cell_deg, max_level, cells_per_axis)
         if persist:
             self.cells = self.cells.persist(StorageLevel.MEMORY_AND_DISK)
         # One small action over the fixed-size layer: which levels exist and
