@@ -9,6 +9,7 @@ platform and only ``configure`` is applied.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,13 +29,29 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and every executor can read and write.
+
+    This is ``spark.checkpoint.dir``.  A purely local session that names none
+    gets a fresh temporary folder; any other session must name one, because
+    executors on other machines do not see the driver's own disk.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   scratch_dir: str | None = None) -> SparkSession:
-    """A local session with the UI off and a checkpoint folder.
+    """A local session with the UI off.
 
-    The checkpoint folder is only set when the caller does not provide a
-    session that already names one (``spark.checkpoint.dir``); for local runs
-    a fresh folder under ``scratch_dir`` (or a new temporary folder) is used.
+    ``scratch_dir`` becomes its checkpoint folder; without it the session
+    keeps the one its defaults name, or ``shared_folder`` makes one.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -45,12 +62,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", os.environ.get("TRACTLENS_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if scratch_dir:
+        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch_dir, "checkpoints"))
     for key, value in SQL_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        base = scratch_dir or tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", os.path.join(base, "checkpoints"))
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+    shared_folder(spark)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
