@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Text bytes that a task works on at once; one longer text is a batch alone.
 BATCH_BYTES = 16 << 20
 
+LAST_ID = 2**63 - 1
+
+
+def document_id() -> Column:
+    """``doc_id``; documents without one count as one that comes last."""
+    return F.coalesce("doc_id", F.lit(LAST_ID))
+
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: str,
               limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

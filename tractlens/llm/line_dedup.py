@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.llm.batches import in_slices, map_batches, utf8
+from tractlens.llm.batches import document_id, in_slices, map_batches, utf8
 from tractlens.llm.cuckoo import CuckooFilter
 from tractlens.llm.skew import join_skewed
 from tractlens.session import shared_folder
@@ -26,7 +26,6 @@ MIN_CHARS = 10
 SHARDS = 64
 #: Tasks that share the lines of one shard.
 SPREAD = 8
-LAST_ID = 2**63 - 1
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -69,11 +68,6 @@ def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return docs.select(document_id().alias("doc"), "text").mapInArrow(run, "key binary, doc long")
 
 
-def document_id() -> Column:
-    """Documents without an id count as one that comes last."""
-    return F.coalesce("doc_id", F.lit(LAST_ID))
-
-
 def shared_lines(references: DataFrame) -> DataFrame:
     """``key, n_docs, first_doc`` of lines that two or more documents hold."""
     return (
