@@ -8,18 +8,20 @@ are candidates (PartEnum signatures).  The number of parts depends on the size
 of the sets, which are therefore joined in bands of similar size.
 
 Candidates are compared exactly, but not all pairs of them.  Equal sets count
-once.  The others are first compared with one document of each group that
-shares a signature; only members that this does not connect are compared with
+once.  The others are first compared with the most central document of each
+group that shares a signature; only members that this does not connect are compared with
 the rest.  Large groups of near copies thus take as many comparisons as they
 have members.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm.batches import LAST_ID, document_id, in_slices, utf8
@@ -29,7 +31,7 @@ from tractlens.session import shared_folder
 from tractlens.sources.stages import broadcast_if_small
 
 THIRDS = 3
-PROFILE = 256
+SKETCH = 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,23 +105,31 @@ class Signatures:
         return mix(without + mix(place + np.uint64(band << 40)))[left >= least]
 
 
-def profile(elements: np.ndarray) -> bytes:
-    """How many elements fall into each of 256 parts, up to 255."""
-    return np.minimum(np.bincount(elements >> np.uint64(56), minlength=PROFILE), 255).astype(np.uint8).tobytes()
+def sketch(elements: np.ndarray) -> list[int]:
+    """Whether the number of elements in each of 1024 parts is odd, as bits."""
+    odd = np.bincount((elements >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False for sets that differ too much; every odd bit stands for a difference."""
+    bits = [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)]
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (100 + percent) * reduce(Column.__add__, bits) <= (100 - percent) * total
 
 
 def describe_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, n_shingles, set_key, profile``; the key is equal for equal sets."""
+    """``doc, n_shingles, set_key, sketch``; the key is equal for equal sets."""
     def run(batches):
         for batch in in_slices(batches, "text"):
             sets = [shingles(text, length) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([profile(s) for s in sets], pa.binary()),
-            ], ["doc", "n_shingles", "set_key", "profile"])
+                pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
+            ], ["doc", "n_shingles", "set_key", "sketch"])
 
-    return docs.mapInArrow(run, "doc long, n_shingles long, set_key binary, profile binary")
+    return docs.mapInArrow(run, "doc long, n_shingles long, set_key binary, sketch array<long>")
 
 
 def signature_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -143,7 +153,7 @@ def signature_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def candidate_groups(signatures: DataFrame, copies: DataFrame) -> DataFrame:
-    """``members, doc``: the different groups of sets that share a signature.
+    """``members, n, doc``: the different groups of ``n`` sets that share a signature.
 
     ``copies(a, b)`` names the first document ``b`` with the same set as ``a``.
     """
@@ -156,25 +166,12 @@ def candidate_groups(signatures: DataFrame, copies: DataFrame) -> DataFrame:
     )
     return (
         shared.withColumns({"n": F.count("*").over(same), "x": F.bit_xor(F.xxhash64("doc")).over(same)})
-        .where("n > 1").select(F.xxhash64("n", "x").alias("members"), "doc").distinct()
+        .where("n > 1").select(F.xxhash64("n", "x").alias("members"), "n", "doc").distinct()
     )
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The rows of ``pairs(a, b)`` whose shingle sets are similar enough.
-
-    Profiles are compared first: two sets differ in at least as many elements
-    as their profiles do.  Only documents that remain are read again.
-    """
-    def close(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
-                    .reshape(-1, PROFILE).astype(np.int16) for c in ("profile_a", "profile_b"))
-            differ = np.abs(a - b).sum(1, dtype=np.int64)
-            total = batch.column("total").to_numpy()  # union = (total + difference) / 2
-            keep = pa.array(200 * differ <= (100 - percent) * (total + differ))
-            yield batch.select(["a", "b"]).filter(keep)
-
+def similar_pairs(near: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The rows of ``near(a, b)`` whose shingle sets are similar enough."""
     def exact(batches):
         for batch in in_slices(batches, "text_a"):
             keep = []
@@ -187,35 +184,51 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: in
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*[F.col(c).alias(end if c == "doc" else f"{c}_{end}") for c in table.columns])
 
-    sizes = sets.select("doc", "n_shingles", "profile")
-    near = (
-        pairs.join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
-        .select("a", "b", "profile_a", "profile_b", F.expr("n_shingles_a + n_shingles_b").alias("total"))
-        .mapInArrow(close, "a long, b long").distinct().checkpoint()
-    )
+    near = near.checkpoint()
     needed = near.select(F.col("a").alias("doc")).union(near.select("b")).distinct()
     texts = docs.join(broadcast_if_small(needed), "doc", "left_semi").checkpoint()
     return (near.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(exact, "a long, b long").distinct())
 
 
-def left_over_pairs(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs within a group that are not connected yet.
+def centre_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pair every member of a group with the group's central document.
+
+    That is the one with the most neighbours over all groups: an original has
+    every signature of its copies, a copy lacks those that its changes touch.
+    """
+    weights = groups.groupBy("doc").agg(F.sum("n").alias("weight"))
+    group = Window.partitionBy("members")
+    pairs = (
+        groups.join(weights, "doc")
+        .withColumn("centre", F.max(F.struct("weight", (-F.col("doc")).alias("doc"))).over(group))
+        .select(F.col("doc"), (-F.col("centre.doc")).alias("centre")).where("doc <> centre")
+        .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
+    )
+    return (
+        pairs.join(sets.alias("x"), F.expr("a = x.doc"))
+        .join(sets.alias("y"), (F.col("b") == F.col("y.doc")) & may_be_similar("x", "y", percent))
+        .select("a", "b").distinct()
+    )
+
+
+def left_over_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs within a group that are not connected yet and may be similar.
 
     Members of the component that most of a group belongs to are not paired
     with each other.
     """
-    placed = (groups.join(components.withColumnRenamed("id", "doc"), "doc", "left")
+    placed = (groups.select("members", "doc").join(components.withColumnRenamed("id", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     parts = placed.groupBy("members", "component").count()
     main = (parts.groupBy("members")
             .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
             .where("parts > 1").select("members", F.col("most.component").alias("main")))
-    open_groups = placed.join(main, "members")
+    open_groups = placed.join(main, "members").join(sets, "doc")
     rest = open_groups.where("component <> main")
+    apart = F.expr("x.members = y.members and x.component <> y.component")
     return (
-        rest.alias("x").join(open_groups.alias("y"), F.expr(
-            "x.members = y.members and x.component <> y.component"))
+        rest.alias("x").join(open_groups.alias("y"), apart & may_be_similar("x", "y", percent))
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     )
 
@@ -238,11 +251,12 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     copies = (join_skewed(sets.select("set_key", F.col("doc").alias("a")), firsts, "set_key", "n")
               .where("a <> b").groupBy("a").agg(F.min("b").alias("b")).checkpoint())
     groups = candidate_groups(signature_rows(docs, length, percent), copies).checkpoint()
-    hubs = (groups.withColumn("a", F.min("doc").over(Window.partitionBy("members")))
-            .where("a <> doc").select("a", F.col("doc").alias("b")).distinct().checkpoint())
-    links = similar_pairs(hubs, sets, docs, length, percent).checkpoint()
-    rest = left_over_pairs(groups, connected_components(links)).join(hubs, ["a", "b"], "left_anti")
-    links = links.union(similar_pairs(rest, sets, docs, length, percent)).union(copies)
+    sketches = sets.select("doc", "n_shingles", "sketch")
+    first = centre_pairs(groups, sketches, percent).checkpoint()
+    links = similar_pairs(first, docs, length, percent).checkpoint()
+    rest = left_over_pairs(groups, connected_components(links), sketches, percent)
+    rest = rest.join(first, ["a", "b"], "left_anti")
+    links = links.union(similar_pairs(rest, docs, length, percent)).union(copies)
     found = connected_components(links).withColumnRenamed("id", "doc")
     named = sets.select("doc", "n_shingles").join(found, "doc", "left")
     missing = F.lit(LAST_ID)
