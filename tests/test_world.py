@@ -307,19 +307,20 @@ def test_consensus_clusters_match_union_find(spark, sf001):
 
 def test_rebuild_resumes_after_a_stop(spark, world):
     from tractlens.plans import rebuild
-    from tractlens.sources.stages import stage_done, write_stage
+    from tractlens.sources.stages import run_for, stage_done, write_stage
     from tractlens.plans.workspace import Workspace as W
     import uuid
     run_id = f"resume-check-{uuid.uuid4().hex[:8]}"
+    stored = run_for(world, run_id)
     # A stop after the first stage: only the class table was committed.
-    write_stage(W(spark, world).classes, "loc_class", run_id)
-    assert stage_done(spark, "loc_class", run_id)
-    assert not stage_done(spark, "comparison", run_id)
+    write_stage(W(spark, world).classes, "loc_class", stored)
+    assert stage_done(spark, "loc_class", stored)
+    assert not stage_done(spark, "comparison", stored)
     counts = {r["table_name"]: r["row_count"]
               for r in rebuild.rebuild_analytic_datasets(spark, world, run_id=run_id).collect()}
     assert counts["loc_class"] == len(LOCATIONS)
     assert counts["comparison"] == 33
-    assert all(stage_done(spark, t, run_id) for t in rebuild.STAGE_TABLES)
+    assert all(stage_done(spark, t, stored) for t in rebuild.STAGE_TABLES)
     again = {r["table_name"]: r["row_count"]
              for r in rebuild.rebuild_analytic_datasets(spark, world, run_id=run_id).collect()}
     assert again == counts

@@ -18,9 +18,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def parse_coordinate(c) -> Column:
-    """Number or decimal text to double; blank, unreadable or non-finite is NULL."""
-    value = F.trim(_col(c).cast("string")).try_cast("double")
+    """Number or decimal text to double; blank, unreadable or non-finite is NULL.
+
+    Type suffixes and hexadecimal numbers are no decimal text.
+    """
+    text = F.trim(_col(c).cast("string"))
+    value = F.when(F.rlike(text, F.lit(DECIMAL)), text.try_cast("double"))
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), None).otherwise(value)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.geo import parse_coordinate
 from tractlens.sources.layers import LAYERS
 from tractlens.sources.responses import parsed_body
-from tractlens.sources.stages import new_run_id, write_stage
+from tractlens.sources.stages import run_for, write_stage
 from tractlens.sources.tables import CANDIDATE_TABLES, read_table
 
 POINT_COLUMNS = {"postgis_gc": ("long", "lat"), "degauss_gc": ("lon", "lat"),
@@ -90,7 +90,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          + _counts(replies, {"bad_json": bad_json})))
 
     ruca = read_table(spark, data_dir, "ruca_codes")
-    bad_key = ~F.coalesce(F.col("geoid10").rlike(r"^[0-9]{11}$"), F.lit(False))
+    bad_key = ~F.coalesce(F.col("geoid10").rlike(r"\A[0-9]{11}\z"), F.lit(False))
     parts.append(_report("ruca_codes", _n(ruca), _counts(ruca, {"bad_key": bad_key})))
 
     for table, _key in LAYERS.values():
@@ -105,7 +105,7 @@ def validate_inputs(spark: SparkSession, data_dir: str, write: bool = True,
     """Row counts breaking each input check; written first when ``write``."""
     report = validation_report(spark, data_dir)
     if write:
-        write_stage(report, "validation_report", run_id or new_run_id())
+        write_stage(report, "validation_report", run_for(data_dir, run_id))
     return report
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.labels import confidence_band as band_expr
 from tractlens.functions.labels import multiplicity
 from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import new_run_id, read_stage, write_stage
+from tractlens.sources.stages import read_stage, run_for, write_stage
 
 
 def build_comparison(spark: SparkSession, data_dir: str, write: bool = True,
@@ -30,7 +30,7 @@ def build_comparison(spark: SparkSession, data_dir: str, write: bool = True,
     ws = Workspace(spark, data_dir)
     out = ws.comparison()
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(ws.quarantined_candidates(), "candidate_key_quarantine", run_id)
         write_stage(out, "comparison", run_id)
         return read_stage(spark, "comparison", run_id)
@@ -47,7 +47,7 @@ def build_screened_comparison(spark: SparkSession, data_dir: str, write: bool =
     """
     out = Workspace(spark, data_dir).comparison(screened=True)
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(out, "screened_comparison", run_id)
         return read_stage(spark, "screened_comparison", run_id)
     return out

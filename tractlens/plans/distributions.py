@@ -19,9 +19,6 @@ from tractlens.plans.workspace import Workspace
 from tractlens.sources.stages import broadcast_if_small
 
 DENSITY_POINTS = 512
-# Gaussian terms beyond this many bandwidths are below 1e-21 of the peak and
-# are not added.
-DENSITY_REACH = 10.0
 
 
 def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
@@ -78,10 +75,8 @@ def kernel_density(values: DataFrame, value: str, n_points: int = DENSITY_POINTS
 
     h = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to sd and then 1;
     the grid runs from min - 3h to max + 3h.  Values are first counted per
-    distinct value; each distinct value then adds its weighted kernel to the
-    grid points within ``DENSITY_REACH`` bandwidths (an ``explode`` over an
-    index range, never a cross join), and a grouped sum per grid point
-    finishes the estimate.
+    distinct value; each distinct value then adds its weighted kernel to all
+    grid points, and a grouped sum per grid point finishes the estimate.
     """
     spark = values.sparkSession
     v = F.col(value)
@@ -106,10 +101,7 @@ def kernel_density(values: DataFrame, value: str, n_points: int = DENSITY_POINTS
     step = (x1 - x0) / (n_points - 1)
     weights = values.where(v.isNotNull()).groupBy(v.alias("__v")).agg(
         F.count(F.lit(1)).alias("__w"))
-    first = F.greatest(F.ceil((F.col("__v") - DENSITY_REACH * h - x0) / step), F.lit(0))
-    last = F.least(F.floor((F.col("__v") + DENSITY_REACH * h - x0) / step), F.lit(n_points - 1))
-    spread_rows = (weights.where(first <= last)
-                   .withColumn("__k", F.explode(F.sequence(first, last)))
+    spread_rows = (weights.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
                    .withColumn("__x", F.lit(x0) + F.col("__k") * F.lit(step)))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     kernel = F.col("__w") * F.exp(-F.pow((F.col("__x") - F.col("__v")) / F.lit(h), 2) / 2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.labels import location_class as class_expr
 from tractlens.functions.labels import report_region, territory_flag as territory_expr
 from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import new_run_id, read_stage, write_stage
+from tractlens.sources.stages import read_stage, run_for, write_stage
 from tractlens.sources.tables import read_table
 
 
@@ -27,7 +27,7 @@ def prepare_locations(spark: SparkSession, data_dir: str, write: bool = True,
     """
     prepared = Workspace(spark, data_dir).prepared
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(unlocatable_locations(spark, data_dir), "unlocatable_locations", run_id)
         write_stage(prepared, "prepared_locations", run_id)
         return read_stage(spark, "prepared_locations", run_id)
@@ -83,7 +83,7 @@ def classify_locations(spark: SparkSession, data_dir: str, write: bool = True,
     """
     classes = Workspace(spark, data_dir).classes
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(classes, "loc_class", run_id)
         return read_stage(spark, "loc_class", run_id)
     return classes

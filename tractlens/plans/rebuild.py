@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tractlens.plans.candidates import census_tracts_from
 from tractlens.plans.strategies import best_centroid_from, best_tier_from
-from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import new_run_id, read_stage, stage_done, write_stage
+from tractlens.plans.workspace import COMPARED_TABLES, Workspace
+from tractlens.sources.stages import read_stage, run_for, stage_done, write_stage
 
 STAGE_TABLES = ["loc_class", "reference_census", "candidate_census", "comparison",
                 "best_tier", "best_centroid"]
@@ -25,9 +25,19 @@ STAGE_TABLES = ["loc_class", "reference_census", "candidate_census", "comparison
 
 def rebuild(spark: SparkSession, data_dir: str, run_id: str | None = None,
             root: str | None = None) -> tuple[str, dict[str, DataFrame]]:
-    """Write all stage tables for ``run_id``; return the id and the tables read back."""
-    run_id = run_id or new_run_id()
+    """Write all stage tables for ``run_id``; return the id and the tables read back.
+
+    Without a run id the last unfinished run over the same input files goes
+    on, or a new one starts.
+    """
     ws = Workspace(spark, data_dir)
+    if run_id is None:
+        inputs, number = ws.inputs_version(*COMPARED_TABLES), 0
+        while stage_done(spark, STAGE_TABLES[-1], f"{inputs}-{number}", root):
+            number += 1
+        run_id = f"{inputs}-{number}"
+    else:
+        run_id = run_for(data_dir, run_id)
     tables: dict[str, DataFrame] = {}
 
     def stage(name: str, build) -> DataFrame:

@@ -341,6 +341,7 @@ def shared_address_profile(spark: SparkSession, data_dir: str,
 
     All groupings are hash aggregations with map-side combining, so one
     address held by a third of all locations does not land in one task.
+    Locations without an address share none and are left out.
     """
     ws = Workspace(spark, data_dir)
     locs = ws.locs.select(F.col("location_id").cast("string").alias("id"),
@@ -351,7 +352,7 @@ def shared_address_profile(spark: SparkSession, data_dir: str,
     per_key = locs.groupBy("address_key").agg(
         F.count(F.lit(1)).alias("n_locations"),
         F.count_distinct(point).alias("n_points"))
-    shared = per_key.where(F.col("n_locations") >= min_locations)
+    shared = per_key.where(F.col("address_key").isNotNull() & (F.col("n_locations") >= min_locations))
     cmp = ws.comparison().select("id", "geocoder", "gc_tract_correct", "tract_geoid_true")
     keyed = cmp.join(locs.select("id", "address_key"), "id")
     verdict = F.col("gc_tract_correct")

@@ -27,7 +27,7 @@ from tractlens.operators.groups import centroid_spread, consensus_clusters
 from tractlens.operators.quantiles import aggregate_with_quantiles
 from tractlens.operators.stats import pct
 from tractlens.plans.workspace import COMPARISON_COLUMNS, Workspace
-from tractlens.sources.stages import new_run_id, read_stage, write_stage
+from tractlens.sources.stages import read_stage, run_for, write_stage
 
 RULE_SETS = ("best", "A", "A2", "B")
 STRATEGIES = ("A", "A2", "B", "B2", "C1", "C2")
@@ -73,7 +73,7 @@ def build_best_tier(spark: SparkSession, data_dir: str, write: bool = True,
     """Per location, the singleton candidates of its best tier (ties kept)."""
     out = best_tier_from(Workspace(spark, data_dir).comparison())
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(out, "best_tier", run_id)
         return read_stage(spark, "best_tier", run_id)
     return out
@@ -98,7 +98,7 @@ def build_best_centroid(spark: SparkSession, data_dir: str, write: bool = True,
     ws = Workspace(spark, data_dir)
     out = best_centroid_from(ws, best_tier_from(ws.comparison()))
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(out, "best_centroid", run_id)
         return read_stage(spark, "best_centroid", run_id)
     return out
@@ -338,7 +338,7 @@ def compare_strategies(spark: SparkSession, data_dir: str, write: bool = True,
         "strategy", calls_per_100().alias("calls_per_100"), "n_locations", "pct_identified",
         "pct_misclassified", "pct_unverifiable", "pct_missing")
     if write:
-        run_id = run_id or new_run_id()
+        run_id = run_for(data_dir, run_id)
         write_stage(out, "strategy_comparison", run_id)
         return read_stage(spark, "strategy_comparison", run_id)
     return out

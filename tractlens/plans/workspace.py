@@ -28,10 +28,20 @@ from tractlens.functions.geo import great_circle_m, parse_coordinate
 from tractlens.functions.labels import location_class, territory_flag
 from tractlens.operators.spatial import PolygonIndex
 from tractlens.sources.crosswalk import clean_crosswalk, ruca_definitions
-from tractlens.sources.layers import read_layer, read_layers
-from tractlens.sources.stages import broadcast_if_small, reuse
+from tractlens.sources.layers import LAYERS, read_layer, read_layers
+from tractlens.sources.stages import (
+    broadcast_if_small,
+    committed_path,
+    files_version,
+    reuse,
+    stage_dir,
+    write_stage,
+)
 from tractlens.sources.tables import CANDIDATE_TABLES, GEOCODERS, read_table
 
+COMPARED_TABLES = ["reference_locs", *CANDIDATE_TABLES.values(), "tracts_2020", "tracts_2010",
+                   "state_bounds", "tribal_areas", "ruca_codes"]
+
 TRUE_POINT_LAYERS = ("tract2020", "tract2010", "state", "tribal")
 
 CANDIDATE_COLUMNS = ["geocoder", "location_id", "result_id", "rating", "score",
@@ -46,7 +56,6 @@ COMPARISON_COLUMNS = [
 
 
 _SHARED_INDEXES: dict[tuple, PolygonIndex] = {}
-_SHARED_COMPARISONS: dict[tuple, DataFrame] = {}
 
 
 def normalize_provider(df: DataFrame, geocoder: str) -> DataFrame:
@@ -100,7 +109,8 @@ class Workspace:
         """
         key = tuple(sorted(layers))
         if key not in self._indexes:
-            shared = (self.spark.sparkContext.applicationId, self.data_dir, key)
+            tables = [LAYERS[name][0] for name in key]
+            shared = (self.spark.sparkContext.applicationId, self.inputs_version(*tables), key)
             if shared not in _SHARED_INDEXES:
                 _SHARED_INDEXES[shared] = PolygonIndex(
                     read_layers(self.spark, self.data_dir, key), persist=True)
@@ -289,32 +299,25 @@ class Workspace:
         """The comparison table; ``screened`` drops QC failures and zip matches.
 
         Reports aggregate the comparison in several branches (counts, exact
-        quantiles, joins back), so by default it is materialized once per
-        workspace -- checkpointed to the session's checkpoint folder, which
-        also cuts the lineage of the spatial joins behind it.
+        quantiles, joins back), so by default it is written once as a stage
+        table, of which each report reads only the columns it needs.  Later
+        workspaces of the session share it while the input files are the same.
         """
         cache_name = ("_screened" if screened else "_comparison") + ("_m" if materialize else "")
         if not hasattr(self, cache_name):
             if materialize:
-                key = (self.spark.sparkContext.applicationId, self.data_dir, screened,
-                       self._input_fingerprint())
-                if key not in _SHARED_COMPARISONS:
-                    _SHARED_COMPARISONS[key] = reuse(self._build_comparison(screened))
-                setattr(self, cache_name, _SHARED_COMPARISONS[key])
+                version = f"{self.spark.sparkContext.applicationId}-{self.inputs_version(*COMPARED_TABLES)}"
+                table = "shared_screened_comparison" if screened else "shared_comparison"
+                path = committed_path(self.spark, stage_dir(self.spark), table, version)
+                path = path or write_stage(self._build_comparison(screened), table, version)
+                setattr(self, cache_name, self.spark.read.parquet(path))
             else:
                 setattr(self, cache_name, self._build_comparison(screened))
         return getattr(self, cache_name)
 
-    def _input_fingerprint(self) -> tuple:
-        """The files Spark lists for every input of the comparison.
-
-        A materialized comparison is shared by later workspaces of the same
-        session only while these file lists are unchanged (Parquet files are
-        immutable; new data arrives as new files).
-        """
-        names = ["reference_locs", *CANDIDATE_TABLES.values(), "tracts_2020", "tracts_2010",
-                 "state_bounds", "tribal_areas", "ruca_codes"]
-        return tuple((n, tuple(sorted(self.table(n).inputFiles()))) for n in names)
+    def inputs_version(self, *tables: str) -> str:
+        """Changes when a file of these tables is added, removed or replaced."""
+        return files_version(self.spark, [f"{self.data_dir}/{name}.parquet" for name in tables])
 
     def _build_comparison(self, screened: bool) -> DataFrame:
         locs = self.location_profile

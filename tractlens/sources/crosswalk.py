@@ -36,7 +36,7 @@ def clean_crosswalk(raw: DataFrame, key: str = "geoid10", code: str = "ruca") ->
     trimming, no numeric conversion.
     """
     return (raw.select(F.col(key).alias("geoid10"), F.col(code).alias("ruca"))
-            .where(F.col("geoid10").rlike(r"^[0-9]{11}$"))
+            .where(F.col("geoid10").rlike(r"\A[0-9]{11}\z"))
             .distinct())
 
 

@@ -39,7 +39,7 @@ def read_layers(spark: SparkSession, data_dir: str, layers) -> DataFrame:
 
 def describe_parts(layer: DataFrame) -> DataFrame:
     """Per part: ring and vertex counts, outer-ring bounding box, closure."""
-    outer = F.col("rings")[0]
+    outer = F.get("rings", F.lit(0))
     xs = F.transform(outer, lambda v: v[0])
     ys = F.transform(outer, lambda v: v[1])
     closed = F.forall("rings", lambda r: (F.size(r) > 0) & (r[0] == F.element_at(r, -1)))
@@ -72,8 +72,8 @@ def load_boundary_layers(spark: SparkSession, data_dir: str, write: bool = True,
     """
     layers = boundary_layers(spark, data_dir)
     if write:
-        from tractlens.sources.stages import new_run_id, read_stage, write_stage
-        run_id = run_id or new_run_id()
+        from tractlens.sources.stages import read_stage, run_for, write_stage
+        run_id = run_for(data_dir, run_id)
         write_stage(layers, "boundary_layers", run_id)
         layers = read_stage(spark, "boundary_layers", run_id)
     return layers.drop("rings")

@@ -16,12 +16,15 @@ cluster.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.session import shared_folder
+
 STAGE_DIR_KEY = "tractlens.stage.dir"
 
 
@@ -29,12 +32,17 @@ def stage_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(STAGE_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint:
-        return checkpoint.rstrip("/") + "/stages"
-    raise RuntimeError(
-        f"set {STAGE_DIR_KEY} or spark.checkpoint.dir to a shared folder "
-        "before writing stage tables")
+    return shared_folder(spark).rstrip("/") + "/stages"
+
+
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of files or folders."""
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        for file in fs.listStatus(hpath):
+            digest.update(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}\n".encode())
+    return digest.hexdigest()
 
 
 def new_run_id() -> str:
@@ -43,6 +51,11 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def run_for(data_dir: str, run_id: str | None) -> str:
+    """The run id for one data folder; the same name on another folder is another run."""
+    return f"{run_id or new_run_id()}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

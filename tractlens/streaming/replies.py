@@ -43,11 +43,13 @@ def _job_root(spark: SparkSession, job: str, source_dir: str) -> str:
 
 
 def reply_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The reply log as a file stream (new Parquet files become new batches)."""
+    """The reply log as a file stream (new Parquet files become new batches).
+
+    The log may be files beside the other tables or folders of part files.
+    """
     return (spark.readStream.schema(SCHEMAS["geocode_responses"])
-            .option("pathGlobFilter", REPLY_FILE_GLOB)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(f"{source_dir.rstrip('/')}/{REPLY_FILE_GLOB}"))
 
 
 def _batch_version(batch_id: int) -> str:
@@ -141,7 +143,11 @@ def stream_request_outcomes(spark: SparkSession, source_dir: str,
                             .dropDuplicates(["response_id"]))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        write_stage(df, "outcomes", _batch_version(batch_id), root)
+        version = _batch_version(batch_id)
+        if committed_path(spark, root, "outcomes", version):
+            # written before a stop; the batch must still run to save its counts
+            df.write.format("noop").mode("overwrite").save()
+        write_stage(df, "outcomes", version, root)
 
     query = (counts.writeStream.outputMode("complete")
              .foreachBatch(publish)
