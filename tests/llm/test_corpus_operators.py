@@ -268,3 +268,17 @@ def test_linked_vectors_equal_brute_force(spark, monkeypatch):
     assert [found[i].n_links for i in range(300)] == linked.sum(1).tolist()
     assert [found[i].component_id for i in range(300)] == group.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 905))
+
+
+def test_sketches_of_large_sets_tell_them_apart_without_losing_similar_ones(spark):
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(0, 2**63, 9000).astype(np.uint64))
+    other = np.unique(rng.integers(0, 2**63, 8000).astype(np.uint64))
+    sets = {"base": base, "shorter": base[:7300], "half": np.concatenate([base[:4500], other[:4500]]),
+            "other": other, "small": base[:900]}
+    rows = [(name, len(s), *jaccard_join.sketches(s).values()) for name, s in sets.items()]
+    table = spark.createDataFrame(rows, "name string, n_shingles long, sketch array<long>, long_sketch array<long>")
+    found = (table.alias("x").where("name = 'base'")
+             .join(table.alias("y"), jaccard_join.may_be_similar("x", "y", 80)
+                   & jaccard_join.may_be_similar_in_full("x", "y", 80)).select("y.name"))
+    assert {r[0] for r in found.collect()} == {"base", "shorter"}

@@ -105,31 +105,66 @@ class Signatures:
         return mix(without + mix(place + np.uint64(band << 40)))[left >= least]
 
 
-def sketch(elements: np.ndarray) -> list[int]:
-    """Whether the number of elements in each of 1024 parts is odd, as bits."""
-    odd = np.bincount((elements >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH) & 1
+def odd_parts(elements: np.ndarray, words: int) -> list[int]:
+    """Whether the number of elements in each of ``64 * words`` parts is odd, as bits."""
+    odd = np.bincount((elements % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
+def sketches(elements: np.ndarray) -> dict:
+    """Parity bits of a set: always ``64 * SKETCH``; for a larger set also one or more per element."""
+    words = SKETCH
+    while 64 * words < len(elements):
+        words *= 2
+    return {"sketch": odd_parts(elements, SKETCH),
+            "long_sketch": odd_parts(elements, words) if words > SKETCH else None}
+
+
+def few_odd(odd: Column, a: str, b: str, percent: int) -> Column:
+    """Whether two similar sets can differ in ``odd`` parts; each stands for a difference."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * odd <= (100 - percent) * (sizes[0] + sizes[1])))
+
+
 def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """False for sets that differ too much; every odd bit stands for a difference."""
+    """False for sets that differ too much by their short sketches."""
     bits = [F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)]
-    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return (100 + percent) * reduce(Column.__add__, bits) <= (100 - percent) * total
+    return few_odd(reduce(Column.__add__, bits), a, b, percent)
+
+
+def may_be_similar_in_full(a: str, b: str, percent: int) -> Column:
+    """False for large sets that differ too much by their long sketches.
+
+    Short sketches of large sets are always about half odd and say nothing.
+    The longer of two long ones is folded to the length of the other.
+    """
+    x, y = F.col(f"{a}.long_sketch"), F.col(f"{b}.long_sketch")
+    words = F.least(F.size(x), F.size(y))
+
+    def folded(bits: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.size(bits), words), F.array_repeat(F.lit(0).cast("long"), words),
+                           lambda sums, start: F.zip_with(sums, F.slice(bits, start, words), Column.bitwiseXOR))
+
+    differing = F.zip_with(folded(x), folded(y), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    odd = F.aggregate(differing, F.lit(0).cast("long"), lambda n, bits: n + bits)
+    return x.isNull() | y.isNull() | few_odd(odd, a, b, percent)
 
 
 def describe_sets(docs: DataFrame, length: int) -> DataFrame:
-    """``doc, n_shingles, set_key, sketch``; the key is equal for equal sets."""
+    """``doc, n_shingles, set_key`` and sketches; the key is equal for equal sets."""
     def run(batches):
         for batch in in_slices(batches, "text"):
             sets = [shingles(text, length) for text in utf8(batch.column("text"))]
+            bits = [sketches(s) for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([sketch(s) for s in sets], pa.list_(pa.int64())),
-            ], ["doc", "n_shingles", "set_key", "sketch"])
+                *[pa.array([b[name] for b in bits], pa.list_(pa.int64())) for name in ("sketch", "long_sketch")],
+            ], ["doc", "n_shingles", "set_key", "sketch", "long_sketch"])
 
-    return docs.mapInArrow(run, "doc long, n_shingles long, set_key binary, sketch array<long>")
+    return docs.mapInArrow(
+        run, "doc long, n_shingles long, set_key binary, sketch array<long>, long_sketch array<long>")
 
 
 def signature_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -170,8 +205,11 @@ def candidate_groups(signatures: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(near: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The rows of ``near(a, b)`` whose shingle sets are similar enough."""
+def similar_pairs(near: DataFrame, docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
+    """The rows of ``near(a, b)`` whose shingle sets are similar enough.
+
+    Long sketches sort out most unlike pairs before any text is read.
+    """
     def exact(batches):
         for batch in in_slices(batches, "text_a"):
             keep = []
@@ -184,7 +222,9 @@ def similar_pairs(near: DataFrame, docs: DataFrame, length: int, percent: int) -
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*[F.col(c).alias(end if c == "doc" else f"{c}_{end}") for c in table.columns])
 
-    near = near.checkpoint()
+    bits = sets.select("doc", "n_shingles", "long_sketch")
+    near = (near.join(bits.alias("x"), F.expr("a = x.doc")).join(bits.alias("y"), F.expr("b = y.doc"))
+            .where(may_be_similar_in_full("x", "y", percent)).select("a", "b").distinct().checkpoint())
     needed = near.select(F.col("a").alias("doc")).union(near.select("b")).distinct()
     texts = docs.join(broadcast_if_small(needed), "doc", "left_semi").checkpoint()
     return (near.join(side(texts, "a"), "a").join(side(texts, "b"), "b")
@@ -251,12 +291,12 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     copies = (join_skewed(sets.select("set_key", F.col("doc").alias("a")), firsts, "set_key", "n")
               .where("a <> b").groupBy("a").agg(F.min("b").alias("b")).checkpoint())
     groups = candidate_groups(signature_rows(docs, length, percent), copies).checkpoint()
-    sketches = sets.select("doc", "n_shingles", "sketch")
-    first = centre_pairs(groups, sketches, percent).checkpoint()
-    links = similar_pairs(first, docs, length, percent).checkpoint()
-    rest = left_over_pairs(groups, connected_components(links), sketches, percent)
+    sketched = sets.select("doc", "n_shingles", "sketch")
+    first = centre_pairs(groups, sketched, percent).checkpoint()
+    links = similar_pairs(first, docs, sets, length, percent).checkpoint()
+    rest = left_over_pairs(groups, connected_components(links), sketched, percent)
     rest = rest.join(first, ["a", "b"], "left_anti")
-    links = links.union(similar_pairs(rest, docs, length, percent)).union(copies)
+    links = links.union(similar_pairs(rest, docs, sets, length, percent)).union(copies)
     found = connected_components(links).withColumnRenamed("id", "doc")
     named = sets.select("doc", "n_shingles").join(found, "doc", "left")
     missing = F.lit(LAST_ID)
