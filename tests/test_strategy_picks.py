@@ -99,3 +99,14 @@ def test_counts_of_the_comparison(spark, odd, compared):
         sum(r.result_id is None for r in compared))
     classes = Counter(dict((r.id, r.loc_class) for r in compared if r.input_qc_fail is False).values())
     assert {r.loc_class: r.n_locations for r in comparison.class_counts(spark, odd).collect()} == classes
+
+
+def test_outcomes_at_every_rating_cutoff(spark, odd, screened):
+    truth = {r.id: r.tract_geoid_true for r in screened}
+    found = {r.cutoff: r for r in strategies.rating_cutoff_sweep(spark, odd).collect()}
+    assert sorted(found) == list(range(101))
+    for cutoff, row in found.items():
+        picks = expected_picks(screened, cutoff, False)
+        outcomes = Counter(None if truth[key] is None else truth[key] == tract for key, (*_, tract) in picks.items())
+        assert (row.identified, row.misclassified, row.unverifiable) == (outcomes[True], outcomes[False], outcomes[None])
+        assert row.missing == row.n_locations - len(picks) == len(truth) - len(picks)

@@ -9,12 +9,14 @@ change the statistics.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.functions.labels import multiplicity
 from tractlens.operators.quantiles import aggregate_with_quantiles, grouped_quantiles
+from tractlens.plans.comparison import confidence_bands, per_location
 from tractlens.plans.workspace import Workspace
 from tractlens.sources.stages import broadcast_if_small
 
@@ -22,22 +24,25 @@ DENSITY_POINTS = 512
 
 
 def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
-              limits: tuple[float, float] | None = None) -> DataFrame:
+              limits: tuple[float, float] | None = None,
+              measures: dict[str, Column] | None = None) -> DataFrame:
     """Quartiles, whiskers (last value within 1.5 IQR) and outlier counts.
 
+    ``measures`` are further aggregates by name, such as the mean.
+
     The per-group quartiles are a table of one row per group, joined back
     by key -- broadcast when a count proves it small, so the value rows are
     not shuffled again.
     """
-    v = F.col(value)
+    v, measures = F.col(value), measures or {}
     if log10:
         rows = rows.where(v > 0).withColumn(value, F.log10(v))
     if limits is not None:
         rows = rows.where(F.col(value).between(*limits))
     quart = aggregate_with_quantiles(
-        rows, keys, [F.count(F.lit(1)).alias("n")],
+        rows, keys, [F.count(F.lit(1)).alias("n"), *[m.alias(name) for name, m in measures.items()]],
         {"q1": (value, 0.25), "median": (value, 0.5), "q3": (value, 0.75)},
-        [*keys, "n", "q1", "median", "q3"])
+        [*keys, "n", "q1", "median", "q3", *measures])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - 1.5 * F.col("iqr"), "__hi": F.col("q3") + 1.5 * F.col("iqr")})
     fences = quart.select(*[F.col(k).alias(f"__f_{k}") for k in keys], "__lo", "__hi")
@@ -53,7 +58,7 @@ def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
                                "lower_whisker", "upper_whisker", "n_outliers")
     cond2 = [F.col(k).eqNullSafe(F.col(f"__w_{k}")) for k in keys]
     return quart.join(whiskers, cond2, "left").select(
-        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers", *measures)
 
 
 def error_box_stats(spark: SparkSession, data_dir: str, log10: bool = False,
@@ -65,6 +70,39 @@ def error_box_stats(spark: SparkSession, data_dir: str, log10: bool = False,
     return box_stats(rows, "gc_diff_m", ["geocoder", "multiplicity"], log10, limits)
 
 
+def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each geocoder's errors in four views: overall, by class, by confidence, by multiplicity.
+
+    'overall' takes the mean error of each location and also counts locations
+    with a single, several or no points; 'class' takes every candidate; 'band'
+    those that are alone in their confidence band; 'location' the locations'
+    mean errors with quality-check failures included.
+    """
+    ws = Workspace(spark, data_dir)
+    screened = ws.comparison(screened=True)
+    locations = per_location(screened)
+    alone = F.count(F.lit(1)).over(Window.partitionBy("band", "id")) == 1
+    bands = confidence_bands(screened).withColumn("alone", alone).where("alone")
+    views = [("overall", locations, F.lit(None).cast("string"), "mean_error_m"),
+             ("class", screened, F.col("loc_class"), "gc_diff_m"),
+             ("band", bands, F.col("band"), "gc_diff_m"),
+             ("location", per_location(ws.comparison()), F.col("multiplicity"), "mean_error_m")]
+    errors = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(view).alias("view"), "geocoder", group.alias("grp"), F.col(value).alias("error_m"))
+        for view, rows, group, value in views]).where("error_m is not null")
+    error, points = F.col("error_m"), F.col("n_points")
+    boxes = box_stats(errors, "error_m", ["view", "geocoder", "grp"], measures={
+        "min_m": F.min(error), "mean_m": F.avg(error), "max_m": F.max(error)})
+    counts = locations.groupBy(F.lit("overall").alias("view"), "geocoder").agg(
+        F.count_if(points == 1).alias("single"), F.count_if(points > 1).alias("multiple"),
+        F.count_if(points == 0).alias("none"))
+    none = F.lit(0).cast("long")
+    return (boxes.join(counts, ["view", "geocoder"], "full")
+            .withColumns({"n": F.coalesce("n", none), "n_outliers": F.coalesce("n_outliers", none)})
+            .select("view", "geocoder", "grp", "n", "min_m", "q1", "median", "mean_m", "q3", "max_m",
+                    "lower_whisker", "upper_whisker", "n_outliers", "single", "multiple", "none"))
+
+
 def _scalars(df: DataFrame, *aggs) -> dict:
     row = df.agg(*aggs).first()
     return row.asDict() if row is not None else {}

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractlens.functions.labels import address_key, report_region
+from tractlens.functions.labels import address_key, location_class, report_region
 from tractlens.operators.quantiles import aggregate_with_quantiles
 from tractlens.operators.stats import approx_quantiles, pct, strict
 from tractlens.plans.comparison import confidence_bands, per_location
 from tractlens.plans.workspace import Workspace
+from tractlens.sources.crosswalk import ruca_definitions
 from tractlens.sources.tables import GEOCODERS
 
 
@@ -240,6 +241,32 @@ def misses_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("pct_missed", pct(F.col("n_missed"), F.col("n_locations")))
 
 
+def location_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a geocoder's single result lies in another location class than the truth.
+
+    The geocoded point is classified like a true point; the declared state
+    stays, so territories stay territories.
+    """
+    ws = Workspace(spark, data_dir)
+    points = (_singletons(ws).where(~F.col("failure"))
+              .groupBy("geocoder", "loc_class", "long_gc", "lat_gc").agg(F.count(F.lit(1)).alias("n")))
+    keys = ws.point_keys(points, "long_gc", "lat_gc", ("tract2010", "tribal"))
+    same_point = (F.col("long_gc") == F.col("px")) & (F.col("lat_gc") == F.col("py"))
+    placed = points.join(keys, same_point, "left").select(
+        "geocoder", F.col("loc_class").alias("true_class"), "n",
+        F.get("tract2010_keys", F.lit(0)).alias("geoid10"),
+        F.when(F.size("tribal_keys") > 0, F.lit("tribal")).alias("tribal"))
+    coded = (placed.join(ws.crosswalk_side, "geoid10", "left")
+             .join(F.broadcast(ruca_definitions(spark)), "ruca", "left"))
+    out = coded.groupBy(
+        "geocoder", "true_class",
+        location_class("true_class", "tribal", "ruca_urban").alias("geocoded_class"),
+    ).agg(F.sum("n").alias("n"))
+    # One row per geocoder and pair of classes.
+    total = F.sum("n").over(Window.partitionBy("geocoder", "true_class"))
+    return out.withColumn("pct", pct(F.col("n"), total))
+
+
 def state_geocoder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared state and geocoder: match rate, typical error, agreement."""
     ws = Workspace(spark, data_dir)

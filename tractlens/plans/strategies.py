@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.functions.labels import UNRESOLVED_TIER, best_tier_label, tier as tier_expr
@@ -318,6 +318,48 @@ def strategy_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(ws, ws.comparison(screened=True)).drop("tier1")
 
 
+def rating_cutoff_sweep(spark: SparkSession, data_dir: str, highest: int = 100) -> DataFrame:
+    """Outcome of the two-geocoder strategy at every PostGIS rating cut-off.
+
+    Raising the cut-off changes a location's pick at most once: when its one
+    PostGIS result is accepted.  Both picks and that cut-off are found in one
+    pass, and the counts of all cut-offs are running sums of the changes.
+    """
+    screened = Workspace(spark, data_dir).comparison(screened=True)
+    truth = F.col("tract_geoid_true")
+    bucket = (F.when(truth.isNull(), "unverifiable").when(F.col("tract_geoid") == truth, "identified")
+              .otherwise("misclassified"))
+    rows = screened.where((F.col("result_count") == 1) & F.col("tract_geoid").isNotNull())
+
+    def pick(cutoff: int) -> Column:
+        tier = tier_expr("A2", cutoff=float(cutoff))
+        return F.min(F.when(tier != UNRESOLVED_TIER, F.struct(
+            tier.alias("tier"), "geocoder", bucket.alias("bucket"), "postgis_rating")))
+
+    picks = rows.groupBy("id").agg(pick(-1).alias("before"), pick(highest).alias("after"))
+    accepted = F.when(F.col("after.tier") == 3, F.ceil(F.greatest("after.postgis_rating", F.lit(0.0))))
+    accepted = F.coalesce(accepted, F.lit(0)).cast("int")
+
+    def change(cutoff: Column, state: str, n: int) -> Column:
+        return F.struct(cutoff.alias("cutoff"), F.col(f"{state}.bucket").alias("bucket"), F.lit(n).alias("n"))
+
+    changes = picks.select(F.inline(F.array(
+        change(F.lit(0), "before", 1), change(accepted, "before", -1), change(accepted, "after", 1))))
+    buckets = ["identified", "misclassified", "unverifiable"]
+    steps = changes.groupBy("cutoff").agg(*[
+        F.sum(F.when(F.col("bucket") == b, F.col("n")).otherwise(0)).alias(b) for b in buckets])
+    # One row per cut-off.
+    so_far = Window.orderBy("cutoff")
+    total = F.lit(screened.select("id").distinct().count()).cast("long")
+    out = (spark.range(highest + 1).select(F.col("id").cast("int").alias("cutoff"))
+           .join(steps, "cutoff", "left")
+           .select("cutoff", total.alias("n_locations"),
+                   *[F.coalesce(F.sum(b).over(so_far), F.lit(0)).alias(b) for b in buckets])
+           .withColumn("missing", F.expr("n_locations - identified - misclassified - unverifiable")))
+    return out.withColumns({f"pct_{b}": pct(F.col(b), F.col("n_locations"))
+                            for b in ("identified", "misclassified", "missing")})
+
+
 def strategy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoder calls each strategy spends per 100 locations."""
     ws = Workspace(spark, data_dir)

@@ -138,8 +138,11 @@ class Workspace:
 
     def true_point_keys(self, layers=TRUE_POINT_LAYERS) -> DataFrame:
         """Per distinct true point: sorted containing keys of each layer."""
-        index = self.index(*layers)
-        located = index.locate(self.locs, "longitude", "latitude", distinct=False)
+        return self.point_keys(self.locs, "longitude", "latitude", layers)
+
+    def point_keys(self, rows: DataFrame, lon: str, lat: str, layers) -> DataFrame:
+        """Per distinct point ``(px, py)`` of ``rows``: sorted containing keys of each layer."""
+        located = self.index(*layers).locate(rows, lon, lat, distinct=False)
         aggs = [F.array_sort(F.collect_set(F.when(F.col("layer") == name, F.col("feature_key"))))
                 .alias(f"{name}_keys") for name in layers]
         return located.groupBy("px", "py").agg(*aggs)
