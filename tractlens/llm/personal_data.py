@@ -166,25 +166,29 @@ class SpanModel:
 
 
 def fit_spans(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SpanModel | None:
-    """Fit on the proposals of at most ``max_docs`` documents that hold long numbers.
+    """Fit on the proposals of at most ``max_docs`` different texts that hold long numbers.
 
+    They are those with the smallest hashes; only hashes are sorted, not texts.
     A proposal counts as right if it is exactly a plain span, wrong if no
     plain span touches it.  None if the sample has only one sort.
     """
-    sample = (docs.where(F.rlike("text", F.lit("[0-9]{4}"))).select("text")
-              .orderBy(F.xxhash64("text"), "text").limit(max_docs))
+    texts = docs.where(F.rlike("text", F.lit("[0-9]{4}"))).select("text", F.xxhash64("text").alias("text_key"))
+    last = texts.select("text_key").distinct().orderBy("text_key").limit(max_docs).agg(F.max("text_key")).first()[0]
+    sample = texts.where(F.col("text_key") <= F.lit(last)).distinct()
     plain, span = F.col("plain"), F.col("span")
     rows = (
-        sample.select(plain_spans(F.col("text")).alias("plain"), proposed_spans(F.col("text")).alias("spans"))
-        .select("plain", F.explode("spans").alias("span"))
+        sample.select("text_key", plain_spans(F.col("text")).alias("plain"),
+                      proposed_spans(F.col("text")).alias("spans"))
+        .select("text_key", "plain", F.explode("spans").alias("span"))
         .withColumn("label", F.when(F.exists(plain, lambda p: (p["kind"] == span["kind"])
                                              & (p["start"] == span["start"]) & (p["end"] == span["end"])), 1.0)
                     .when(~overlaps(span, plain), 0.0))
         .where("label is not null")
-        .select("label", (F.xxhash64("span") % 3 == 0).alias("calibrate"),
+        .select("text_key", "label", (F.xxhash64("span") % 3 == 0).alias("calibrate"),
                 *[value.alias(name) for name, value in features(span).items()])
+        .repartition(4, "text_key").sortWithinPartitions("text_key", "label", *FEATURES)
     )
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).coalesce(4).checkpoint()
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).checkpoint()
     fitted, held = rows.where("not calibrate"), rows.where("calibrate")
     if fitted.select("label").distinct().count() < 2:
         return None
