@@ -4,6 +4,7 @@ import math
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,30 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
         assert from_file.exceptAll(from_folder).count() == 0
 
 
+def test_streams_follow_replaced_added_and_removed_log_files(spark, sf0001, tmp_path, tmp_path_factory):
+    log = pq.read_table(f"{sf0001}/geocode_responses.parquet")
+    first, second = log[:log.num_rows // 2], log[log.num_rows // 2:]
+    one, two = tmp_path / "geocode_responses.parquet", tmp_path / "geocode_responses_2.parquet"
+
+    def check(rows):
+        whole = tmp_path_factory.mktemp("whole")
+        pq.write_table(rows, whole / "geocode_responses.parquet")
+        for query in (replies.streaming_request_outcomes, replies.stream_responses_to_candidates):
+            found, expected = query(spark, str(tmp_path)), query(spark, str(whole))
+            assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+    pq.write_table(first, one)
+    check(first)
+    pq.write_table(second, one)
+    check(second)
+    pq.write_table(first, two)
+    os.utime(two, (1e9, 1e9))
+    check(log)
+    assert len({replies._job_root(spark, "request_outcomes", str(tmp_path)) for _ in range(2)}) == 1
+    two.unlink()
+    check(second)
+
+
 def test_counts_survive_a_stop_before_the_commit_record(spark, sf0001, tmp_path, monkeypatch):
     root = str(tmp_path / "job")
     monkeypatch.setattr(replies, "_job_root", lambda *_: root)

@@ -45,6 +45,15 @@ def files_version(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()
 
 
+def listed_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``path, length, modified`` (ms) of the files that ``pattern`` names or whose folder it names."""
+    fs, hpath = _fs(spark, pattern)
+    if not fs.globStatus(hpath):
+        return spark.createDataFrame([], "path string, length long, modified long")
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+            .select("path", "length", F.unix_millis("modificationTime").alias("modified")))
+
+
 def new_run_id() -> str:
     """Sortable run id: UTC time plus a random suffix."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -17,7 +17,8 @@ writes the complete (small) result as a new version.
 
 Both jobs take their checkpoint and table folder from the session's stage
 folder (``tractlens.stage.dir`` or ``spark.checkpoint.dir``), which must be
-shared storage on a cluster.
+shared storage on a cluster.  They go on from there while files are only added
+to the log; once a file has changed or gone, they read the whole log anew.
 """
 
 from __future__ import annotations
@@ -29,26 +30,56 @@ from pyspark.sql import functions as F
 
 from tractlens.plans.retry import INGEST_COLUMNS, latest_usable, quarantined_replies
 from tractlens.sources.responses import candidate_rows
-from tractlens.sources.stages import committed_path, stage_dir, stage_versions, write_stage
+from tractlens.sources.stages import (
+    committed_path,
+    listed_files,
+    new_run_id,
+    read_stage,
+    stage_dir,
+    stage_versions,
+    write_stage,
+)
 from tractlens.sources.tables import SCHEMAS
 
 REPLY_FILE_GLOB = "geocode_responses*.parquet"
 KEYS = ["geocoder", "location_id"]
 STATE_COLUMNS = ["geocoder", "location_id", "fetched_at", "response_id"]
+LOG_FILE_SCHEMA = "start string, path string, length long, modified long"
 
 
 def _job_root(spark: SparkSession, job: str, source_dir: str) -> str:
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{stage_dir(spark)}/streams/{job}-{digest}"
+    """The folder of the job's checkpoint and tables for the log as it is now.
+
+    The file source knows files by name only: it skips a replaced file and
+    keeps the rows of a deleted one.  The files of the log are therefore noted
+    with size and modification time, and a new folder is begun when one of
+    those noted is no longer there unchanged.
+    """
+    source_dir = source_dir.rstrip("/")
+    digest = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    base = f"{stage_dir(spark)}/streams/{job}-{digest}"
+    files = set(map(tuple, listed_files(spark, f"{source_dir}/{REPLY_FILE_GLOB}").collect()))
+    noted, start = set(), None
+    if stage_versions(spark, f"{base}/log_files"):
+        rows = read_stage(spark, "log_files", root=base).collect()
+        noted, start = {tuple(r)[1:] for r in rows}, rows[0]["start"]
+    if start is None or noted - files:
+        start = new_run_id()
+    if files and files != noted:
+        write_stage(spark.createDataFrame([(start, *file) for file in files], LOG_FILE_SCHEMA),
+                    "log_files", new_run_id(), base)
+    return f"{base}/{start}"
 
 
 def reply_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The reply log as a file stream (new Parquet files become new batches).
 
     The log may be files beside the other tables or folders of part files.
+    Files count however old they are when they are added.
     """
     return (spark.readStream.schema(SCHEMAS["geocode_responses"])
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")
             .parquet(f"{source_dir.rstrip('/')}/{REPLY_FILE_GLOB}"))
 
 
@@ -107,6 +138,7 @@ def stream_replies_to_candidates(spark: SparkSession, source_dir: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _job_root(spark, "reply_candidates", source_dir)  # notes files added meanwhile
     versions = stage_versions(spark, f"{root}/candidates")
     if not versions:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
@@ -155,6 +187,7 @@ def stream_request_outcomes(spark: SparkSession, source_dir: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    _job_root(spark, "request_outcomes", source_dir)  # notes files added meanwhile
     versions = stage_versions(spark, f"{root}/outcomes")
     if not versions:
         return outcome_counts(spark.createDataFrame([], SCHEMAS["geocode_responses"]))
