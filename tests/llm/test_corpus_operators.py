@@ -160,6 +160,20 @@ def test_side_by_side_cards_are_added(spark):
     assert not found[100].added and not found[1].added
 
 
+def test_other_writings_of_personal_data_are_added(spark):
+    # made-up addresses and numbers
+    rows = [(i, f"call ({200 + i}) 555-{i:04d} today", "s", "x") for i in range(60)]
+    rows += [(100 + i, f"id 41111111111111{i:02d} and card 4111111111111111", "s", "x") for i in range(12, 60)]
+    texts = {500: ("a +1 (212) 555-0100 190.137.223.204 b", ["+1 (212) 555-0100"]),
+             501: ("ask jo.do [at] example [dot] org now", ["jo.do [at] example [dot] org"]),
+             502: ("no 2024.190.137.223.204 b", ["190.137.223.204"]),
+             503: ("in 1234567-8901 or 12.5 at 2024-01-12", [])}
+    docs = spark.createDataFrame([*rows, *[(i, text, "s", "x") for i, (text, _) in texts.items()]], DOCS)
+    found = by_id(personal_data.find_personal_data(docs, personal_data.fit_spans(docs)))
+    assert all([s.found for s in found[i].added] == [f"({200 + i}) 555-{i:04d}"] for i in range(60))
+    assert {i: [s.found for s in found[i].added] for i in texts} == {i: wanted for i, (_, wanted) in texts.items()}
+
+
 def test_line_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(2)
     words = ["tree", "river", "stone", "walks", "over", "the"]

@@ -1,11 +1,13 @@
 """Find e-mail and IP addresses, card and phone numbers in texts.
 
 Fixed patterns with a check of each match find what is written plainly.  They
-miss numbers that stand side by side, because the patterns run them together.
+miss numbers that stand side by side, because the patterns run them together,
+and what is written in another way, such as phone numbers without '+'.
 For these, more generous generators propose spans, and gradient-boosted trees
 that know the format and surroundings of a span decide.  The trees learn from
-the plain matches of a sample of documents; their threshold is set on spans
-that they were not fitted on.  All text work is done with SQL functions.
+the plain matches of a sample of documents, also written in those other ways;
+their threshold is set on spans that they were not fitted on.  All text work is
+done with SQL functions.
 """
 
 from __future__ import annotations
@@ -28,14 +30,21 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: Spans that may be a card or phone number next to other numbers.
+OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+#: Spans that may be personal data next to other numbers or in another writing.
 GENERATORS = {
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@|\x20?[(\[]at[)\]]\x20?)"
+             r"[\p{L}0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[\p{L}0-9-]++)++",
+    "ip": rf"(?<![0-9])(?:{OCTET}\.){{3}}{OCTET}(?!\.?[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[\x20-]?){3}[0-9]{1,7}(?![0-9])",
     "phone": r"\+?(?:[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])",
 }
 
+#: Phone numbers with a separator between all groups.
+GROUPED = r"^(?:\+?[0-9]{1,3}[\x20.-])?(?:\([0-9]{2,4}\)[\x20.-]?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,4}$"
+
 SPAN = "struct<kind: string, start: int, end: int, found: string, ahead: string, behind: string>"
-FEATURES = ("is_card", "n_digits", "length", "luhn", "n_spaces", "n_dots", "n_dashes", "plus", "parentheses",
+FEATURES = ("is_card", "is_phone", "n_digits", "length", "well_formed", "n_spaces", "n_dots", "n_dashes", "plus", "parentheses",
             "digit_ahead", "digit_behind", "letter_ahead", "letter_behind")
 #: Documents with numbers that the trees are fitted on, at most.
 MAX_TRAINING_DOCS = 5000
@@ -120,10 +129,22 @@ def by_place(found: Column) -> Column:
 
 def proposed_spans(text: Column) -> Column:
     """Spans of the generators, which may overlap each other and plain spans."""
-    each = [spans(text, kind, pattern, lambda f: F.length(digits(f)).between(9, 19))
-            for kind, pattern in GENERATORS.items()]
-    framed = F.transform(F.concat(*each), lambda s: s.withField("behind", F.substring(text, s["end"] + 1, F.lit(1))))
-    return F.when(F.rlike(text, F.lit("[0-9]{3}")), framed).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
+    hint = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]++\.[0-9]"}
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
+    each = []
+    for kind, pattern in GENERATORS.items():
+        def accept(found: Column, number: bool = kind not in hint) -> Column:
+            return F.length(digits(found)).between(9, 19) if number else F.lit(True)
+
+        possible = F.rlike(text, F.lit(hint.get(kind, "[0-9]{3}")))
+        each.append(F.when(possible, spans(text, kind, pattern, accept)).otherwise(none))
+    return F.transform(F.concat(*each), lambda s: s.withField("behind", F.substring(text, s["end"] + 1, F.lit(1))))
+
+
+def well_formed(span: Column) -> Column:
+    """Whether a proposed span is valid in itself, whatever surrounds it."""
+    return (F.when(span["kind"] == "card", passes_luhn(digits(span["found"])))
+            .when(span["kind"] == "phone", F.rlike(span["found"], F.lit(GROUPED))).otherwise(True))
 
 
 def overlaps(span: Column, others: Column) -> Column:
@@ -138,7 +159,8 @@ def features(span: Column) -> dict[str, Column]:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
     values = (
-        (span["kind"] == "card").cast("int"), F.length(number), F.length(found), passes_luhn(number).cast("int"),
+        (span["kind"] == "card").cast("int"), (span["kind"] == "phone").cast("int"), F.length(number),
+        F.length(found), well_formed(span).cast("int"),
         share(" ", found), share(r"\.", found), share("-", found), share(r"\+", found), share("[()]", found),
         share("[0-9]", span["ahead"]), share("[0-9]", span["behind"]),
         share(r"\p{L}", span["ahead"]), share(r"\p{L}", span["behind"]),
@@ -165,16 +187,54 @@ class SpanModel:
         return reduce(Column.__add__, [walk(root) * weight for weight, root in self.trees], F.lit(0.0))
 
 
+def rewritten(sample: DataFrame) -> DataFrame:
+    """``text_key, span, label``: plain spans of ``sample`` in writings that the plain patterns miss.
+
+    Right are numbers without '+' or country code, e-mail addresses with the
+    signs spelled out and anything next to another number.  Wrong are card
+    numbers with another last digit and phone numbers with a single separator.
+    """
+    found, kind = F.col("p.found"), F.col("p.kind")
+    other_digit = F.concat(F.expr("left(p.found, length(p.found) - 1)"),
+                           ((F.right(found, F.lit(1)).try_cast("int") + 1) % 10).cast("string"))
+    one_separator = F.concat(digits(F.expr("left(p.found, length(p.found) - 5)")), F.right(found, F.lit(5)))
+    spelled = F.replace(F.replace(found, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))
+    number = F.when(kind == "ip", F.lit("1234.")).otherwise(F.lit("1234567 "))
+    writings = [
+        (found, 1.0, number, kind.isNotNull()),
+        (spelled, 1.0, F.col("p.ahead"), kind == "email"),
+        (F.regexp_replace(found, r"^\+", ""), 1.0, F.col("p.ahead"), kind == "phone"),
+        (F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]", ""), 1.0, F.col("p.ahead"), kind == "phone"),
+        (other_digit, 0.0, F.col("p.ahead"), kind == "card"),
+        (one_separator, 0.0, F.col("p.ahead"), kind == "phone"),
+    ]
+    made = F.array(*[F.when(where, F.struct(new.alias("new"), F.lit(label).alias("label"), ahead.alias("ahead")))
+                     for new, label, ahead, where in writings])
+    return (
+        sample.select("text_key", "text", F.explode(plain_spans(F.col("text"))).alias("p"))
+        .select("text_key", kind.alias("kind"), F.substring("text", F.col("p.end") + 1, F.lit(1)).alias("behind"),
+                F.explode(F.array_compact(made)).alias("made"))
+        .select("text_key", "kind", "made", F.concat("made.ahead", "made.new", "behind").alias("text"))
+        .select("text_key", "kind", "made", F.explode(proposed_spans(F.col("text"))).alias("span"))
+        .where("span.kind = kind and span.found = made.new").select("text_key", "span", "made.label")
+    )
+
+
 def fit_spans(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SpanModel | None:
     """Fit on the proposals of at most ``max_docs`` different texts that hold long numbers.
 
     They are those with the smallest hashes; only hashes are sorted, not texts.
     A proposal counts as right if it is exactly a plain span, wrong if no
-    plain span touches it.  None if the sample has only one sort.
+    plain span touches it and it is not well-formed; other writings of the
+    plain spans are added.  None if the sample has only one sort.
     """
     texts = docs.where(F.rlike("text", F.lit("[0-9]{4}"))).select("text", F.xxhash64("text").alias("text_key"))
     last = texts.select("text_key").distinct().orderBy("text_key").limit(max_docs).agg(F.max("text_key")).first()[0]
-    sample = texts.where(F.col("text_key") <= F.lit(last)).distinct()
+    # invented phone numbers show their form where the texts have none with '+'
+    invented = docs.sparkSession.range(200).select(
+        F.format_string("call +%d (%03d) 555-%04d now", F.col("id") % 90 + 1, F.col("id") * 37 % 800 + 200,
+                        F.col("id") * 7919 % 10000).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    sample = texts.where(F.col("text_key") <= F.lit(last)).distinct().union(invented)
     plain, span = F.col("plain"), F.col("span")
     rows = (
         sample.select("text_key", plain_spans(F.col("text")).alias("plain"),
@@ -182,8 +242,8 @@ def fit_spans(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SpanModel |
         .select("text_key", "plain", F.explode("spans").alias("span"))
         .withColumn("label", F.when(F.exists(plain, lambda p: (p["kind"] == span["kind"])
                                              & (p["start"] == span["start"]) & (p["end"] == span["end"])), 1.0)
-                    .when(~overlaps(span, plain), 0.0))
-        .where("label is not null")
+                    .when(~overlaps(span, plain) & ~well_formed(span), 0.0))
+        .where("label is not null").select("text_key", "span", "label").union(rewritten(sample))
         .select("text_key", "label", (F.xxhash64("span") % 3 == 0).alias("calibrate"),
                 *[value.alias(name) for name, value in features(span).items()])
         .repartition(4, "text_key").sortWithinPartitions("text_key", "label", *FEATURES)
@@ -209,7 +269,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     """Add ``plain`` and ``added``, arrays of spans, to every document.
 
     Places are code points, the end exclusive.  Added spans overlap no plain
-    span, and an added phone number overlaps no added card number.  Null and
+    span, and an added phone number overlaps no other added span.  Null and
     empty texts have no spans.  Columns of ``docs`` with these names are
     replaced.
     """
@@ -219,10 +279,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
         return found.withColumn("added", F.expr(f"cast(array() as array<{SPAN}>)"))
     free = F.filter(proposed_spans(text), lambda s: ~overlaps(s, F.col("plain")))
     right = F.filter("added", lambda s: model.score(features(s)) > model.threshold)
-    cards = F.filter("added", lambda s: s["kind"] == "card")
+    others = F.filter("added", lambda s: s["kind"] != "phone")
     return (
         found.withColumn("added", free).withColumn("added", right)
-        .withColumn("added", F.filter("added", lambda s: (s["kind"] == "card") | ~overlaps(s, cards)))
+        .withColumn("added", F.filter("added", lambda s: (s["kind"] != "phone") | ~overlaps(s, others)))
     )
 
 
