@@ -174,6 +174,14 @@ def test_other_writings_of_personal_data_are_added(spark):
     assert {i: [s.found for s in found[i].added] for i in texts} == {i: wanted for i, (_, wanted) in texts.items()}
 
 
+def test_nothing_is_added_when_no_threshold_is_precise_enough(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "MIN_PRECISION", 1.01)
+    # made-up numbers
+    docs = spark.createDataFrame([(i, f"a 4111111111111111 4111111111111111 b{i}", "s", "x") for i in range(60)], DOCS)
+    found = personal_data.find_personal_data(docs, personal_data.fit_spans(docs))
+    assert found.where("size(added) > 0").count() == 0
+
+
 def test_line_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(2)
     words = ["tree", "river", "stone", "walks", "over", "the"]

@@ -12,6 +12,7 @@ done with SQL functions.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -256,12 +257,11 @@ def fit_spans(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> SpanModel |
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees)]
     scored = held.select("label", SpanModel(trees, 0.0).score({n: F.col(n) for n in FEATURES}).alias("score"))
     steps = scored.groupBy(F.round("score", 1).alias("score")).agg(F.sum("label"), F.count("*")).orderBy(F.desc("score"))
-    threshold, right, total = 0.0, 0.0, 0
+    threshold, right, total = math.inf, 0.0, 0  # nothing is added unless a threshold is precise enough
     for score, good, n in steps.collect():
         right, total = right + good, total + n
-        if right < MIN_PRECISION * total:
-            break
-        threshold = score - 0.05
+        if right >= MIN_PRECISION * total:
+            threshold = score - 0.05
     return SpanModel(trees, max(threshold, 0.0))
 
 
