@@ -273,6 +273,15 @@ def test_similar_documents_equal_brute_force(spark):
         assert found == group
 
 
+def test_texts_that_share_an_id_are_all_linked(spark):
+    one, two, three = ([f"{name}{n}" for n in range(60)] for name in "abc")
+    near = [*three[:-1], "other"]
+    rows = [(5, one), (7, two), (9, one), (9, two), (9, three), (11, near), (None, one[:30]), (None, two[:30]), (12, two[:30])]
+    docs = spark.createDataFrame([(i, " ".join(words), "s", "x") for i, words in rows], DOCS)
+    found = {(r.doc_id, r.component_id) for r in jaccard_join.group_similar(docs, 3, 90).collect()}
+    assert found == {(5, 5), (7, 5), (9, 5), (11, 5), (12, 12), (None, 12)}
+
+
 def test_linked_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", 40)
     rng = np.random.default_rng(6)

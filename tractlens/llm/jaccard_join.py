@@ -190,7 +190,8 @@ def signature_rows(docs: DataFrame, length: int, percent: int) -> DataFrame:
 def candidate_groups(signatures: DataFrame, copies: DataFrame) -> DataFrame:
     """``members, n, doc``: the different groups of ``n`` sets that share a signature.
 
-    ``copies(a, b)`` names the first document ``b`` with the same set as ``a``.
+    ``copies(a, b)`` names the first document ``b`` with the same set as ``a``,
+    for documents that have one set only.
     """
     same = Window.partitionBy("signature")
     shared = (
@@ -289,8 +290,13 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     firsts = (sets.where("n_shingles > 0").groupBy("set_key")
               .agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1"))
     copies = (join_skewed(sets.select("set_key", F.col("doc").alias("a")), firsts, "set_key", "n")
-              .where("a <> b").groupBy("a").agg(F.min("b").alias("b")).checkpoint())
-    groups = candidate_groups(signature_rows(docs, length, percent), copies).checkpoint()
+              .where("a <> b").select("a", "b").distinct().checkpoint())
+    # Where rows with different texts share an id, another document stands for some of them only.
+    mixed = (sets.where("n_shingles > 0").groupBy(F.col("doc").alias("a"))
+             .agg(F.min(F.xxhash64("set_key")).alias("low"), F.max(F.xxhash64("set_key")).alias("high"))
+             .where("low < high").select("a").checkpoint())
+    replaced = copies.join(broadcast_if_small(mixed), "a", "left_anti")
+    groups = candidate_groups(signature_rows(docs, length, percent), replaced).checkpoint()
     sketched = sets.select("doc", "n_shingles", "sketch")
     first = centre_pairs(groups, sketched, percent).checkpoint()
     links = similar_pairs(first, docs, sets, length, percent).checkpoint()
