@@ -13,6 +13,9 @@ that runs it over a folder of tables:
 * ``chat_format``     -- render conversations with a loss mask
 * ``web_archive``     -- write and read WARC files, ordered capture index
 * ``vector_join``     -- link vectors by cosine
+* ``conversation_trie`` -- which conversations begin with the same turns
+* ``source_divergence`` -- how the words of a source differ from the others
+* ``packing``         -- pack tokenised documents into sequences of one length
 
 ``components`` and ``batches`` are shared helpers.
 """
