@@ -11,8 +11,8 @@ The most telling words come from a dominance skyband.  A word dominates
 another of the same source if it is at least as frequent there, at most as
 frequent in the language and earlier in byte order: it then ranks before the
 other whatever the totals are.  So each partition keeps only words that fewer
-than ``TOP`` others dominate; these skybands are merged into one in the same
-way, and only what is left is ranked exactly.  No source is ever sorted whole.
+than ``TOP`` others dominate, and only the merged skybands are ranked exactly.  No
+source is ever sorted whole.
 
 Null texts, languages and sources count as empty ones.  Rows that repeat are
 documents of their own.  A source without words still has its distances; an
@@ -21,6 +21,7 @@ empty table gives no rows.  Columns other than these three are left out.
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -36,8 +37,8 @@ TOP = 200
 
 #: Different words that a task counts before it hands the counts on.
 COUNTED_AT_ONCE = 500_000
-#: Words compared with each other at once.
-STEP = 512
+#: Words compared with each other at once: few while nothing is known, then more.
+FIRST_STEP, LAST_STEP = 512, 8192
 #: Cells of a word-by-source table that a task works on at once.
 CELLS = 1 << 20
 
@@ -165,16 +166,31 @@ def skyband(frequent: np.ndarray, rare: np.ndarray, top: int) -> np.ndarray:
 
     One row dominates a later one if ``frequent`` is no lower and ``rare`` no higher.
     """
-    kept = np.zeros(0, np.int64)
-    for start in range(0, len(frequent), STEP):
-        new = np.arange(start, min(start + STEP, len(frequent)))
+    kept, start, step = np.zeros(0, np.int64), 0, FIRST_STEP
+    while start < len(frequent):
+        new = np.arange(start, min(start + step, len(frequent)))
+        new = new[frequent[new] > _bar(frequent[kept], rare[kept], rare[new], top)]
         # Whoever is dominated often enough is so by kept rows and its own step alone.
         seen = np.append(kept, new)
-        dominates = (frequent[seen] >= frequent[new, None]) & (rare[seen] <= rare[new, None]) & (seen < new[:, None])
-        kept = np.append(kept, new[dominates.sum(axis=1) < top])
+        dominated = [((frequent[seen] >= frequent[i]) & (rare[seen] <= rare[i]) & (seen < i)).sum() for i in new]
+        kept = np.append(kept, new[np.array(dominated, np.int64) < top])
+        start, step = start + step, min(2 * step, LAST_STEP)
     return kept
 
 
+def _bar(frequent: np.ndarray, rare: np.ndarray, limits: np.ndarray, top: int) -> np.ndarray:
+    """For each limit the ``top``-th highest ``frequent`` among rows with ``rare`` up to it, else -1."""
+    order = np.argsort(rare, kind="stable")
+    highest, bars = [], []
+    for value in frequent[order].tolist():
+        if len(highest) < top:
+            heapq.heappush(highest, value)
+        else:
+            heapq.heappushpop(highest, value)
+        bars.append(highest[0] if len(highest) == top else -1)
+    return np.array([-1, *bars])[np.searchsorted(rare[order], limits, "right")]
+
+
 def telling_words(rows: DataFrame, top: int = TOP) -> DataFrame:
     """Reduce ``lang, source, term, n, lang_n`` to the skyband of each source in each partition."""
     def run(batches):
@@ -223,17 +239,16 @@ def audit_sources(docs: DataFrame, top: int = TOP, min_documents: int = MIN_DOCU
 
     used = (words.where("term <> ''").select("lang", "term", "lang_n", F.explode("by_source").alias("s"))
             .select("lang", "s.source", "term", "s.n", "lang_n"))
-    merged = telling_words(telling_words(used, top).repartition("lang", "source"), top)
     terms = (
-        merged.join(F.broadcast(groups), ["lang", "source"])
+        telling_words(used, top).join(F.broadcast(groups), ["lang", "source"])
         .withColumns({"p": F.expr(_share("n", "total")), "q": F.expr(_share("lang_n", "lang_total"))})
         .where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                 F.expr("(p - q) * (p - q) div q").alias("value"))
     )
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return (pairs.unionByName(terms).withColumn("rank", F.row_number().over(order))
-            .where((F.col("part") == "pair") | (F.col("rank") <= top)))
+    # Each partition hands on only its first ``top`` words of a source.
+    ranked = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    return pairs.withColumn("rank", ranked).unionByName(terms.withColumn("rank", ranked).where(F.col("rank") <= top))
 
 
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
