@@ -1,6 +1,7 @@
 """Packing against an exact round trip.  All texts are made up for the tests."""
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -71,7 +72,9 @@ def test_pieces_give_back_all_tokens(spark):
         got[p.doc_id, p.doc_tokens] += p.ids
     expected = {(doc_id, len(expected_ids(text))): expected_ids(text) for doc_id, text, _ in rows}
     assert got == expected
-    assert packing.with_checksum(pieces).count() == len(found)
+    checked = packing.pack_documents(docs, FOLDER, window=128, checksums=True).collect()
+    assert (sorted((p.doc_tokens, p.start, p.ids_crc32) for p in checked)
+            == sorted((p.doc_tokens, p.start, zlib.crc32(np.array(p.ids, "<u4"))) for p in found))
 
 
 def test_no_documents(spark):

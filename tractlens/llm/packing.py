@@ -27,7 +27,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +56,14 @@ FIT_STEPS = 2000
 #: Text bytes that are tokenised at once; one longer text is done alone.
 TEXT_BYTES = 4 << 20
 
+#: Token ids that a writing task holds in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 #: Sequences of one block of documents start at a multiple of this number.
 BLOCK_SEQUENCES = 1 << 40
 
 TOKENS = "block long, doc_id long, ids array<int>, tail int, tail_rank long, windows_before long"
-PIECES = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, "
-          "offset long")
+PLACES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=2)
@@ -70,14 +72,18 @@ def encoder(folder: str) -> Callable[[str], np.ndarray]:
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    steady = Tokenizer.from_file(os.path.join(folder, VOCABULARY_FILE))
-    steady.encode_special_tokens = True
+
+    @cache
+    def steady() -> Tokenizer:
+        tokens = Tokenizer.from_file(os.path.join(folder, VOCABULARY_FILE))
+        tokens.encode_special_tokens = True
+        return tokens
 
     def encode(text: str) -> np.ndarray:
         try:
             return fast.encode_to_numpy(text, disallowed_special=())
         except ValueError:  # its split pattern gives up on very long runs of white space
-            return np.array(steady.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(steady().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
@@ -229,11 +235,13 @@ class Plan:
             sequence, begin, rest = sequence + 1, begin + size, rest - size
 
 
-def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
+def pack(tokens: DataFrame, window: int = WINDOW, checksums: bool = False) -> DataFrame:
     """Cut the documents of a written ``tokenize`` result into pieces with their places.
 
-    Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``;
-    the pieces of a sequence fill it from offset 0 without gaps.
+    Returns ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``;
+    the pieces of a sequence fill it from offset 0 without gaps.  With
+    ``checksums``, ``ids_crc32`` stands for the ids: the checksum of them as
+    little-endian 32-bit numbers.
     """
     shared_folder(tokens.sparkSession)
     by_block = tokens.groupBy("block", "tail").agg(F.count("*").alias("pieces")).checkpoint()
@@ -266,40 +274,29 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
             # Pieces follow each other as the ids do, so the ids stay as they are.
             start, length, size, sequence, offset = np.array(found, np.int64).reshape(-1, 5).T
             ends = np.append(0, np.cumsum(length)).astype(np.int32)
-            cut = pa.ListArray.from_arrays(pa.array(ends), ids.flatten())
+            if checksums:
+                data = ids.flatten().to_numpy().astype("<u4", copy=False)
+                content = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            else:
+                content = pa.ListArray.from_arrays(pa.array(ends), ids.flatten())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kept, pa.int64()), pa.array(start), pa.array(length), cut, pa.array(size),
-                 pa.array(sequence), pa.array(offset)],
-                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+                [pa.array(kept, pa.int64()), pa.array(start), pa.array(length), pa.array(size),
+                 pa.array(sequence), pa.array(offset), content],
+                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", last.split()[0]])
 
-    return tokens.join(broadcast_if_small(firsts), ["block", "tail"]).mapInArrow(run, PIECES)
+    last = "ids_crc32 long" if checksums else "ids array<int>"
+    return tokens.join(broadcast_if_small(firsts), ["block", "tail"]).mapInArrow(run, f"{PLACES}, {last}")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW, checksums: bool = False) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` and pack them; token ids are written once to the shared folder."""
     spark = docs.sparkSession
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
-    tokenize(docs, tokenizer_dir, window).write.parquet(path)
-    return pack(spark.read.parquet(path), window)
-
-
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, the checksum of the ids as little-endian 32-bit numbers."""
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            data, bounds = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            columns = {"ids_crc32": pa.array(sums, pa.int64())}
-            yield pa.RecordBatch.from_arrays([columns.get(n, batch.column(n) if n in batch.schema.names else None)
-                                              for n in names], names=names)
-
-    return pieces.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    tokenize(docs, tokenizer_dir, window).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return pack(spark.read.parquet(path), window, checksums)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents; ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return with_checksum(pack_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"]))
+    return pack_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], checksums=True)
