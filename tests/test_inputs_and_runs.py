@@ -55,7 +55,8 @@ def test_rating_density_equals_its_formula(spark, odd):
 
 def test_results_follow_replaced_inputs_and_folders(spark, sf0001, odd, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf0001, folder)
+    shutil.copytree(sf0001, folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the samples may be read-only
     before = comparison.distinct_location_count(spark, folder).first()[0]
     half = spark.read.parquet(f"{sf0001}/reference_locs.parquet").where("location_id % 2 = 0").toPandas()
     half.to_parquet(f"{folder}/reference_locs.parquet")

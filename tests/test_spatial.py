@@ -1,7 +1,10 @@
 """Point-in-polygon join: hand cases, brute force on random and real layers."""
 
 import os
+import random
+from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -134,6 +137,65 @@ def test_real_tract_layer_matches_brute_force(spark, sf0001):
     assert got == expected
 
 
+def exact_contains(rings, px, py):
+    """The containment rule in exact arithmetic."""
+    return brute_contains([[[Fraction(x), Fraction(y)] for x, y in ring] for ring in rings],
+                          Fraction(px), Fraction(py))
+
+
+def city(rng, width, n=12):
+    """Tracts ``width`` wide that tile a square: jagged shared borders, one hole, one tract in it."""
+    step = width / 16
+    corner = {(i, j): (10 + i * width + step * rng.randrange(5), 40 + j * width + step * rng.randrange(5))
+              for i in range(n + 1) for j in range(n + 1)}
+    middle = {}
+    for (i, j), (x, y) in corner.items():
+        for near in ((i + 1, j), (i, j + 1)):
+            if near in corner:
+                middle[(i, j), near] = ((x + corner[near][0]) / 2, (y + corner[near][1]) / 2 + step * rng.randrange(3))
+    tracts = []
+    for i in range(n):
+        for j in range(n):
+            around = [(i, j), (i + 1, j), (i + 1, j + 1), (i, j + 1), (i, j)]
+            ring = [p for a, b in zip(around, around[1:])
+                    for p in (corner[a], middle[min((a, b), (b, a), key=lambda k: k not in middle)])]
+            tracts.append(("t", f"{i:02}{j:02}", 0, [ring]))
+    x, y = 10 + 1.5 * width, 40 + 1.5 * width
+    hole = [(x, y), (x + step, y), (x + step, y + step), (x, y + step)]
+    tracts[n + 1] = ("t", "0101", 0, [*tracts[n + 1][3], hole])
+    return [*tracts, ("t", "hole", 0, [hole])]
+
+
+@pytest.mark.parametrize("width", [2.0 ** -7, 1.0])  # about 0.01 degrees, and counties
+def test_leaves_hold_few_edges_and_agree_with_exact_arithmetic(spark, width):
+    rng = random.Random(7)
+    tracts = city(rng, width)
+    vertices = [p for _, _, _, rings in tracts[::12] for ring in rings for p in ring]
+    points = vertices + [(10 + width * rng.randrange(1600) / 128, 40 + width * rng.randrange(1600) / 128)
+                         for _ in range(250)]
+    layer = spark.createDataFrame([(a, b, c, as_float(rings)) for a, b, c, rings in tracts], LAYER_SCHEMA)
+    index = PolygonIndex(layer)
+    assert 0 < index.most_edges <= 6  # as many as meet in a vertex
+    found = {(r.px, r.py, r.feature_key) for r in index.locate(
+        spark.createDataFrame(points, "lon double, lat double")).collect()}
+    assert found == {(x, y, key) for x, y in points for _, key, _, rings in tracts if exact_contains(rings, x, y)}
+
+
+def test_a_point_in_a_city_meets_few_tracts(spark):
+    layer = spark.createDataFrame([(a, b, c, as_float(r)) for a, b, c, r in city(random.Random(1), 2.0 ** -7, 20)],
+                                  LAYER_SCHEMA)
+    per_cell = PolygonIndex(layer).leaves.where("not interior").groupBy("size", "cx", "cy").count()
+    assert per_cell.agg(F.max("count")).first()[0] <= 8
+
+
+def test_shuffled_join_gives_the_same(spark, sf0001):
+    layer = read_layer(spark, sf0001, "tribal")
+    locs = spark.read.parquet(os.path.join(sf0001, "reference_locs.parquet"))
+    shuffled = PolygonIndex(layer, broadcast_max_edges=0).locate(locs, "longitude", "latitude")
+    assert not PolygonIndex(layer, broadcast_max_edges=0).broadcastable
+    assert set(shuffled.collect()) == set(PolygonIndex(layer).locate(locs, "longitude", "latitude").collect())
+
+
 def test_plan_is_an_equi_join_without_python(spark, sf0001):
     layer = read_layer(spark, sf0001, "tract2020")
     locs = spark.read.parquet(os.path.join(sf0001, "reference_locs.parquet"))

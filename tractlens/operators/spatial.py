@@ -1,192 +1,176 @@
 """Point-in-polygon join over lon/lat polygon layers, as an equi-join.
 
 Catalyst has no spatial index: a bare containment predicate would become a
-nested-loop join.  This operator turns it into an equi-join on grid cells:
-
-1. Every polygon part gets its bounding box and a grid *level*: the cell size
-   ``base_cell_deg * 2**level`` is the smallest that covers the box with at
-   most ``cells_per_axis`` cells per axis, so a part is copied into a bounded
-   number of cells whatever its size, and small tracts and large states share
-   one index.  Cells no edge touches are either dropped (outside) or kept as
-   *interior* without the rings: points there are inside without a test.
+nested-loop join.  This operator turns it into an equi-join on the leaves of
+quadtrees:
+
+1. Every polygon part is cut into square cells whose sides are powers of two.
+   A cell splits until at most ``MAX_EDGES`` edges of the part meet it, so
+   cells are small where borders are, whether a part is a city tract or a
+   state.  A leaf keeps only those edges.  Cells outside the part are dropped;
+   cells wholly inside are kept as *interior* and need no test.
 2. Points are reduced to distinct coordinates first, so a coordinate held by
-   millions of rows (a shelter, a default point) is tested once; this also
-   removes the hot keys before any shuffle.
-3. Each distinct point gets one cell per level present in the index and is
-   equi-joined to the index on ``(level, cx, cy)``; the bounding box prunes,
-   then an exact test runs as built-in higher-order functions (no Python):
-   even-odd ray crossings over the outer ring and its holes, where a point on
-   the outer ring counts as inside and a point on a hole's ring stays inside.
-4. Results are joined back to the caller's rows on the coordinates.
-
-The index of a boundary layer is fixed in size (it does not grow with the
-point data).  It is broadcast only when its measured size (rows and vertex
-copies) is under ``broadcast_max_vertices``; otherwise both sides are
-shuffled on the cell key and AQE splits any skewed cell.
+   millions of rows (a shelter, a default point) is tested once.
+3. Each distinct point is equi-joined on the cell that holds it at each size in
+   use.  In a city it meets the few tracts whose border is near, however many
+   there are, and each test looks at a handful of edges.
+
+A test counts the edges that a ray from the point to the east crosses.  Of the
+edges east of a leaf only the latitudes matter, and those of neighbouring edges
+cancel out; what remains is kept with the leaf (``odd`` and ``steps``).  So the
+answer is the one that all edges would give.  A point on the outer ring counts
+as inside and a point on a hole's ring stays inside.
+
+The leaves of a boundary layer are fixed in size (they do not grow with the
+points).  They are broadcast only when their measured number is under
+``broadcast_max_edges``; otherwise both sides are shuffled on the cell.
 
 Edges are straight in lon/lat.  Rings must not cross the 180th meridian.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tractlens.functions.geo import valid_point
 
-BASE_CELL_DEG = 0.25
-MAX_LEVEL = 10
-BROADCAST_MAX_VERTICES = 4_000_000
-CELLS_PER_AXIS = 3
-
-
-def _indices(n: str) -> str:
-    """SQL for the array 0..n-1, empty when n is 0 (sequence(0, -1) would count down)."""
-    return f"slice(sequence(0, {n}), 1, {n})"
-
-
-def _ring_terms(xs: str, ys: str, idx: str, px: str, py: str) -> tuple[str, str]:
-    """SQL for (odd crossing count, point on ring) of one ring.
-
-    ``xs`` and ``ys`` are flat arrays of the ring's longitudes and latitudes.
-    Edge ``i`` runs from vertex ``i`` to vertex ``i + 1`` (wrapping, so an
-    unclosed ring is closed implicitly).  The crossing rule is half-open in
-    latitude, so a ray through a vertex counts once; the on-ring test uses
-    the same cross product, exact for axis-parallel edges.
+#: A leaf holds no more edges than this, unless it is the smallest that its part may have.
+MAX_EDGES = 4
+#: The smallest leaf is this many times shorter than the part, per edge: edges that lie on
+#: each other cannot be parted.
+DETAIL = 8
+
+#: Edges and leaves together; about 50 bytes each in memory.
+BROADCAST_MAX_EDGES = 4_000_000
+
+RING = ("struct<odd: boolean, steps: array<double>, "
+        "edges: array<struct<ax: double, ay: double, bx: double, by: double>>>")
+LEAF = (f"layer string, feature_key string, size int, cx long, cy long, interior boolean, outer {RING}, "
+        f"holes array<{RING}>")
+
+
+class _Ring:
+    """What a cell needs to know of one ring: its edges there and what lies to the east."""
+
+    def __init__(self, odd: bool, steps: list[float], edges: np.ndarray):
+        self.odd, self.steps, self.edges = odd, steps, edges
+
+    def within(self, x0: float, y0: float, side: float) -> _Ring:
+        """The same for the cell ``[x0, x0 + side) x [y0, y0 + side)`` inside this one."""
+        x1, y1 = x0 + side, y0 + side
+        ax, ay, bx, by = self.edges.T
+        beside = (np.maximum(ay, by) >= y0) & (np.minimum(ay, by) < y1)
+        east = beside & (np.minimum(ax, bx) >= x1)
+        near = beside & ~east & (np.maximum(ax, bx) >= x0)
+        steps = set(self.steps)
+        for y in self.edges[east][:, 1::2].ravel().tolist():
+            steps ^= {y}  # the end of one edge is the start of the next
+        odd = self.odd ^ bool(sum(y >= y1 for y in steps) % 2)
+        return _Ring(odd, [y for y in steps if y0 < y < y1], self.edges[near])
+
+    def settled(self) -> bool:
+        """All points of the cell are on the same side."""
+        return not len(self.edges) and not self.steps
+
+    def row(self) -> dict:
+        return {"odd": self.odd, "steps": self.steps,
+                "edges": [dict(zip(("ax", "ay", "bx", "by"), edge)) for edge in self.edges.tolist()]}
+
+
+def part_leaves(rings: list, max_edges: int = MAX_EDGES) -> Iterator[tuple]:
+    """``(size, cx, cy, interior, outer, holes)`` for every leaf of one polygon part."""
+    closed = []
+    for ring in rings:
+        points = np.array(ring, float).reshape(-1, 2)
+        closed.append(_Ring(False, [], np.hstack([points, np.roll(points, -1, axis=0)])))
+    if not closed or not len(closed[0].edges):
+        return
+    low, high = closed[0].edges[:, :2].min(axis=0), closed[0].edges[:, :2].max(axis=0)
+    size = math.ceil(math.log2(max((high - low).max(), 2.0 ** -20)))
+    smallest = size - math.ceil(math.log2(DETAIL * sum(len(ring.edges) for ring in closed)))
+    (x0, y0), (x1, y1) = (np.floor(corner / 2.0 ** size).astype(int).tolist() for corner in (low, high))
+    cells = [(size, cx, cy, closed) for cx in range(x0, x1 + 1) for cy in range(y0, y1 + 1)]
+    while cells:
+        size, cx, cy, around = cells.pop()
+        side = 2.0 ** size
+        outer, *holes = (ring.within(cx * side, cy * side, side) for ring in around)
+        if outer.settled() and not outer.odd or any(hole.settled() and hole.odd for hole in holes):
+            continue
+        holes = [hole for hole in holes if not hole.settled()]
+        if len(outer.edges) + sum(len(hole.edges) for hole in holes) > max_edges and size > smallest:
+            cells += [(size - 1, 2 * cx + i, 2 * cy + j, [outer, *holes]) for i in (0, 1) for j in (0, 1)]
+        else:
+            interior = outer.settled() and not holes
+            yield size, cx, cy, interior, None if interior else outer.row(), [hole.row() for hole in holes]
+
+
+def quadtree_leaves(layer: DataFrame, max_edges: int = MAX_EDGES) -> DataFrame:
+    """The leaves of every part of ``layer, feature_key, rings``; parts are cut independently."""
+    schema = to_arrow_schema(StructType.fromDDL(LEAF))
+    tasks = layer.sparkSession.sparkContext.defaultParallelism  # a layer is small but costly to cut
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                leaves = [(row["layer"], row["feature_key"], *leaf)
+                          for leaf in part_leaves(row["rings"] or [], max_edges)]
+                if leaves:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, field.type) for column, field in zip(zip(*leaves), schema)], schema=schema)
+
+    return layer.select("layer", "feature_key", "rings").repartition(tasks).mapInArrow(run, LEAF)
+
+
+def _inside_or_on(ring: str) -> tuple[str, str]:
+    """SQL for (odd number of crossings, point on the ring) of a leaf's ring at (px, py).
+
+    The crossing rule is half-open in latitude, so a ray through a vertex
+    counts once; the on-ring test uses the same cross product, exact for
+    axis-parallel edges.
     """
-    n = f"size({xs})"
-    nxt = f"if({idx} = {n} - 1, 0, {idx} + 1)"
-    ax, ay = f"{xs}[{idx}]", f"{ys}[{idx}]"
-    bx, by = f"{xs}[{nxt}]", f"{ys}[{nxt}]"
-    cross = f"(({px} - {ax}) * ({by} - {ay}) - ({bx} - {ax}) * ({py} - {ay}))"
-    crossing = (f"((({ay} > {py}) != ({by} > {py})) AND "
-                f"(signum({by} - {ay}) * {cross} < 0))")
-    on_segment = (f"({px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
-                  f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}) AND {cross} = 0)")
-    seq = _indices(n)
-    odd = f"aggregate({seq}, false, (acc, {idx}) -> acc != {crossing})"
-    on_ring = f"exists({seq}, {idx} -> {on_segment})"
+    cross = "((px - e.ax) * (e.by - e.ay) - (e.bx - e.ax) * (py - e.ay))"
+    crossing = f"(((e.ay > py) != (e.by > py)) AND (signum(e.by - e.ay) * {cross} < 0))"
+    east = f"aggregate({ring}.steps, {ring}.odd, (odd, step) -> odd != (step > py))"
+    odd = f"aggregate({ring}.edges, {east}, (odd, e) -> odd != {crossing})"
+    on_ring = (f"exists({ring}.edges, e -> px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+               f"AND py BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by) AND {cross} = 0)")
     return odd, on_ring
 
 
-def contains_sql(px: str = "px", py: str = "py") -> str:
-    """SQL boolean: the indexed part contains point (px, py).
-
-    Needs the index columns ``ox, oy`` (outer ring) and ``hx, hy`` (holes).
-    Inside-or-on the outer ring and not strictly inside any hole; the cheap
-    parity test runs first and the on-ring test only when it decides.
-    """
-    outer_odd, outer_on = _ring_terms("ox", "oy", "i", px, py)
-    hole_odd, hole_on = _ring_terms("hx[k]", "hy[k]", "j", px, py)
-    holes = f"exists({_indices('size(hx)')}, k -> {hole_odd} AND NOT {hole_on})"
-    return f"(size(ox) > 0 AND ({outer_odd} OR {outer_on}) AND NOT {holes})"
-
-
-def layer_parts(layer: DataFrame) -> DataFrame:
-    """Add each part's bounding box (outer ring) to a layer table.
-
-    Input columns: ``layer, feature_key, part_id, rings``.
-    """
-    outer = F.col("rings")[0]
-    xs = F.transform(outer, lambda v: v[0])
-    ys = F.transform(outer, lambda v: v[1])
-    return (layer.where(F.size("rings") > 0)
-            .withColumns({"min_lon": F.array_min(xs), "max_lon": F.array_max(xs),
-                          "min_lat": F.array_min(ys), "max_lat": F.array_max(ys)}))
-
-
-def _touches_sql(x0: str, y0: str, x1: str, y1: str) -> str:
-    """SQL: some edge's bounding box meets the closed rectangle [x0,x1]x[y0,y1].
-
-    Exact for axis-parallel edges and conservative for slanted ones (a cell
-    marked as touched is merely tested point by point).
-    """
-    def ring(xs: str, ys: str, idx: str) -> str:
-        n = f"size({xs})"
-        nxt = f"if({idx} = {n} - 1, 0, {idx} + 1)"
-        ax, ay, bx, by = f"{xs}[{idx}]", f"{ys}[{idx}]", f"{xs}[{nxt}]", f"{ys}[{nxt}]"
-        return (f"exists({_indices(n)}, {idx} -> least({ax}, {bx}) <= {x1} AND "
-                f"greatest({ax}, {bx}) >= {x0} AND least({ay}, {by}) <= {y1} AND "
-                f"greatest({ay}, {by}) >= {y0})")
-    holes = f"exists({_indices('size(hx)')}, k -> {ring('hx[k]', 'hy[k]', 'j')})"
-    return f"({ring('ox', 'oy', 'i')} OR {holes})"
-
-
-def grid_index(parts: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
-               max_level: int = MAX_LEVEL, cells_per_axis: int = CELLS_PER_AXIS) -> DataFrame:
-    """Explode each part into the grid cells its bounding box touches.
-
-    Each part gets the finest level at which its box spans at most
-    ``cells_per_axis`` cells per axis.  A cell that no edge of the part
-    touches lies wholly inside or wholly outside it: outside cells are
-    dropped, inside cells are kept as ``interior`` without their rings, so
-    points falling there need no exact test.
-    """
-    span = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    target = F.lit(float(cells_per_axis - 1) * base_cell_deg)
-    raw_level = F.ceil(F.log2(F.greatest(span, F.lit(1e-12)) / target))
-    level = F.least(F.greatest(raw_level, F.lit(0)), F.lit(max_level)).cast("int")
-    cell = F.lit(base_cell_deg) * F.pow(F.lit(2.0), F.col("level"))
-    with_level = parts.withColumn("level", level).withColumn("cell", cell)
-    x0 = F.floor(F.col("min_lon") / F.col("cell"))
-    x1 = F.floor(F.col("max_lon") / F.col("cell"))
-    y0 = F.floor(F.col("min_lat") / F.col("cell"))
-    y1 = F.floor(F.col("max_lat") / F.col("cell"))
-    rings = F.col("rings")
-    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
-    flat = {
-        "ox": F.transform(rings[0], lambda v: v[0]),
-        "oy": F.transform(rings[0], lambda v: v[1]),
-        "hx": F.transform(holes, lambda r: F.transform(r, lambda v: v[0])),
-        "hy": F.transform(holes, lambda r: F.transform(r, lambda v: v[1])),
-    }
-    cells = (with_level.withColumns(flat)
-             .withColumn("cx", F.explode(F.sequence(x0, x1)))
-             .withColumn("cy", F.explode(F.sequence(y0, y1)))
-             .withColumns({"__x0": F.col("cx") * F.col("cell"),
-                           "__x1": (F.col("cx") + 1) * F.col("cell"),
-                           "__y0": F.col("cy") * F.col("cell"),
-                           "__y1": (F.col("cy") + 1) * F.col("cell")}))
-    touched = F.expr(_touches_sql("__x0", "__y0", "__x1", "__y1"))
-    centre_in = F.expr(contains_sql("((__x0 + __x1) / 2)", "((__y0 + __y1) / 2)"))
-    cells = cells.withColumn("__touched", touched)
-    cells = (cells.where(F.col("__touched") | centre_in)
-             .withColumn("interior", ~F.col("__touched")))
-    empty1 = F.array().cast("array<double>")
-    empty2 = F.array().cast("array<array<double>>")
-    inner = F.col("interior")
-    return (cells.withColumns({
-        "ox": F.when(inner, empty1).otherwise(F.col("ox")),
-        "oy": F.when(inner, empty1).otherwise(F.col("oy")),
-        "hx": F.when(inner, empty2).otherwise(F.col("hx")),
-        "hy": F.when(inner, empty2).otherwise(F.col("hy"))})
-        .drop("cell", "__x0", "__x1", "__y0", "__y1", "__touched", "rings"))
+def contains_sql() -> str:
+    """SQL boolean: the part of a joined leaf contains its point (px, py)."""
+    outer_odd, outer_on = _inside_or_on("outer")
+    hole_odd, hole_on = _inside_or_on("hole")
+    return f"(({outer_odd} OR {outer_on}) AND NOT exists(holes, hole -> {hole_odd} AND NOT {hole_on}))"
 
 
 class PolygonIndex:
-    """A grid index over one or more boundary layers, reusable across joins."""
-
-    def __init__(self, layer: DataFrame, base_cell_deg: float = BASE_CELL_DEG,
-                 max_level: int = MAX_LEVEL,
-                 broadcast_max_vertices: int = BROADCAST_MAX_VERTICES,
-                 persist: bool = False, cells_per_axis: int = CELLS_PER_AXIS):
-        self.base_cell_deg = base_cell_deg
-        self.cells = grid_index(layer_parts(layer), base_cell_deg, max_level, cells_per_axis)
+    """The quadtree leaves of one or more boundary layers, reusable across joins."""
+
+    def __init__(self, layer: DataFrame, max_edges: int = MAX_EDGES,
+                 broadcast_max_edges: int = BROADCAST_MAX_EDGES, persist: bool = False):
+        self.leaves = quadtree_leaves(layer, max_edges)
         if persist:
-            self.cells = self.cells.persist(StorageLevel.MEMORY_AND_DISK)
-        # One small action over the fixed-size layer: which levels exist and
-        # how many vertex copies the index holds.  This is the size check that
-        # decides between a broadcast and a shuffled cell join.
-        stats = (self.cells
-                 .agg(F.collect_set("level").alias("levels"),
-                      F.sum(F.size("ox") + F.aggregate("hx", F.lit(0),
-                                                       lambda acc, r: acc + F.size(r)))
-                      .cast("long").alias("vertices"))
-                 .first())
-        self.levels = sorted(stats["levels"] or [])
-        self.vertex_copies = int(stats["vertices"] or 0)
-        self.broadcastable = self.vertex_copies <= broadcast_max_vertices
+            self.leaves = self.leaves.persist(StorageLevel.MEMORY_AND_DISK)
+        # One small action over the fixed-size layer: which cell sizes exist and
+        # how much the leaves hold.  This is the size check that decides between
+        # a broadcast and a shuffled join.
+        edges = F.coalesce(F.size("outer.edges"), F.lit(0)) + F.aggregate(
+            "holes", F.lit(0), lambda n, hole: n + F.size(hole["edges"]))
+        stats = self.leaves.agg(F.collect_set("size").alias("sizes"), F.max(edges).alias("most"),
+                                F.sum(edges + 1).alias("total")).first()
+        self.sizes = sorted(stats["sizes"])
+        self.most_edges = stats["most"] or 0
+        self.broadcastable = (stats["total"] or 0) <= broadcast_max_edges
 
     @staticmethod
     def _test_partitions(points: DataFrame) -> int:
@@ -194,45 +178,34 @@ class PolygonIndex:
         shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         return max(shuffle, spark.sparkContext.defaultParallelism)
 
-    def _cell_side(self) -> DataFrame:
-        side = self.cells.select("level", "cx", "cy", "layer", "feature_key", "interior",
-                                 "ox", "oy", "hx", "hy", "min_lon", "max_lon", "min_lat",
-                                 "max_lat")
-        return F.broadcast(side) if self.broadcastable else side
-
     def locate(self, points: DataFrame, lon: str = "lon", lat: str = "lat",
                distinct: bool = True) -> DataFrame:
         """``(px, py, layer, feature_key)`` for every containing feature.
 
         ``points`` may hold any rows; only distinct valid coordinates are
-        tested.  Points in no feature are absent here (see ``attach``).  With
-        ``distinct`` off, a feature whose several parts contain the point
-        appears once per part; callers that aggregate next (``collect_set``,
-        ``min``) save an exchange that way.
+        tested.  Points in no feature are absent here.  With ``distinct`` off,
+        a feature whose several parts contain the point appears once per part;
+        callers that aggregate next (``collect_set``, ``min``) save an exchange
+        that way.
         """
-        if not self.levels:
+        if not self.sizes:
             return points.sparkSession.createDataFrame(
                 [], "px double, py double, layer string, feature_key string")
         # Deduplicate first (map-side combined, so a coordinate shared by a
         # third of all rows shrinks to one row before it is shuffled), then
-        # spread the distinct points evenly: the containment test is the
-        # expensive part, and adaptive coalescing of the small distinct set
-        # would otherwise put it all in one task.
+        # spread the distinct points evenly: adaptive coalescing of the small
+        # distinct set would otherwise put it all in one task.
         pts = (points.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
                .where(valid_point("px", "py"))
                .distinct()
                .repartition(self._test_partitions(points)))
-        levels = F.array(*[F.lit(v) for v in self.levels])
-        cell = F.lit(self.base_cell_deg) * F.pow(F.lit(2.0), F.col("level"))
-        pts = (pts.withColumn("level", F.explode(levels))
-               .withColumn("cx", F.floor(F.col("px") / cell))
-               .withColumn("cy", F.floor(F.col("py") / cell)))
-        joined = pts.join(self._cell_side(), on=["level", "cx", "cy"], how="inner")
-        inside = joined.where(
-            F.col("interior")
-            | (F.col("px").between(F.col("min_lon"), F.col("max_lon"))
-               & F.col("py").between(F.col("min_lat"), F.col("max_lat"))
-               & F.expr(contains_sql("px", "py"))))
+        # Dividing by a power of two is exact, so a point never misses its cell.
+        side = F.pow(F.lit(2.0), F.col("size"))
+        pts = (pts.withColumn("size", F.explode(F.array(*[F.lit(size) for size in self.sizes])))
+               .withColumns({"cx": F.floor(F.col("px") / side), "cy": F.floor(F.col("py") / side)}))
+        leaves = F.broadcast(self.leaves) if self.broadcastable else self.leaves
+        joined = pts.join(leaves, ["size", "cx", "cy"])
+        inside = joined.where(F.col("interior") | F.expr(contains_sql()))
         out = inside.select("px", "py", "layer", "feature_key")
         return out.distinct() if distinct else out
 
@@ -241,15 +214,3 @@ class PolygonIndex:
         """``(px, py, feature_key)``: the smallest containing key of one layer."""
         located = self.locate(points, lon, lat, distinct=False).where(F.col("layer") == layer)
         return located.groupBy("px", "py").agg(F.min("feature_key").alias("feature_key"))
-
-
-def attach(rows: DataFrame, located: DataFrame, lon: str, lat: str,
-           key_name: str) -> DataFrame:
-    """Left-join located features back to the caller's rows by coordinates.
-
-    Rows whose point is missing or in no feature keep a NULL ``key_name``.
-    """
-    loc = located.select(F.col("px").alias("__px"), F.col("py").alias("__py"),
-                         F.col("feature_key").alias(key_name))
-    cond = (F.col(lon) == F.col("__px")) & (F.col(lat) == F.col("__py"))
-    return rows.join(loc, cond, "left").drop("__px", "__py")
