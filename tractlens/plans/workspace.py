@@ -11,7 +11,8 @@ Partitioning notes (what the plans do at scale):
 
 * True points and candidate points are reduced to distinct coordinates
   before the polygon join (see ``operators.spatial``); the per-point layer
-  keys come back through one equi-join on the coordinates.
+  keys come back through one equi-join on the coordinates, which deals the
+  rows of a common point to several tasks.
 * Candidates are joined to the location grid on ``(id, geocoder)``; the
   result-count window is partitioned by the same keys, so it reuses the
   join's partitioning and adds no exchange.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tractlens.functions.geo import great_circle_m, parse_coordinate
 from tractlens.functions.labels import location_class, territory_flag
+from tractlens.operators.skew import join_spread
 from tractlens.operators.spatial import PolygonIndex
 from tractlens.sources.crosswalk import clean_crosswalk, ruca_definitions
 from tractlens.sources.layers import LAYERS, read_layer, read_layers
@@ -155,9 +157,7 @@ class Workspace:
         """
         key = tuple(layers)
         if key not in self._located:
-            keys = self.true_point_keys(key)
-            cond = (F.col("longitude") == F.col("px")) & (F.col("latitude") == F.col("py"))
-            joined = self.locs.join(keys, cond, "left").drop("px", "py")
+            joined = join_spread(self.locs, self.true_point_keys(key), {"longitude": "px", "latitude": "py"})
             empty = F.array().cast("array<string>")
             self._located[key] = joined.withColumns(
                 {f"{n}_keys": F.coalesce(F.col(f"{n}_keys"), empty) for n in key})
@@ -288,14 +288,15 @@ class Workspace:
                           .select(F.lit(g).alias("geocoder"), "location_id", "result_id"))
         return stack(frames)
 
-    def with_tract(self, rows: DataFrame, lon: str, lat: str,
-                   name: str = "tract_geoid") -> DataFrame:
-        """Attach the smallest containing 2020 tract of each row's point."""
-        first = self.index("tract2020").first_feature(rows, "tract2020", lon, lat)
-        first = first.select(F.col("px").alias("__px"), F.col("py").alias("__py"),
-                             F.col("feature_key").alias(name))
-        cond = (F.col(lon) == F.col("__px")) & (F.col(lat) == F.col("__py"))
-        return rows.join(first, cond, "left").drop("__px", "__py")
+    def with_tract(self, rows: DataFrame, lon: str, lat: str, name: str = "tract_geoid",
+                   points: DataFrame | None = None) -> DataFrame:
+        """Attach the smallest containing 2020 tract of each row's point.
+
+        ``points`` may hold the same points, or more, and be cheaper to read.
+        """
+        points = rows if points is None else points
+        first = self.index("tract2020").first_feature(points, "tract2020", lon, lat)
+        return join_spread(rows, first.withColumnRenamed("feature_key", name), {lon: "px", lat: "py"}, counted=points)
 
     # ---- comparison -------------------------------------------------------
     def comparison(self, screened: bool = False, materialize: bool = True) -> DataFrame:
@@ -329,7 +330,7 @@ class Workspace:
             locs = locs.where(F.col("input_qc_fail") == F.lit(False))
             cands = cands.where(~((F.col("geocoder") == "degauss")
                                   & (F.col("precision").isNull() | (F.col("precision") == "zip"))))
-        cands = self.with_tract(cands, "lon", "lat")
+        cands = self.with_tract(cands, "lon", "lat", points=self.normalized())
         cands = cands.select(
             F.col("location_id").alias("id"), "geocoder", "result_id",
             F.col("precision").alias("degauss_precision"),
