@@ -8,6 +8,7 @@ from tractlens.functions.labels import (
     territory_flag,
     tier,
 )
+from tractlens.operators.reshape import figures
 
 
 def _tiers(spark, rows, rules):
@@ -93,20 +94,9 @@ def test_address_key_ignores_case_and_spacing_only(spark):
     assert out == ["12 CALLE SEñORIAL, PONCE", "12 CALLE SEñORIAL, PONCE"]
 
 
-def test_reshape_helpers(spark):
-    from pyspark.sql import functions as F
-
-    from tractlens.operators.reshape import preview, sort_report, stack_tables, widen
-    a = spark.createDataFrame([("x", 1)], "k string, v int")
-    b = spark.createDataFrame([("y", 2.5)], "k string, w double")
-    stacked = stack_tables({"a": a, "b": b}, label="src").collect()
-    assert {(r["k"], r["v"], r["w"], r["src"]) for r in stacked} == {("x", 1, None, "a"),
-                                                                       ("y", None, 2.5, "b")}
-    df = spark.createDataFrame([("s1", "t", 1), ("s1", "u", 2), ("s2", "t", 3), (None, "t", 4)],
-                               "state string, cls string, n int")
-    wide = {r["state"]: (r["t"], r["u"]) for r in
-            widen(df, ["state"], "cls", ["t", "u"], F.sum("n"), fill=0).collect()}
-    assert wide == {"s1": (1, 2), "s2": (3, 0), None: (4, 0)}
-    order = [r["state"] for r in sort_report(df, ["state", "n"], descending=("n",)).collect()]
-    assert order == ["s1", "s1", "s2", None]
-    assert [r["n"] for r in preview(df, ["n"], n=2).collect()] == [1, 2]
+def test_figures_of_a_report(spark):
+    report = spark.createDataFrame([("postgis", 1, "label", 2, None), (None, None, "x", 3, 0.5)],
+                                   "geocoder string, tier int, rank string, n long, share double")
+    found = {tuple(r) for r in figures(report, "s", "tier").collect()}
+    assert found == {("s", "postgis", "1", "n", 2.0), ("s", "postgis", "1", "share", None),
+                     ("s", None, None, "n", 3.0), ("s", None, None, "share", 0.5)}

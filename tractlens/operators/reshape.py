@@ -1,40 +1,21 @@
-"""Report shaping: stacking, widening, ordering and previews.
-
-Small helpers that keep report code declarative.  ``widen`` pivots over a
-known list of values (no extra pass to discover them); ``sort_report``
-orders with NULLs last in both directions, as the printed reports do.
-"""
+"""Report shaping: from wide tables to one long table of figures."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
-def stack_tables(tables: dict[str, DataFrame], label: str | None = None) -> DataFrame:
-    """Union by name; missing columns become NULL; optional source label column."""
-    frames = [df.withColumn(label, F.lit(name)) if label else df for name, df in tables.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def widen(df: DataFrame, keys: list[str], names: str, values: list[str], agg,
-          fill=None) -> DataFrame:
-    """Long to wide over the known ``values`` of column ``names``, zero- or value-filled."""
-    out = df.groupBy(*keys).pivot(names, values).agg(agg)
-    if fill is not None:
-        out = out.fillna(fill, subset=[v for v in values])
-    return out
-
-
-def sort_report(df: DataFrame, keys: list[str], descending: tuple[str, ...] = ()) -> DataFrame:
-    """Multi-key order, NULLs last; ``descending`` names the keys sorted high to low."""
-    order = [F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_last()
-             for k in keys]
-    return df.orderBy(*order)
-
+def figures(report: DataFrame, section: str, group: str | None = None) -> DataFrame:
+    """``section, geocoder, grp, measure, value``: one row per number of ``report``.
 
-def preview(df: DataFrame, keys: list[str], n: int = 6) -> DataFrame:
-    """The first ``n`` rows in report order (a top-n, planned as TakeOrderedAndProject)."""
-    return sort_report(df, keys).limit(n)
+    ``group`` names the key column beside ``geocoder``; other text is left out.
+    """
+    missing = F.lit(None).cast("string")
+    numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name != group]
+    pairs = [F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers]
+    return report.select(
+        F.lit(section).alias("section"),
+        (F.col("geocoder") if "geocoder" in report.columns else missing).alias("geocoder"),
+        (F.col(group).cast("string") if group else missing).alias("grp"), F.inline(F.array(*pairs)))

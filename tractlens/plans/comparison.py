@@ -91,8 +91,11 @@ def distinct_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations excluded, included and unknown under the state check."""
-    cmp = Workspace(spark, data_dir).comparison()
-    per_id = cmp.select("id", "input_qc_fail").distinct()
+    return count_checks(Workspace(spark, data_dir).comparison())
+
+
+def count_checks(rows: DataFrame) -> DataFrame:
+    per_id = rows.select("id", "input_qc_fail").distinct()
     flag = F.col("input_qc_fail")
     return per_id.agg(F.count_if(flag).alias("excluded"),
                       F.count_if(~flag).alias("included"),
@@ -101,8 +104,11 @@ def qc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """QC-passing locations per class, the NULL class included."""
-    cmp = Workspace(spark, data_dir).comparison()
-    per_id = (cmp.where(F.col("input_qc_fail") == F.lit(False))
+    return count_classes(Workspace(spark, data_dir).comparison())
+
+
+def count_classes(rows: DataFrame) -> DataFrame:
+    per_id = (rows.where(F.col("input_qc_fail") == F.lit(False))
               .select("id", "loc_class").distinct())
     return per_id.groupBy("loc_class").agg(F.count(F.lit(1)).alias("n_locations"))
 

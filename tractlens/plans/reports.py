@@ -35,7 +35,10 @@ CLASS_COLUMNS = {"territory": "territory", "tribal": "tribal",
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per geocoder: locations with one, several or no returned coordinates."""
-    summary = per_location(Workspace(spark, data_dir).comparison())
+    return match_rates(per_location(Workspace(spark, data_dir).comparison()))
+
+
+def match_rates(summary: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     out = summary.groupBy("geocoder").agg(
         n.alias("n_locations"),
@@ -48,9 +51,15 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """DeGAUSS precisions over distinct (id, precision, score) triples."""
-    cmp = Workspace(spark, data_dir).comparison()
-    triples = (cmp.where(F.col("geocoder") == "degauss")
-               .select("id", "degauss_precision", "degauss_score").distinct())
+    return match_types(degauss_matches(Workspace(spark, data_dir).comparison()))
+
+
+def degauss_matches(cmp: DataFrame) -> DataFrame:
+    return (cmp.where(F.col("geocoder") == "degauss")
+            .select("id", "degauss_precision", "degauss_score").distinct())
+
+
+def match_types(triples: DataFrame) -> DataFrame:
     score = F.col("degauss_score")
     labelled = triples.withColumn("precision", F.coalesce("degauss_precision", F.lit("Missing")))
     out = aggregate_with_quantiles(
@@ -72,8 +81,11 @@ def match_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """PostGIS rating distribution with missing and above-100 counts."""
     cmp = Workspace(spark, data_dir).comparison()
+    return match_scores(cmp.where(F.col("geocoder") == "postgis"))
+
+
+def match_scores(rows: DataFrame) -> DataFrame:
     rating = F.col("postgis_rating")
-    rows = cmp.where(F.col("geocoder") == "postgis")
     return aggregate_with_quantiles(
         rows, [],
         [F.min(rating).alias("min"), F.avg(rating).alias("mean"), F.max(rating).alias("max"),
@@ -88,7 +100,10 @@ def match_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location mean error, summarised by geocoder and multiplicity."""
-    summary = per_location(Workspace(spark, data_dir).comparison())
+    return accuracy(per_location(Workspace(spark, data_dir).comparison()))
+
+
+def accuracy(summary: DataFrame) -> DataFrame:
     err = F.col("mean_error_m")
     return aggregate_with_quantiles(
         summary, ["geocoder", "multiplicity"],
@@ -101,7 +116,10 @@ def spatial_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the candidate tract is the true tract, singles and multiples."""
-    summary = per_location(Workspace(spark, data_dir).comparison())
+    return concordance(per_location(Workspace(spark, data_dir).comparison()))
+
+
+def concordance(summary: DataFrame) -> DataFrame:
     share = F.col("share_correct")
     single = F.col("multiplicity") == "Single"
     multi = F.col("multiplicity") == "Multiple"
@@ -120,7 +138,7 @@ def tract_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
         pct(F.col("any_correct"), F.col("multiple_n")).alias("pct_any_correct"))
 
 
-def _scorecard(rows: DataFrame, group: str) -> DataFrame:
+def scorecard(rows: DataFrame, group: str) -> DataFrame:
     n = F.count(F.lit(1))
     verdict = F.col("gc_tract_correct")
     range_street = F.col("degauss_precision").isin("range", "street")
@@ -144,14 +162,14 @@ def _singletons(ws: Workspace) -> DataFrame:
 
 def class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singleton scorecard by geocoder and location class."""
-    return _scorecard(_singletons(Workspace(spark, data_dir)), "loc_class")
+    return scorecard(_singletons(Workspace(spark, data_dir)), "loc_class")
 
 
 def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Singleton scorecard by geocoder and report region of the true tract."""
     rows = _singletons(Workspace(spark, data_dir)).withColumn(
         "region", report_region("tract_geoid_true"))
-    return _scorecard(rows, "region")
+    return scorecard(rows, "region")
 
 
 def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +305,12 @@ def state_geocoder_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_class_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """QC-passing locations by containing state and class, zero-filled."""
     ws = Workspace(spark, data_dir)
-    cmp = ws.comparison()
-    per_id = (cmp.where(F.col("input_qc_fail") == F.lit(False))
+    return state_classes(ws, ws.comparison())
+
+
+def state_classes(ws: Workspace, rows: DataFrame) -> DataFrame:
+    """``rows`` name the locations, each at least once, with class and state check."""
+    per_id = (rows.where(F.col("input_qc_fail") == F.lit(False))
               .select("id", "loc_class").distinct())
     keys = ws.state_check.select(F.col("location_id").cast("string").alias("id"), "state_keys")
     placed = per_id.join(keys, "id").select("id", "loc_class",

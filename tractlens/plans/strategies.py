@@ -55,7 +55,7 @@ def assign_tiers(spark: SparkSession, data_dir: str, rules: str = "best") -> Dat
 
 
 # ---- best geocode -------------------------------------------------------------
-def best_tier_from(cmp: DataFrame) -> DataFrame:
+def best_tier_from(cmp: DataFrame, columns: list[str] = COMPARISON_COLUMNS) -> DataFrame:
     rows = cmp.where((F.col("input_qc_fail") == F.lit(False)) & (F.col("result_count") == 1))
     rows = rows.withColumn("tier", tier_expr("best"))
     # A location has at most one singleton row per geocoder, so the window
@@ -64,8 +64,7 @@ def best_tier_from(cmp: DataFrame) -> DataFrame:
     kept = rows.where(F.col("tier") == F.col("__best")).drop("__best")
     kept = kept.withColumn("gc_tract_correct",
                            F.when(F.col("tier") != UNRESOLVED_TIER, F.col("gc_tract_correct")))
-    return kept.withColumn("rank", best_tier_label("tier")).select(
-        *COMPARISON_COLUMNS, "rank", "tier")
+    return kept.withColumn("rank", best_tier_label("tier")).select(*columns, "rank", "tier")
 
 
 def build_best_tier(spark: SparkSession, data_dir: str, write: bool = True,
@@ -104,7 +103,7 @@ def build_best_centroid(spark: SparkSession, data_dir: str, write: bool = True,
     return out
 
 
-def _tier_measures(rows: DataFrame, keys: list[str]) -> DataFrame:
+def tier_measures(rows: DataFrame, keys: list[str]) -> DataFrame:
     n = F.count(F.lit(1))
     return aggregate_with_quantiles(
         rows, keys,
@@ -116,13 +115,13 @@ def _tier_measures(rows: DataFrame, keys: list[str]) -> DataFrame:
 def tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per best tier: rows, median error, share in the true tract (NULL counts)."""
     best = best_tier_from(Workspace(spark, data_dir).comparison())
-    return _tier_measures(best, ["tier", "rank"])
+    return tier_measures(best, ["tier", "rank"])
 
 
 def best_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier measures over the whole best-tier table, tied rows included."""
     best = best_tier_from(Workspace(spark, data_dir).comparison())
-    return _tier_measures(best, [])
+    return tier_measures(best, [])
 
 
 def candidate_centroid_spread(spark: SparkSession, data_dir: str) -> DataFrame:

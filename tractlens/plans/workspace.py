@@ -330,7 +330,16 @@ class Workspace:
             locs = locs.where(F.col("input_qc_fail") == F.lit(False))
             cands = cands.where(~((F.col("geocoder") == "degauss")
                                   & (F.col("precision").isNull() | (F.col("precision") == "zip"))))
-        cands = self.with_tract(cands, "lon", "lat", points=self.normalized())
+        return self.compare(locs, cands, self.normalized()).select(*COMPARISON_COLUMNS)
+
+    def compare(self, locs: DataFrame, cands: DataFrame, points: DataFrame | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+        """Cross locations with each geocoder's candidates, or a placeholder for a miss.
+
+        ``only`` may limit the result to some ``(id, geocoder)``; ``points`` is
+        as for ``with_tract``.
+        """
+        cands = self.with_tract(cands, "lon", "lat", points=points)
         cands = cands.select(
             F.col("location_id").alias("id"), "geocoder", "result_id",
             F.col("precision").alias("degauss_precision"),
@@ -338,12 +347,13 @@ class Workspace:
             F.col("rating").alias("postgis_rating"),
             F.col("lat").alias("lat_gc"), F.col("lon").alias("long_gc"), "tract_geoid")
         grid = locs.withColumn("geocoder", F.explode(F.array(*[F.lit(g) for g in GEOCODERS])))
+        if only is not None:
+            grid = grid.join(only, ["id", "geocoder"], "left_semi")
         joined = grid.join(cands, ["id", "geocoder"], "left")
         w = Window.partitionBy("id", "geocoder")
-        out = joined.withColumns({
+        return joined.withColumns({
             "failure": F.col("lat_gc").isNull() | F.col("long_gc").isNull(),
             "gc_diff_m": great_circle_m("long_gc", "lat_gc", "long_input", "lat_input"),
             "gc_tract_correct": F.col("tract_geoid_true") == F.col("tract_geoid"),
             "result_count": F.count(F.lit(1)).over(w),
         })
-        return out.select(*COMPARISON_COLUMNS)

@@ -9,8 +9,11 @@ the Parquet scan because every consumer selects only what it needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tractlens.sources.stages import read_stage, run_for, write_stage
+
 RINGS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
 
 NOMINATIM_ADDRESS = T.StructType([
@@ -111,23 +114,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read any Parquet stage, optionally under a declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV export (locations or comparisons) under a schema.
+    """Read headed CSV files under a schema, columns in the schema's order.
 
-    Empty fields and the text ``NA`` become NULL, as the exporting tools write
-    missing values.
+    Fields may be quoted, with inner quotes doubled, and then hold commas and
+    line breaks; a backslash is an ordinary character and white space is kept.
+    A field that is empty or exactly ``NA`` is missing.  A file is read by one
+    task, as only its start tells which line breaks end a record; publish large
+    tables as many files in one folder.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("nullValue", "NA")
-            .option("emptyValue", None)
-            .option("mode", "PERMISSIVE")
-            .csv(path))
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = (spark.read.schema(text).option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("maxCharsPerColumn", -1).option("mode", "FAILFAST").csv(path))
+    present = {f.name: F.when(~F.col(f.name).isin("", "NA"), F.col(f.name)) for f in schema}
+    return rows.select([present[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
+def import_locations(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+    """Store the location table published as CSV at ``path`` for the later stages."""
+    run_id = run_for(path, run_id)
+    write_stage(read_csv(spark, path, SCHEMAS["reference_locs"]), "locations", run_id)
+    return read_stage(spark, "locations", run_id)
