@@ -268,8 +268,10 @@ def left_over_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, p
     open_groups = placed.join(main, "members").join(sets, "doc")
     rest = open_groups.where("component <> main")
     apart = F.expr("x.members = y.members and x.component <> y.component")
+    # Large sets that share a common passage are told apart here, by their long sketches.
+    near = may_be_similar("x", "y", percent) & may_be_similar_in_full("x", "y", percent)
     return (
-        rest.alias("x").join(open_groups.alias("y"), apart & may_be_similar("x", "y", percent))
+        rest.alias("x").join(open_groups.alias("y"), apart & near)
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     )
 
@@ -300,7 +302,7 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     sketched = sets.select("doc", "n_shingles", "sketch")
     first = centre_pairs(groups, sketched, percent).checkpoint()
     links = similar_pairs(first, docs, sets, length, percent).checkpoint()
-    rest = left_over_pairs(groups, connected_components(links), sketched, percent)
+    rest = left_over_pairs(groups, connected_components(links), sets.drop("set_key"), percent)
     rest = rest.join(first, ["a", "b"], "left_anti")
     links = links.union(similar_pairs(rest, docs, sets, length, percent)).union(copies)
     found = connected_components(links).withColumnRenamed("id", "doc")
