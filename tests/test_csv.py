@@ -11,9 +11,10 @@ def test_text_comes_back_unchanged(spark, tmp_path):
     names = SCHEMAS["reference_locs"].names
     rows = [(7_000_000_000_000 + i, text, text, "NA", "", "00501", "PR", 18.4655394 + i, -1e-9)
             for i, text in enumerate(texts)] + [(1, *[None] * 8)]
-    for quoting, part in ((csv.QUOTE_MINIMAL, rows[::2]), (csv.QUOTE_ALL, rows[1::2])):  # two files in one folder
+    # two files in one folder
+    for quoting, end, part in ((csv.QUOTE_MINIMAL, "\r\n", rows[::2]), (csv.QUOTE_ALL, "\n", rows[1::2])):
         with open(tmp_path / f"{quoting}.csv", "w", encoding="utf-8", newline="") as file:
-            writer = csv.writer(file, quoting=quoting)
+            writer = csv.writer(file, quoting=quoting, lineterminator=end)
             writer.writerow(names)
             writer.writerows(part)
     found = sorted(tuple(r) for r in import_locations(spark, str(tmp_path)).collect())

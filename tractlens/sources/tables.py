@@ -119,7 +119,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Fields may be quoted, with inner quotes doubled, and then hold commas and
     line breaks; a backslash is an ordinary character and white space is kept.
-    A field that is empty or exactly ``NA`` is missing.  A file is read by one
+    A field that is empty or exactly ``NA`` is missing.  Where lines end in CR LF,
+    that pair inside a field is read as LF.  A file is read by one
     task, as only its start tells which line breaks end a record; publish large
     tables as many files in one folder.
     """
