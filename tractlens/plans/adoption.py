@@ -44,7 +44,7 @@ def retry_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     locs = reuse(ws.location_profile.where(F.col("input_qc_fail") == F.lit(False)).select(LOCATION_COLUMNS))
     retried = reuse(ingest_replies(reply_log(spark, data_dir)).select(CANDIDATE_COLUMNS).distinct())
     before = reuse(summarise(ws, locs, ws.normalized().select(CANDIDATE_COLUMNS)))
-    return adoption_figures(before, update_summary(ws, locs, before, retried))
+    return adoption_figures(before, reuse(update_summary(ws, locs, before, retried)))
 
 
 def adoption_figures(before: DataFrame, after: DataFrame) -> DataFrame:

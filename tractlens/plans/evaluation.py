@@ -52,7 +52,8 @@ def report_figures(ws: Workspace) -> DataFrame:
         figures(tier_measures(one_each, ["tier", "rank"]), "tier_performance", "tier"),
         figures(tier_measures(one_each, []), "best_overall"),
     ]
-    return reduce(DataFrame.unionByName, sections)
+    # Sections are small; finding each by itself keeps plans small too.
+    return reduce(DataFrame.unionByName, [reuse(section.coalesce(1)) for section in sections])
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, write: bool = True, run_id: str | None = None) -> DataFrame:
