@@ -53,7 +53,7 @@ def report_figures(ws: Workspace) -> DataFrame:
         figures(tier_measures(one_each, []), "best_overall"),
     ]
     # Sections are small; finding each by itself keeps plans small too.
-    return reduce(DataFrame.unionByName, [reuse(section.coalesce(1)) for section in sections])
+    return reduce(DataFrame.unionByName, [reuse(section) for section in sections])
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, write: bool = True, run_id: str | None = None) -> DataFrame:
