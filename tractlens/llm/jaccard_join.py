@@ -32,6 +32,9 @@ from tractlens.sources.stages import broadcast_if_small
 
 THIRDS = 3
 SKETCH = 16
+#: Members of a group that a task compares with as many others at a time.
+BLOCK = 500
+SEARCHING, SEARCHED = 1, 2
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -253,27 +256,93 @@ def centre_pairs(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def whole_cells(batches):
+    """Tables of the rows with the same ``cell``, from sorted batches."""
+    current, pieces = None, []
+    for batch in batches:
+        cells = batch.column("cell").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                if pieces and cells[start] != current:
+                    yield pa.Table.from_batches(pieces)
+                    pieces = []
+                current = cells[start]
+                pieces.append(batch.slice(start, end - start))
+    if pieces:
+        yield pa.Table.from_batches(pieces)
+
+
+def odd_in_full(sketched: list, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Parts odd in only one of sets ``i`` and ``j``, by long sketches; 0 if either has none.
+
+    The longer of two sketches is folded to the length of the other.
+    """
+    odd = np.zeros(len(i), np.int64)
+    lengths = np.array([0 if s is None else len(s) for s in sketched])
+    words = np.minimum(lengths[i], lengths[j])
+    for length in np.unique(words[words > 0]):
+        pairs = np.flatnonzero(words == length)
+        used, place = np.unique(np.concatenate([i[pairs], j[pairs]]), return_inverse=True)
+        folded = np.stack([np.bitwise_xor.reduce(sketched[k].reshape(-1, length)) for k in used])
+        left, right = place[:len(pairs)], place[len(pairs):]
+        order = np.argsort(left, kind="stable")
+        starts = np.flatnonzero(np.diff(left[order], prepend=-1))
+        for mine in np.split(order, starts[1:]):
+            bits = folded[left[mine[0]]] ^ folded[right[mine]]
+            odd[pairs[mine]] = np.bitwise_count(bits).sum(1, dtype=np.int64)
+    return odd
+
+
+def near_in_cell(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a cell's searching and searched sets that are not connected and may be similar."""
+    doc, component, size, role = (rows.column(c).to_numpy() for c in ("doc", "component", "n_shingles", "role"))
+    sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
+    x, y = np.flatnonzero(role & SEARCHING), np.flatnonzero(role & SEARCHED)
+    odd = np.zeros((len(x), len(y)), np.int64)
+    for word in range(SKETCH):
+        odd += np.bitwise_count(sketch[x, word][:, None] ^ sketch[y, word])
+    a, b = size[x][:, None], size[y]
+    near = ((component[x][:, None] != component[y]) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+            & ((100 + percent) * odd <= (100 - percent) * (a + b)))
+    i, j = (side[found] for side, found in zip((x, y), np.nonzero(near)))
+    if len(i):
+        full = odd_in_full(list(rows.column("long_sketch").to_numpy()), i, j)
+        keep = (100 + percent) * full <= (100 - percent) * (size[i] + size[j])
+        i, j = i[keep], j[keep]
+    return np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
+
+
 def left_over_pairs(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs within a group that are not connected yet and may be similar.
 
-    Members of the component that most of a group belongs to are not paired
-    with each other.
+    Members outside the component that most of a group belongs to search the
+    whole group.  A large group is cut into cells of at most about ``BLOCK``
+    searching and ``BLOCK`` searched members, which tasks compare on their own.
     """
     placed = (groups.select("members", "doc").join(components.withColumnRenamed("id", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     parts = placed.groupBy("members", "component").count()
-    main = (parts.groupBy("members")
-            .agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts"))
-            .where("parts > 1").select("members", F.col("most.component").alias("main")))
-    open_groups = placed.join(main, "members").join(sets, "doc")
-    rest = open_groups.where("component <> main")
-    apart = F.expr("x.members = y.members and x.component <> y.component")
-    # Large sets that share a common passage are told apart here, by their long sketches.
-    near = may_be_similar("x", "y", percent) & may_be_similar_in_full("x", "y", percent)
-    return (
-        rest.alias("x").join(open_groups.alias("y"), apart & near)
-        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
-    )
+    cut = (parts.groupBy("members").agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"))
+           .where("n > most.count")
+           .select("members", F.col("most.component").alias("main"), F.ceil(F.col("n") / BLOCK).alias("ys"),
+                   F.ceil((F.col("n") - F.col("most.count")) / BLOCK).alias("xs")))
+    roles = (F.when(F.col("component") == F.col("main"), F.array(F.lit(SEARCHED)))
+             .when(F.col("ys") == 1, F.array(F.lit(SEARCHING | SEARCHED)))
+             .otherwise(F.array(F.lit(SEARCHING), F.lit(SEARCHED))))
+    searching, place = F.col("role") == SEARCHING, F.xxhash64("doc")
+    others = F.sequence(F.lit(0).cast("long"), F.when(searching, F.col("ys")).otherwise(F.col("xs")) - 1)
+    cell = F.when(searching, F.xxhash64("members", F.pmod(place, "xs"), "other")).otherwise(
+        F.xxhash64("members", "other", F.pmod(place, "ys")))
+    dealt = (placed.join(cut, "members").withColumn("role", F.explode(roles)).withColumn("other", F.explode(others))
+             .select(cell.alias("cell"), "doc", "component", "role")
+             .join(sets.select("doc", "n_shingles", "sketch", "long_sketch"), "doc"))
+
+    def run(batches):
+        for rows in whole_cells(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(end) for end in near_in_cell(rows, percent)], ["a", "b"])
+
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
 
 
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
