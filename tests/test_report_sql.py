@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 import pytest
 
-from tractlens.plans import reports, strategies
+from tractlens.plans import distributions, reports, strategies
 from tractlens.plans.workspace import Workspace
 
 CASES = {
@@ -24,6 +24,19 @@ CASES = {
                              reports.TRACT_HOTSPOTS_FROM_COMPARISON_SQL),
     "tier_performance": (lambda s, d: strategies.tier_performance(s, d).drop("rank"),
                          strategies.TIER_PERFORMANCE_FROM_COMPARISON_SQL),
+    "tract_concordance": (reports.tract_concordance, reports.TRACT_CONCORDANCE_FROM_COMPARISON_SQL),
+    "region_scorecard": (reports.region_scorecard, reports.REGION_SCORECARD_FROM_COMPARISON_SQL),
+    "confidence_ranking": (reports.confidence_ranking, reports.CONFIDENCE_RANKING_FROM_SCREENED_SQL),
+    "largest_errors_top_k": (reports.largest_errors_top_k, reports.LARGEST_ERRORS_FROM_COMPARISON_SQL),
+    "misses_by_class": (reports.misses_by_class, reports.MISSES_BY_CLASS_FROM_COMPARISON_SQL),
+    "state_geocoder_scorecard": (reports.state_geocoder_scorecard,
+                                 reports.STATE_SCORECARD_FROM_COMPARISON_SQL),
+    "provider_tract_agreement": (reports.provider_tract_agreement,
+                                 reports.TRACT_AGREEMENT_FROM_COMPARISON_SQL),
+    "error_trend": (distributions.error_trend, distributions.ERROR_TREND_FROM_SCREENED_SQL),
+    "error_regression": (distributions.error_regression,
+                         distributions.ERROR_REGRESSION_FROM_SCREENED_SQL),
+    "score_error_r2": (distributions.score_error_r2, distributions.SCORE_ERROR_R2_FROM_SCREENED_SQL),
 }
 
 
@@ -36,6 +49,7 @@ def duck(spark, odd):
     con = duckdb.connect()
     for name in ("comparison", "screened"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}/*.parquet')")
+    con.execute(f"CREATE VIEW reference_locs AS SELECT * FROM read_parquet('{odd}/reference_locs.parquet')")
     return con
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from tractlens.plans.workspace import Workspace
 from tractlens.sources.stages import broadcast_if_small
 
 DENSITY_POINTS = 512
+#: Powers kept of a kernel's series, and how many bandwidths a kernel reaches.
+KERNEL_TERMS, KERNEL_REACH = 12, 9
 
 
 def box_stats(rows: DataFrame, value: str, keys: list[str], log10: bool = False,
@@ -108,13 +111,46 @@ def _scalars(df: DataFrame, *aggs) -> dict:
     return row.asDict() if row is not None else {}
 
 
+def binned_kernel_sums(values: DataFrame, value: str, low: float, h: float,
+                       x0: float, step: float, n_points: int) -> DataFrame:
+    """``grid_index, total``: sum of the Gaussian kernels of all values at grid points.
+
+    Values are gathered in bins of half a bandwidth.  With t and u the distances
+    of a grid point and of a value from the centre of the value's bin, in
+    bandwidths, the kernel is exp(-t^2 / 2) times the sum of He_k(t) u^k / k!
+    (Hermite polynomials).  A bin thus needs only the sums of the powers of u;
+    after ``KERNEL_TERMS`` powers the rest is below 1e-9 of the kernel's peak.
+    A bin reaches the grid points within ``KERNEL_REACH`` bandwidths, beyond
+    which kernels are below 1e-17, so the rows made depend on the grid and on
+    the range in bandwidths but not on how many values there are.
+    """
+    v = F.col(value)
+    number = F.floor((v - low) / (h / 2))
+    centre = F.lit(low) + (F.col("bin") + 0.5) * (h / 2)
+    bins = (values.select(number.alias("bin"), v.alias("v"))
+            .withColumn("u", (F.col("v") - centre) / h)
+            .groupBy("bin").agg(*[F.sum(F.pow("u", F.lit(k))).alias(f"m{k}") for k in range(KERNEL_TERMS)]))
+    hermite = [herme2poly([0] * k + [1]) / math.factorial(k) for k in range(KERNEL_TERMS)]
+    powers = [reduce(Column.__add__, [F.col(f"m{k}") * float(hermite[k][j])
+                                      for k in range(j, KERNEL_TERMS, 2)]) for j in range(KERNEL_TERMS)]
+    first = F.greatest(F.lit(0), F.ceil((centre - KERNEL_REACH * h - x0) / step))
+    last = F.least(F.lit(n_points - 1), F.floor((centre + KERNEL_REACH * h - x0) / step))
+    reached = (bins.select(centre.alias("centre"), first.alias("first"), last.alias("last"),
+                           *[c.alias(f"c{j}") for j, c in enumerate(powers)])
+               .where("first <= last").withColumn("k", F.explode(F.sequence("first", "last")))
+               .withColumn("t", (F.lit(x0) + F.col("k") * step - F.col("centre")) / h))
+    series = reduce(lambda total, j: total * F.col("t") + F.col(f"c{j}"),
+                    reversed(range(KERNEL_TERMS - 1)), F.col(f"c{KERNEL_TERMS - 1}"))
+    return (reached.groupBy((F.col("k") + 1).cast("int").alias("grid_index"))
+            .agg(F.sum(series * F.exp(-F.col("t") * F.col("t") / 2)).alias("total")))
+
+
 def kernel_density(values: DataFrame, value: str, n_points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density on an even grid (Silverman's rule bandwidth).
 
     h = 0.9 * min(sd, IQR / 1.34) * n^(-1/5), falling back to sd and then 1;
-    the grid runs from min - 3h to max + 3h.  Values are first counted per
-    distinct value; each distinct value then adds its weighted kernel to all
-    grid points, and a grouped sum per grid point finishes the estimate.
+    the grid runs from min - 3h to max + 3h.  Equals the sum over all values to
+    within 1e-7 (see ``binned_kernel_sums``).
     """
     spark = values.sparkSession
     v = F.col(value)
@@ -135,20 +171,13 @@ def kernel_density(values: DataFrame, value: str, n_points: int = DENSITY_POINTS
         spread = sd if sd > 0 else 1.0
     h = 0.9 * spread * n ** (-0.2)
     x0 = s["lo"] - 3 * h
-    x1 = s["hi"] + 3 * h
-    step = (x1 - x0) / (n_points - 1)
-    weights = values.where(v.isNotNull()).groupBy(v.alias("__v")).agg(
-        F.count(F.lit(1)).alias("__w"))
-    spread_rows = (weights.withColumn("__k", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
-                   .withColumn("__x", F.lit(x0) + F.col("__k") * F.lit(step)))
+    step = (s["hi"] + 3 * h - x0) / (n_points - 1)
+    sums = binned_kernel_sums(present, value, s["lo"], h, x0, step, n_points)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    kernel = F.col("__w") * F.exp(-F.pow((F.col("__x") - F.col("__v")) / F.lit(h), 2) / 2)
-    sums = spread_rows.groupBy((F.col("__k") + 1).cast("int").alias("grid_index")).agg(
-        F.sum(kernel).alias("__s"))
     return (grid.join(sums, "grid_index", "left")
             .select("grid_index",
                     (F.lit(x0) + (F.col("grid_index") - 1) * F.lit(step)).alias("x"),
-                    (F.coalesce(F.col("__s"), F.lit(0.0)) * F.lit(norm)).alias("density")))
+                    (F.greatest(F.coalesce("total", F.lit(0.0)), F.lit(0.0)) * F.lit(norm)).alias("density")))
 
 
 def rating_density(spark: SparkSession, data_dir: str,
@@ -232,3 +261,38 @@ def score_error_r2(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.var_pop(x).alias("__vx"), F.var_pop(y).alias("__vy"))
     ok = (F.col("n") >= 2) & (F.col("__vx") > 0) & (F.col("__vy") > 0)
     return out.select("n", F.when(ok, F.pow(F.col("__r"), 2)).alias("r2"))
+
+
+# Reference SQL (DuckDB) over the screened comparison (view ``screened``).
+ERROR_TREND_FROM_SCREENED_SQL = """
+WITH r AS (SELECT postgis_rating AS x, gc_diff_m AS y FROM screened
+           WHERE geocoder = 'postgis' AND postgis_rating IS NOT NULL AND gc_diff_m IS NOT NULL),
+e AS (SELECT min(x) AS lo, (max(x) - min(x)) / 20 AS width, max(x) AS hi FROM r),
+b AS (SELECT CASE WHEN width > 0 THEN least(floor((x - lo) / width) + 1, 20) ELSE 1 END AS bin, y,
+             lo, width, hi FROM r, e)
+SELECT CAST(bin AS INT) AS bin, any_value(lo + (bin - 1) * width) AS x_low,
+       any_value(CASE WHEN width > 0 THEN lo + bin * width ELSE hi END) AS x_high, count(*) AS n,
+       avg(y) AS mean_y, stddev_samp(y) / sqrt(count(*)) AS se_y
+FROM b GROUP BY bin
+"""
+
+ERROR_REGRESSION_FROM_SCREENED_SQL = """
+WITH r AS (SELECT * FROM screened
+           WHERE geocoder = 'degauss' AND degauss_score IS NOT NULL AND gc_diff_m IS NOT NULL),
+m AS (SELECT 'raw' AS mode, degauss_precision AS precision, degauss_score AS x, gc_diff_m AS y
+      FROM r WHERE gc_diff_m <= 1000
+      UNION ALL SELECT 'log', degauss_precision, degauss_score, log10(gc_diff_m) FROM r WHERE gc_diff_m > 0)
+SELECT mode, precision, count(*) AS n,
+       CASE WHEN max(x) > min(x) THEN covar_pop(x, y) / var_pop(x) END AS slope,
+       CASE WHEN max(x) > min(x) THEN avg(y) - avg(x) * covar_pop(x, y) / var_pop(x) END AS intercept
+FROM m GROUP BY mode, precision HAVING count(*) >= 2
+"""
+
+SCORE_ERROR_R2_FROM_SCREENED_SQL = """
+WITH r AS (SELECT degauss_score AS x, log10(gc_diff_m) AS y FROM screened
+           WHERE geocoder = 'degauss' AND degauss_precision IN ('range', 'street') AND gc_diff_m > 0
+             AND degauss_score IS NOT NULL)
+SELECT count(*) AS n, CASE WHEN max(x) > min(x) AND max(y) > min(y)
+                           THEN covar_pop(x, y) ** 2 / (var_pop(x) * var_pop(y)) END AS r2
+FROM r
+"""

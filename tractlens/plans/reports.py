@@ -568,3 +568,87 @@ SELECT tract_geoid_true, geocoder, count(DISTINCT id) AS n_locations,
 FROM comparison WHERE input_qc_fail = false AND tract_geoid_true IS NOT NULL
 GROUP BY tract_geoid_true, geocoder HAVING count(DISTINCT id) >= 10
 """
+
+TRACT_CONCORDANCE_FROM_COMPARISON_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="comparison")}),
+c AS (
+  SELECT geocoder, count(*) FILTER (WHERE multiplicity = 'Single') AS single_n,
+         count(*) FILTER (WHERE multiplicity = 'Single' AND share_correct = 1) AS single_correct,
+         count(*) FILTER (WHERE multiplicity = 'Multiple') AS multiple_n,
+         count(*) FILTER (WHERE multiplicity = 'Multiple' AND share_correct = 1) AS all_correct,
+         count(*) FILTER (WHERE multiplicity = 'Multiple' AND share_correct > 0) AS any_correct
+  FROM p WHERE share_correct IS NOT NULL GROUP BY geocoder)
+SELECT *, 100.0 * single_correct / nullif(single_n, 0) AS pct_single_correct,
+       100.0 * all_correct / nullif(multiple_n, 0) AS pct_all_correct,
+       100.0 * any_correct / nullif(multiple_n, 0) AS pct_any_correct
+FROM c
+"""
+
+REGION_SCORECARD_FROM_COMPARISON_SQL = """
+WITH r AS (SELECT *, left(tract_geoid_true, 2) AS state FROM comparison
+           WHERE input_qc_fail = false AND result_count = 1)
+SELECT geocoder,
+       CASE WHEN state IN ('72', '78') THEN 'Puerto Rico & USVI' WHEN state = '02' THEN 'Alaska'
+            WHEN state = '15' THEN 'Hawaii' WHEN state = '60' THEN 'American Samoa'
+            WHEN state IN ('66', '69') THEN 'Guam & Northern Marianas' ELSE 'Continental US' END AS region,
+       count(*) AS n, 100.0 * count(lat_gc) / count(*) AS match_rate,
+       CASE WHEN geocoder = 'degauss' THEN 100.0 * count(*) FILTER
+            (WHERE degauss_precision IN ('range', 'street')) / count(*) END AS pct_range_street,
+       avg(postgis_rating) AS mean_rating, quantile_cont(gc_diff_m, 0.5) AS median_error_m,
+       100.0 * count(*) FILTER (WHERE gc_tract_correct) / nullif(count(gc_tract_correct), 0)
+         AS pct_concordant
+FROM r GROUP BY 1, 2
+"""
+
+CONFIDENCE_RANKING_FROM_SCREENED_SQL = """
+WITH b AS (
+  SELECT id, gc_diff_m,
+         CASE geocoder
+           WHEN 'postgis' THEN CASE WHEN postgis_rating IS NULL THEN 'postgis'
+                                    WHEN postgis_rating = 0 THEN 'postgis - Rating = 0'
+                                    WHEN postgis_rating <= 20 THEN 'postgis - Rating ∈ (0,20]'
+                                    ELSE 'postgis - Rating > 20' END
+           WHEN 'degauss' THEN trim(concat('degauss ', degauss_precision))
+           ELSE geocoder END AS band
+  FROM screened WHERE gc_diff_m IS NOT NULL),
+s AS (SELECT band, any_value(gc_diff_m) AS e FROM b GROUP BY band, id HAVING count(*) = 1),
+g AS (SELECT band, count(*) AS n, min(e) AS min_error_m, avg(e) AS mean_error_m,
+             quantile_cont(e, 0.5) AS median_error_m, max(e) AS max_error_m FROM s GROUP BY band)
+SELECT *, rank() OVER (ORDER BY median_error_m) AS rank_by_median FROM g
+"""
+
+LARGEST_ERRORS_FROM_COMPARISON_SQL = """
+SELECT id, geocoder, result_id, location_source_value, gc_diff_m,
+       rank() OVER (PARTITION BY geocoder ORDER BY gc_diff_m DESC) AS rank_in_geocoder
+FROM comparison WHERE input_qc_fail = false AND gc_diff_m IS NOT NULL
+QUALIFY rank_in_geocoder <= 6
+"""
+
+MISSES_BY_CLASS_FROM_COMPARISON_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="comparison")})
+SELECT geocoder, loc_class, count(*) AS n_locations, count(*) FILTER (WHERE all_failed) AS n_missed,
+       100.0 * count(*) FILTER (WHERE all_failed) / count(*) AS pct_missed
+FROM p WHERE input_qc_fail = false GROUP BY geocoder, loc_class
+"""
+
+STATE_SCORECARD_FROM_COMPARISON_SQL = f"""
+WITH p AS ({PER_LOCATION_SQL.format(table="comparison")}),
+s AS (SELECT DISTINCT location_id AS id, state_abbr FROM reference_locs)
+SELECT state_abbr, geocoder, count(*) AS n_locations,
+       100.0 * count(*) FILTER (WHERE n_points >= 1) / count(*) AS pct_matched,
+       quantile_cont(mean_error_m, 0.5) AS median_error_m, 100.0 * avg(share_correct) AS pct_concordant
+FROM p LEFT JOIN s ON p.id = CAST(s.id AS VARCHAR) WHERE input_qc_fail = false GROUP BY ALL
+"""
+
+TRACT_AGREEMENT_FROM_COMPARISON_SQL = """
+WITH r AS (SELECT * FROM comparison
+           WHERE input_qc_fail = false AND result_count = 1 AND tract_geoid IS NOT NULL),
+p AS (SELECT a.geocoder AS geocoder_a, b.geocoder AS geocoder_b, a.tract_geoid = b.tract_geoid AS agree,
+             coalesce(a.tract_geoid = a.tract_geoid_true OR b.tract_geoid = a.tract_geoid_true, false) AS hit
+      FROM r a JOIN r b ON a.id = b.id AND a.geocoder < b.geocoder)
+SELECT geocoder_a, geocoder_b, count(*) AS n_locations, count(*) FILTER (WHERE agree) AS n_agree,
+       count(*) FILTER (WHERE agree AND hit) AS n_agree_correct,
+       count(*) FILTER (WHERE NOT agree AND hit) AS n_split_one_correct,
+       100.0 * count(*) FILTER (WHERE agree) / count(*) AS pct_agree
+FROM p GROUP BY ALL
+"""
