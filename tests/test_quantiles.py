@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tractlens.operators import quantiles
 from tractlens.operators.quantiles import aggregate_with_quantiles, grouped_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -56,3 +57,24 @@ def test_group_without_values_gets_null(spark):
                                    {"med": ("v", 0.5)})
     got = {r["g"]: r["med"] for r in out.collect()}
     assert got == {"a": 1.0, "b": None}
+
+
+def test_large_brackets_are_narrowed_before_they_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "VALUES_PER_TASK", 30)
+    sizes = []
+
+    def narrow(inside, info, keys, inner=quantiles._narrow):
+        before = inside.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        inside, info = inner(inside, info, keys)
+        sizes.append((before, inside.groupBy(*keys).count().agg(F.max("count")).first()[0]))
+        return inside, info
+
+    monkeypatch.setattr(quantiles, "_narrow", narrow)
+    rnd = random.Random(8)
+    rows = [("many", rnd.gauss(0, 1)) for _ in range(6000)]
+    rows += [("heavy", float(rnd.choice([1, 1, 1, rnd.random() * 9]))) for _ in range(3000)]
+    rows += [(None, rnd.random()) for _ in range(400)] + [("two", 1.0), ("two", 2.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = grouped_quantiles(df, ["g"], "v", PROBS, NAMES, accuracy=20)
+    compare(got, reference(df, ["g"]), ["g"])
+    assert sizes[0][0] > 300 and sizes[0][1] <= 30

@@ -14,6 +14,8 @@ in distributed steps:
    ties collapse and a bracket holds about 5 n / accuracy distinct values).
 3. Cumulative counts inside each bracket (a window over the small bracket
    table) give exact ranks; the values at ranks k and k + 1 are interpolated.
+   Brackets that may hold more than ``VALUES_PER_TASK`` distinct values are
+   first narrowed in rounds, each to about a fiftieth, so no task sorts more.
 4. A group whose bracket misses either rank (possible only for tiny groups,
    where the approximation degenerates) is recomputed with ``percentile``;
    such groups are small by construction.
@@ -34,6 +36,12 @@ from tractlens.sources.stages import broadcast_if_small, reuse
 
 ACCURACY = 10_000
 
+#: Distinct values of one bracket that a task may sort.
+VALUES_PER_TASK = 1_000_000
+
+#: Parts that a bracket is cut into when it is narrowed.
+PARTS = 100
+
 
 def _match(left: list[str], right: list[str]) -> Column:
     conds = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)]
@@ -49,6 +57,39 @@ def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inn
     return joined.drop(*[f"__r{c}" for c in cols])
 
 
+def _narrow(inside: DataFrame, info: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut brackets until none holds more than ``VALUES_PER_TASK`` distinct values.
+
+    ``inside`` has the distinct values ``__v`` of each bracket with their counts
+    ``__c``; ``info`` has the wanted ranks and the number of values ``__below``
+    the bracket.  Each round cuts a bracket at quantiles of its distinct values,
+    counts the rows of each part, and keeps from the part with the lower rank to
+    the part with the upper one.
+    """
+    inside = reuse(inside)
+    while (inside.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > VALUES_PER_TASK:
+        cuts = inside.groupBy(*keys).agg(F.percentile_approx(
+            "__v", F.array(*[F.lit(i / PARTS) for i in range(1, PARTS)]), 100 * PARTS).alias("__cuts"))
+        placed = _join_on(inside, broadcast_if_small(cuts), keys).withColumn(
+            "__part", F.size(F.filter("__cuts", lambda cut: cut < F.col("__v")))).drop("__cuts")
+        running = Window.partitionBy(*keys).orderBy("__part")  # at most PARTS rows
+        parts = placed.groupBy(*keys, "__part").agg(F.sum("__c").alias("__held"))
+        parts = _join_on(parts.withColumn("__to", F.sum("__held").over(running)), info, keys)
+        end = F.col("__below") + F.col("__to")
+        kept = parts.groupBy(*keys).agg(
+            F.min(F.when(end >= F.col("__k"), F.col("__part"))).alias("__first"),
+            F.min(F.when(end >= F.col("__k1"), F.col("__part"))).alias("__last"),
+            F.coalesce(F.max(F.when(end < F.col("__k"), F.col("__to"))), F.lit(0)).alias("__cut_off"))
+        kept = reuse(kept)
+        inside = reuse(_join_on(placed, broadcast_if_small(kept.drop("__cut_off")), keys)
+                       .where(F.col("__part").between(F.col("__first"), F.col("__last")))
+                       .drop("__part", "__first", "__last"))
+        info = reuse(_join_on(info, kept.select(*keys, "__cut_off"), keys, "left")
+                     .withColumn("__below", F.col("__below") + F.coalesce("__cut_off", F.lit(0)))
+                     .drop("__cut_off"))
+    return inside, info
+
+
 def grouped_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[float],
                       names: list[str], accuracy: int = ACCURACY) -> DataFrame:
     """One row per group with a non-NULL value: ``keys`` + one column per prob."""
@@ -86,9 +127,6 @@ def grouped_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[
                     & (F.col("__v") <= F.col("__ap")[i + m]))
     inside = (tagged.select(*sk, "__v", F.explode(hits).alias("__i"))
               .groupBy(*gk, "__v").agg(F.count(F.lit(1)).alias("__c")))
-    running = Window.partitionBy(*gk).orderBy("__v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("__cum", F.sum("__c").over(running))
     by_prob = F.arrays_zip(
         F.array(*[F.lit(i) for i in range(m)]).alias("i"),
         F.array(*[F.col(f"__below{i}") for i in range(m)]).alias("below"),
@@ -103,6 +141,13 @@ def grouped_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[
             .withColumn("__frac", h - F.floor(h))
             .withColumn("__k1", F.least(F.col("__k") + 1, F.col("__n")))
             .select(*gk, "__below", "__k", "__k1", "__frac"))
+    # A bracket spans less than 8 / accuracy of its group, so only huge groups need narrowing.
+    largest = stats.agg(F.max("__n")).first()[0] or 0
+    if largest * 8 / accuracy > VALUES_PER_TASK:
+        inside, info = _narrow(inside, info, gk)
+    running = Window.partitionBy(*gk).orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("__cum", F.sum("__c").over(running))
     rank_to = F.col("__below") + F.col("__cum")
     rank_from = rank_to - F.col("__c") + 1
     picked = _join_on(ranked, info, gk).groupBy(*gk).agg(
