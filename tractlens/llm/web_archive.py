@@ -158,7 +158,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 columns = list(zip(*found)) or [()] * len(names)
                 yield pa.RecordBatch.from_pydict(dict(zip(names, columns)), SCHEMA)
 
-    return archives.repartition("archive").mapInArrow(run, CAPTURES)
+    # a given number of partitions is not merged again, so archives are read side by side
+    return archives.repartitionByRange(max(1, archives.count()), "archive").mapInArrow(run, CAPTURES)
 
 
 SCHEMA = pa.schema([(name, pa.int64() if kind == "long" else pa.string())
@@ -234,7 +235,8 @@ def merge_captures(captures: DataFrame) -> DataFrame:
     """All captures in order of URL key and time.
 
     Tasks get ranges of keys, of about ``MERGED_ROWS`` captures each, and
-    merge the parts of the sorted runs that fall into their range.
+    merge the parts of the sorted runs that fall into their range.  Rows may
+    change places on their way there, so each run is put in order first.
     """
     shared_folder(captures.sparkSession)
     captures = captures.checkpoint()
@@ -251,7 +253,9 @@ def merge_captures(captures: DataFrame) -> DataFrame:
         while block := list(islice(merged, 10_000)):
             yield pa.RecordBatch.from_pydict(dict(zip(SCHEMA.names, zip(*block))), SCHEMA)
 
-    return captures.repartitionByRange(parts, "url_key", "captured_at", "page_id").mapInArrow(run, CAPTURES)
+    order = ["url_key", "captured_at", "page_id"]
+    return (captures.repartitionByRange(parts, *order).sortWithinPartitions("archive", *order)
+            .mapInArrow(run, CAPTURES))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
