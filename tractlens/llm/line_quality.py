@@ -16,8 +16,8 @@ from tractlens.llm.batches import map_batches, utf8
 
 #: The model is fitted on at most so many labelled documents.
 MAX_TRAINING_DOCS = 2000
-#: Longer documents are scored, but the model is not fitted on them.
-MAX_TRAINING_LINES = 64
+#: Of a longer document, the model is fitted on so many lines in a row.
+PASSAGE_LINES = 64
 STEPS = 150
 ACCEPTED = 0.3
 
@@ -165,6 +165,8 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> LineField:
     """Fit on a fixed random choice of at most ``max_docs`` labelled documents.
 
+    A document of more than ``PASSAGE_LINES`` lines is represented by a passage
+    of at most that many, from a place that depends on its id.
     ``labels(doc_id, quality)`` marks good documents with 1.  Held-out
     documents are not used.  Without labels of both kinds every document gets
     the same score.
@@ -174,9 +176,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING
         .groupBy("doc_id").agg(F.max("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     )
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .where(F.size(F.split("text", "\n")) <= MAX_TRAINING_LINES)
-            .select("doc_id", "text", "quality").collect())
+    lines = F.split("text", "\n")
+    place = F.pmod(F.xxhash64("doc_id"), F.ceil(F.size(lines) / PASSAGE_LINES)).cast("int")
+    passage = F.array_join(F.slice(lines, place * PASSAGE_LINES + 1, PASSAGE_LINES), "\n")
+    rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", passage.alias("text"), "quality").collect())
     rows.sort(key=lambda r: (r.doc_id, r.text))
     if not rows:
         return LineField()
