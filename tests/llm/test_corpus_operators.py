@@ -50,7 +50,7 @@ def test_url_rules_and_reputation(spark):
         spark.createDataFrame(labels, "page_id long, bad boolean")), "page_id")
     assert len(found) == len(rows)
     assert [(found[i].rule, found[i].verdict) for i in range(5)] == [
-        ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block"),
+        ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
         (None, "allow")]
     assert (found[0].host, found[1].path, found[5].host, found[6].path) == ("a.example.org", "/en/12", "", "")
     assert found[7].verdict == "block" and found[200].verdict == "allow"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tractlens.llm import line_quality
-from tractlens.llm.url_reputation import CERTAINTY, host_reputation
+from tractlens.llm.url_reputation import CERTAINTY, filter_urls, host_reputation
 
 
 @pytest.mark.parametrize("hosts_per_domain", [1, 6])
@@ -33,6 +33,13 @@ def test_no_pages_have_no_hosts(spark):
     assert host_reputation(spark.createDataFrame([], "host string, bad boolean")).count() == 0
 
 
+def test_longer_rules_block_parts_of_an_allowed_suffix(spark):
+    paths = {"/en/1": "block", "/en/19/a": "block", "/en/2": "allow", "/es/": "block", "/": "allow"}
+    pages = spark.createDataFrame([(path, f"https://www.example.org{path}") for path in paths], "page_id string, url string")
+    found = filter_urls(pages, spark.createDataFrame([], "page_id string, bad boolean"))
+    assert {r.page_id: r.verdict for r in found.collect()} == paths
+
+
 def test_long_documents_take_part_in_fitting(spark):
     rows = [(i, "\n".join(["the river walks over stone." if i % 2 else "$$ 77 $$ 77"] * (200 + i)), i % 2)
             for i in range(40)]
