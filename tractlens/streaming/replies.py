@@ -71,16 +71,19 @@ def _job_root(spark: SparkSession, job: str, source_dir: str) -> str:
     return f"{base}/{start}"
 
 
-def reply_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The reply log as a file stream (new Parquet files become new batches).
+def reply_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The reply log as a file stream.
 
     The log may be files beside the other tables or folders of part files.
-    Files count however old they are when they are added.
+    Files count however old they are when they are added.  All files that wait
+    make one batch unless ``files_per_batch`` limits them: every batch merges
+    into the tables and state of all earlier ones, so the cost of many small
+    batches grows with the square of the log.
     """
-    return (spark.readStream.schema(SCHEMAS["geocode_responses"])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("maxFileAge", "36500d")
-            .parquet(f"{source_dir.rstrip('/')}/{REPLY_FILE_GLOB}"))
+    reader = spark.readStream.schema(SCHEMAS["geocode_responses"]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{REPLY_FILE_GLOB}")
 
 
 def _batch_version(batch_id: int) -> str:
@@ -129,7 +132,7 @@ def merge_reply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def stream_replies_to_candidates(spark: SparkSession, source_dir: str,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Run the reply stream to the end of the available log; return the candidates."""
     root = _job_root(spark, "reply_candidates", source_dir)
     query = (reply_stream(spark, source_dir, files_per_batch).writeStream
@@ -168,7 +171,7 @@ def outcome_counts(replies: DataFrame) -> DataFrame:
 
 
 def stream_request_outcomes(spark: SparkSession, source_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Run the outcome counts over the available log; return the final table."""
     root = _job_root(spark, "request_outcomes", source_dir)
     counts = outcome_counts(reply_stream(spark, source_dir, files_per_batch)
