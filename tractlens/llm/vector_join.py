@@ -4,12 +4,16 @@ On the unit sphere a cosine is a distance.  Pivots divide the vectors into
 cells; the triangle inequality tells into which other cells a vector must be
 copied so that every link is seen by the cell of each of its ends.  Cells are
 then joined independently by matrix products.  Where the vectors have no
-structure (random directions in many dimensions) no bound can exclude much,
-and every vector visits every cell.
+structure (random directions in many dimensions) no bound can exclude much.
+A vector that would have to visit many cells is not copied: such vectors are
+packed, and every pack meets the others where they are read, so that disk use
+grows with the number of vectors and not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,6 +29,13 @@ MIN_COSINE = 0.9
 BLOCK = 4096
 MAX_PIVOTS = 1024
 CHUNK = 1024
+#: A vector that visits more blocks than this is not copied to them.
+MAX_COPIES = 3
+#: Vectors in a pack.
+PACK = 2 * BLOCK
+#: Packs that a task reads at least, and parts that there are at most, of the vectors which are not copied.
+PACKS_PER_PART = 2
+MAX_PARTS = 64
 
 
 def unit_vectors(vectors: DataFrame, size: int) -> DataFrame:
@@ -88,9 +99,13 @@ class Block:
     def visit(self, ids: np.ndarray, copies: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Add the visitors' links; returns linked visitors, each with one home vector."""
         cosine = self.rough @ units.T.astype(np.float32)
-        linked = cosine >= self.min_cosine
         # single precision decides all but those near the threshold
         slack = 1e-6 * units.shape[1]
+        near = np.flatnonzero(cosine.max(0) >= self.min_cosine - slack)
+        if not len(near):
+            return ids[:0], ids[:0]
+        ids, copies, units, cosine = ids[near], copies[near], units[near], cosine[:, near]
+        linked = cosine >= self.min_cosine
         at, by = np.nonzero(np.abs(cosine - self.min_cosine) <= slack)
         for part in range(0, len(at), 100_000):
             a, b = at[part:part + 100_000], by[part:part + 100_000]
@@ -163,6 +178,85 @@ def link_blocks(placed: DataFrame, size: int, min_cosine: float) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long, links long")
 
 
+def pack(vectors: DataFrame, size: int, pivots: np.ndarray, reach: float, roams: np.ndarray | None) -> DataFrame:
+    """``ids, copies, units, cells``: up to ``PACK`` vectors in each row, by home cell.
+
+    ``cells`` has the home cell of each vector.  With ``roams``, the blocks in
+    each cell, only vectors are packed that are not copied, and ``cells`` tells
+    with a bit for each cell which of them a vector visits.
+    """
+    def place(batches):
+        for batch in batches:
+            home, visited = visits(matrix(batch.column("unit"), size), pivots, reach)
+            cells = home.astype(np.int32)[:, None].view(np.uint8)
+            if roams is not None:
+                batch = batch.filter(pa.array(kept := visited @ roams > MAX_COPIES))
+                home, cells = home[kept], np.packbits(visited[kept], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(home, pa.int32()), pa.array([c.tobytes() for c in cells], pa.binary())],
+                [*batch.schema.names, "home", "cells"])
+
+    def fill(batches):
+        waiting, held = [], 0
+        for batch in batches:
+            at = 0
+            while at < batch.num_rows:
+                waiting.append(batch.slice(at, PACK - held))
+                at += waiting[-1].num_rows
+                held += waiting[-1].num_rows
+                if held == PACK:
+                    yield packed(waiting)
+                    waiting, held = [], 0
+        if held:
+            yield packed(waiting)
+
+    def packed(parts):
+        table = pa.Table.from_batches(parts)
+        ids, copies = (table.column(c).to_numpy().tobytes() for c in ("rep", "copies"))
+        units, cells = (b"".join(table.column(c).to_pylist()) for c in ("unit", "cells"))
+        return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in (ids, copies, units, cells)],
+                                          ["ids", "copies", "units", "cells"])
+
+    placed = vectors.select("rep", "copies", "unit").mapInArrow(
+        place, "rep long, copies long, unit binary, home int, cells binary")
+    return placed.sortWithinPartitions("home").mapInArrow(
+        fill, "ids binary, copies binary, units binary, cells binary")
+
+
+def link_packs(homes: DataFrame, guests: DataFrame, size: int, min_cosine: float) -> DataFrame:
+    """``a, b, links`` as ``link_blocks`` gives them, for every pack of ``homes`` with every one of ``guests``.
+
+    Packs are read where they meet; nothing is copied to disk for a meeting.
+    """
+    def results(block: Block) -> Iterator[tuple]:
+        linked = block.links > 0
+        yield from zip(block.ids[linked].tolist(), block.roots()[linked].tolist(),
+                       block.links[linked].astype(int).tolist())
+
+    def meet(pairs):
+        current, block, cells = None, None, None
+        for home, guest in pairs:
+            if home.ids != current:
+                if block:
+                    yield from results(block)
+                current = home.ids
+                block = Block(np.frombuffer(home.ids, np.int64), np.frombuffer(home.units).reshape(-1, size), min_cosine)
+                cells = np.unique(np.frombuffer(home.cells, np.int32))
+            ids, copies = (np.frombuffer(x, np.int64) for x in (guest.ids, guest.copies))
+            visited = np.unpackbits(np.frombuffer(guest.cells, np.uint8).reshape(len(ids), -1), axis=1)
+            here = np.flatnonzero(visited[:, cells].any(1))
+            units = np.frombuffer(guest.units).reshape(-1, size)
+            for at in range(0, len(here), CHUNK):
+                part = here[at:at + CHUNK]
+                for a, b in zip(*block.visit(ids[part], copies[part], units[part])):
+                    yield int(a), int(b), None
+        if block:
+            yield from results(block)
+
+    return homes.sparkSession.createDataFrame(
+        homes.rdd.cartesian(guests.rdd).mapPartitions(meet), "a long, b long, links long", verifySchema=False)
+
+
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for ``vectors(vec_id, embedding)``.
 
@@ -199,13 +293,34 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     first = np.cumsum(blocks) - blocks
     owner = np.repeat(np.arange(len(pivots)), blocks)
 
+    def copied(batches):
+        """Cells that copied vectors visit, and under -1 how many vectors are not copied."""
+        for batch in batches:
+            _, visited = visits(matrix(batch.column("unit"), size), pivots, reach)
+            few = visited @ blocks <= MAX_COPIES
+            found = np.flatnonzero(visited[few].any(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*found, -1], pa.int32()), pa.array([*np.ones(len(found), int), (~few).sum()], pa.int64())],
+                ["cell", "n"])
+
+    joined, roaming = np.zeros(len(pivots), bool), 0
+    if len(pivots):
+        counted = distinct.select("unit").mapInArrow(copied, "cell int, n long").groupBy("cell").agg(F.sum("n"))
+        for cell, n in counted.collect():
+            if cell < 0:
+                roaming = n
+            else:
+                joined[cell] = True
+
     def place(batches):
         for batch in batches:
             vectors = matrix(batch.column("unit"), size)
             home, visited = visits(vectors, pivots, reach)
+            visited[visited @ blocks > MAX_COPIES] = False
             spread = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint32)[::4]
             row, block = np.nonzero(visited[:, owner])
-            yield _placed(batch, np.arange(len(home)), first[home] + spread % blocks[home], False)
+            lived = np.flatnonzero(joined[home])
+            yield _placed(batch, lived, (first[home] + spread % blocks[home])[lived], False)
             for at in range(0, len(row), 10_000):
                 yield _placed(batch, row[at:at + 10_000], block[at:at + 10_000], True)
 
@@ -214,13 +329,18 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         .mapInArrow(place, "block int, guest boolean, rep long, copies long, unit binary")
         .repartition(max(1, int(blocks.sum())), "block").sortWithinPartitions("block", "guest")
     )
-    links = link_blocks(placed, size, min_cosine).checkpoint()
+    links = link_blocks(placed, size, min_cosine)
+    if roaming:
+        parts = min(MAX_PARTS, 1 + roaming // (PACK * PACKS_PER_PART))
+        guests = pack(distinct, size, pivots, reach, blocks).repartition(parts)
+        links = links.union(link_packs(pack(distinct, size, pivots, reach, None), guests, size, min_cosine))
+    links = links.checkpoint()
     groups = connected_components(links.select("a", "b"))
-    counts = links.where("links is not null").select(F.col("a").alias("rep"), "links")
+    counts = links.where("links is not null").groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     result = (
-        distinct.select("key", "rep", "copies").join(counts, "rep")
+        distinct.select("key", "rep", "copies").join(counts, "rep", "left")
         .join(groups.withColumnRenamed("id", "rep"), "rep", "left")
-        .select("key", "copies", (F.col("links") + F.col("copies") - 1).alias("n_links"),
+        .select("key", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "rep").alias("component_id"))
     )
     linked = join_skewed(units.select("vec_id", "key"), result, "key", "copies")
