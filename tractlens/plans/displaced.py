@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.functions.labels import address_key
-from tractlens.operators.skew import join_spread
 from tractlens.plans.workspace import Workspace
 
 
 def candidate_states(ws: Workspace, ids: DataFrame) -> DataFrame:
     """``id, states``: the states in which any candidate of these locations lies."""
     points = ws.normalized().select(F.col("location_id").alias("id"), "lat", "lon").join(ids, "id", "left_semi")
-    keys = ws.point_keys(points, "lon", "lat", ("state",))
-    return (join_spread(points, keys, {"lon": "px", "lat": "py"}, "inner")
+    return (ws.placed(points, "lon", "lat", ("state",))
             .select("id", F.explode("state_keys").alias("state"))
             .groupBy("id").agg(F.collect_set("state").alias("states")))  # no more than there are states
 
