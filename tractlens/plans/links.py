@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tractlens.functions.labels import UNRESOLVED_TIER
 from tractlens.functions.labels import tier as tier_expr
-from tractlens.operators.skew import join_spread
 from tractlens.plans.retry import merge_retry_candidates
 from tractlens.plans.workspace import Workspace
 from tractlens.sources.crosswalk import ruca_definitions
@@ -44,8 +43,7 @@ def best_links(ws: Workspace, candidates: DataFrame) -> DataFrame:
     """
     tiered = only_candidates(candidates).withColumn(
         "tier", tier_expr("A", rating="rating", precision="precision")).where(F.col("tier") < UNRESOLVED_TIER)
-    keys = ws.point_keys(tiered, "lon", "lat", LINK_LAYERS).where(F.size("tract2020_keys") > 0)
-    placed = join_spread(tiered, keys, {"lon": "px", "lat": "py"}, "inner")
+    placed = ws.placed(tiered, "lon", "lat", LINK_LAYERS).where(F.size("tract2020_keys") > 0)
     # Tiers belong to one geocoder each, so the lowest is one row.
     best = placed.groupBy("location_id").agg(F.min(F.struct(
         "tier", "geocoder", "lat", "lon", F.col("tract2020_keys")[0].alias("tract_geoid"),
