@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractlens.sources.stages import broadcast_if_small, reuse
+from tractlens.sources.stages import BROADCAST_MAX_ROWS, broadcast_if_small, reuse
 
 ACCURACY = 10_000
 
@@ -172,6 +172,9 @@ def grouped_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[
     missed = exact.where(F.col("__found") < m).select(*[F.col(s).alias(b) for s, b in
                                                         zip(sk, [f"__x_{k}" for k in keys])])
     # Fallback: exact percentile on the few small groups whose brackets missed.
+    # A planner that cannot tell how few they are would shuffle every row to meet them.
+    if stats.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        missed = F.broadcast(missed)
     small = data.join(missed, _match(dk, [f"__x_{k}" for k in keys]), "left_semi")
     fallback = small.groupBy(*dk).agg(
         F.percentile("__v", F.array(*[F.lit(float(p)) for p in probs])).alias("__pq"))

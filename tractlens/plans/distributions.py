@@ -19,7 +19,7 @@ from tractlens.functions.labels import multiplicity
 from tractlens.operators.quantiles import aggregate_with_quantiles, grouped_quantiles
 from tractlens.plans.comparison import confidence_bands, per_location
 from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import broadcast_if_small
+from tractlens.sources.stages import broadcast_if_small, stored
 
 DENSITY_POINTS = 512
 #: Powers kept of a kernel's series, and how many bandwidths a kernel reaches.
@@ -79,7 +79,8 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     'overall' takes the mean error of each location and also counts locations
     with a single, several or no points; 'class' takes every candidate; 'band'
     those that are alone in their confidence band; 'location' the locations'
-    mean errors with quality-check failures included.
+    mean errors with quality-check failures included.  Quartiles and whiskers
+    take several passes, so the errors of all views are written once.
     """
     ws = Workspace(spark, data_dir)
     screened = ws.comparison(screened=True)
@@ -90,13 +91,14 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
              ("class", screened, F.col("loc_class"), "gc_diff_m"),
              ("band", bands, F.col("band"), "gc_diff_m"),
              ("location", per_location(ws.comparison()), F.col("multiplicity"), "mean_error_m")]
-    errors = reduce(DataFrame.unionByName, [
-        rows.select(F.lit(view).alias("view"), "geocoder", group.alias("grp"), F.col(value).alias("error_m"))
-        for view, rows, group, value in views]).where("error_m is not null")
+    errors = stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        rows.select(F.lit(view).alias("view"), "geocoder", group.alias("grp"), F.col(value).alias("error_m"),
+                    *(["n_points"] if view == "overall" else []))
+        for view, rows, group, value in views]).where("error_m is not null or view = 'overall'"), "error_views")
     error, points = F.col("error_m"), F.col("n_points")
-    boxes = box_stats(errors, "error_m", ["view", "geocoder", "grp"], measures={
+    boxes = box_stats(errors.where("error_m is not null"), "error_m", ["view", "geocoder", "grp"], measures={
         "min_m": F.min(error), "mean_m": F.avg(error), "max_m": F.max(error)})
-    counts = locations.groupBy(F.lit("overall").alias("view"), "geocoder").agg(
+    counts = errors.where("view = 'overall'").groupBy("view", "geocoder").agg(
         F.count_if(points == 1).alias("single"), F.count_if(points > 1).alias("multiple"),
         F.count_if(points == 0).alias("none"))
     none = F.lit(0).cast("long")
