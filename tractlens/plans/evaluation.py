@@ -12,7 +12,8 @@ from tractlens.plans import reports
 from tractlens.plans.comparison import count_checks, count_classes, per_location
 from tractlens.plans.strategies import best_tier_from, tier_measures
 from tractlens.plans.workspace import Workspace
-from tractlens.sources.stages import read_stage, reuse, run_for, write_stage
+from tractlens.sources.stages import read_stage, reuse, run_for, stored, write_stage
+from tractlens.sources.tables import GEOCODERS
 
 SINGLETON_COLUMNS = ["id", "geocoder", "loc_class", "input_qc_fail", "result_count", "lat_gc", "postgis_rating",
                      "degauss_precision", "gc_diff_m", "gc_tract_correct"]
@@ -26,13 +27,15 @@ def report_figures(ws: Workspace) -> DataFrame:
     scores of two geocoders.  Each section groups one of these smaller tables.
     """
     cmp = ws.comparison()
-    summary = reuse(per_location(cmp).select(
+    summary = stored(per_location(cmp).select(
         "geocoder", "id", "n_points", "all_failed", "mean_error_m", "share_correct", "multiplicity", "input_qc_fail",
-        "loc_class"))
+        "loc_class"), "report_locations")
+    # Every location has a row for each geocoder; those of one are enough to count locations.
+    places = summary.where(F.col("geocoder") == GEOCODERS[0])
     checked_rows = cmp.where(F.col("input_qc_fail") == F.lit(False))
-    singles = reuse(checked_rows.where("result_count = 1").select(SINGLETON_COLUMNS))
-    matches = reuse(reports.degauss_matches(checked_rows))
-    ratings = reuse(checked_rows.where("geocoder = 'postgis'").select("postgis_rating"))
+    singles = stored(checked_rows.where("result_count = 1").select(SINGLETON_COLUMNS), "report_singles")
+    matches = stored(reports.degauss_matches(checked_rows), "report_matches")
+    ratings = stored(checked_rows.where("geocoder = 'postgis'").select("postgis_rating"), "report_ratings")
 
     checked = summary.where(F.col("input_qc_fail") == F.lit(False))
     best = best_tier_from(singles, SINGLETON_COLUMNS)
@@ -40,9 +43,9 @@ def report_figures(ws: Workspace) -> DataFrame:
     one_each = best.groupBy("id").agg(F.min_by(F.struct("tier", "rank", "gc_diff_m", "gc_tract_correct"), "geocoder")
                                       .alias("best")).select("id", "best.*")
     sections = [
-        figures(count_checks(summary), "qc_counts"),
-        figures(count_classes(summary), "class_counts", "loc_class"),
-        figures(reports.state_classes(ws, summary), "state_class_crosstab", "stusps"),
+        figures(count_checks(places), "qc_counts"),
+        figures(count_classes(places), "class_counts", "loc_class"),
+        figures(reports.state_classes(ws, places), "state_class_crosstab", "stusps"),
         figures(reports.scorecard(singles, "loc_class"), "class_scorecard", "loc_class"),
         figures(reports.match_rates(checked), "match_rate"),
         figures(reports.match_types(matches), "match_type_summary", "precision"),
