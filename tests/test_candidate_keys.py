@@ -3,6 +3,7 @@
 All candidates are made up for the test.
 """
 
+from tractlens.plans.candidates import distinct_candidates
 from tractlens.plans.workspace import Workspace
 from tractlens.sources.tables import SCHEMAS
 
@@ -18,3 +19,21 @@ def test_candidates_are_compared_whole_but_only_their_key_columns_are_shuffled(s
     assert {(r.place_id, r.lat, r.lon) for r in keyed.collect()} == {(7, 40.5, -80.25)}
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_distinct_candidates_differ_in_any_field_but_are_shuffled_without_their_names(spark, tmp_path):
+    def row(key, name, city=None):
+        return (key, 1, 7, "40.5", None, name, "place", None, None, (*[None] * 3, city, *[None] * 5))
+
+    rows = {"nominatim": [row("1", "a"), row("1", "a"), row("2", "a"), row("2", "b"), row("3", "a"), row("3", "a", "x")],
+            "postgis": [("1", 1, 2.0, 40.5, None), ("1", 1, 2.0, 40.5, None), ("1", 1, None, 40.5, None)],
+            "degauss": [("1", 1, 0.5, None, 40.5, -80.0), ("1", 1, 0.5, "zip", 40.5, -80.0)]}
+    for geocoder, found in rows.items():
+        spark.createDataFrame(found, SCHEMAS[f"{geocoder}_gc"]).write.parquet(f"{tmp_path}/{geocoder}_gc.parquet")
+    distinct = distinct_candidates(Workspace(spark, str(tmp_path)))
+    assert sorted((r.geocoder, r.location_id, str(r.rating), str(r.precision), r.lat) for r in distinct.collect()) == [
+        ("degauss", "1", "None", "None", 40.5), ("degauss", "1", "None", "zip", 40.5),
+        *[("nominatim", key, "None", "None", 40.5) for key in "12233"],
+        ("postgis", "1", "2.0", "None", 40.5), ("postgis", "1", "None", "None", 40.5)]
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert not any("display_name" in line for line in plan.splitlines() if "Exchange" in line)
